@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,65 @@ def append_documents(df: DataFrame, collection: str) -> None:
     the file names, so a sorted frame is written in sort order.
     """
     df.write.mode("append").option("ignoreNullFields", True).json(collection)
+
+
+def export_json_object(pairs: DataFrame, key: str, value: str, path: str) -> None:
+    """Write ``(key, value)`` rows as one JSON object in one file.
+
+    Keys must be distinct and non-null. The object is streamed as text lines
+    ``{``, ``"key":value`` ... ``}`` through one sorted partition, so the writer
+    never holds the whole object in memory; values keep their JSON type (a count
+    is written as a plain integer).
+    """
+    spark = pairs.sparkSession
+    member = F.regexp_extract(F.to_json(F.create_map(F.col(key).cast("string"), F.col(value))),
+                              r"^\{(.*)\}$", 1)
+    w = Window.orderBy(F.col(key))
+    body = (pairs.select(F.row_number().over(w).cast("bigint").alias("_n"), member.alias("_m"))
+            .select("_n", F.when(F.col("_n") == 1, F.col("_m"))
+                    .otherwise(F.concat(F.lit(","), F.col("_m"))).alias("value")))
+    edges = spark.createDataFrame([(0, "{"), (2 ** 62, "}")], "_n long, value string")
+    (edges.unionByName(body).repartition(1).sortWithinPartitions("_n").select("value")
+     .write.mode("overwrite").text(path))
+
+
+def read_json_object(spark, path: str) -> DataFrame:
+    """Read a file holding one JSON object back as ``(key, value)`` rows, the value
+    as its JSON text."""
+    whole = spark.read.text(path, wholetext=True)
+    entries = whole.select(F.explode(F.from_json("value", "map<string,string>")).alias("key", "value"))
+    return entries
+
+
+def export_xml(df: DataFrame, path: str, root: str, row: str) -> None:
+    """Write one XML document: a ``root`` element with one ``row`` element per row.
+
+    Columns become child elements named after them; null values are left out.
+    Text is escaped by the writer. One partition makes one document.
+    """
+    (df.repartition(1).write.mode("overwrite").format("xml")
+     .option("rootTag", root).option("rowTag", row).save(path))
+
+
+def read_xml(spark, path: str, row: str, schema) -> DataFrame:
+    return spark.read.format("xml").option("rowTag", row).schema(schema).load(path)
+
+
+def export_json_array(df: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
+    """Write ``df`` as one file holding one JSON array of objects (nulls left out).
+
+    Objects are streamed as text lines through one sorted partition, so memory
+    stays bounded; ``order`` fixes the element order (default: the columns).
+    """
+    spark = df.sparkSession
+    order = list(order or df.columns)
+    doc = F.to_json(F.struct(*df.columns),
+                    {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+                     "ignoreNullFields": "true"})
+    w = Window.orderBy(*order)
+    body = (df.select(F.row_number().over(w).cast("bigint").alias("_n"), doc.alias("_d"))
+            .select("_n", F.when(F.col("_n") == 1, F.col("_d"))
+                    .otherwise(F.concat(F.lit(","), F.col("_d"))).alias("value")))
+    edges = spark.createDataFrame([(0, "["), (2 ** 62, "]")], "_n long, value string")
+    (edges.unionByName(body).repartition(1).sortWithinPartitions("_n").select("value")
+     .write.mode("overwrite").text(path))
