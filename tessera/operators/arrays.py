@@ -66,3 +66,32 @@ def multiset_difference(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFr
             .agg(F.sum("_na").cast("bigint").alias("rows_a"),
                  F.sum("_nb").cast("bigint").alias("rows_b"),
                  (F.count_if(F.col("_na") != F.col("_nb")) == 0).alias("equal")))
+
+
+def cartesian_product(*vectors: DataFrame, pos: str = "pos", value: str = "v") -> DataFrame:
+    """Every combination of one element from each vector, as columns ``c0..cN-1``.
+
+    Each vector is a ``(pos, v)`` frame. ``idx`` numbers the combinations from 0
+    with the last vector varying fastest (the order of nested loops). The output
+    has the product of the vectors' sizes as its row count, so this is meant for
+    short vectors; each vector beyond the first is broadcast.
+    """
+    if not vectors:
+        raise ValueError("need at least one vector")
+    ranked = []
+    for i, vec in enumerate(vectors):
+        w = Window.orderBy(F.col(pos))
+        ranked.append(vec.select(F.col(value).alias(f"c{i}"),
+                                 (F.row_number().over(w) - 1).alias(f"_r{i}"),
+                                 F.count(F.lit(1)).over(Window.partitionBy()).alias(f"_n{i}")))
+    out = ranked[0]
+    for r in ranked[1:]:
+        out = out.crossJoin(F.broadcast(r))
+    n = len(vectors)
+    idx = F.lit(0).cast("bigint")
+    for i in range(n):
+        stride = F.lit(1).cast("bigint")
+        for j in range(i + 1, n):
+            stride = stride * F.col(f"_n{j}")
+        idx = idx + F.col(f"_r{i}") * stride
+    return out.select(idx.alias("idx"), *[f"c{i}" for i in range(n)])
