@@ -27,8 +27,8 @@ def _reviews(spark, tables_dir):
     return read_table(spark, tables_dir, "app_reviews")
 
 
-def _cleaned(spark, tables_dir):
-    return plan.clean_reviews(_reviews(spark, tables_dir))
+def _cleaned(spark, tables_dir, ordered=False):
+    return plan.clean_reviews(_reviews(spark, tables_dir), ordered=ordered)
 
 
 def top_reviews(spark, tables_dir):

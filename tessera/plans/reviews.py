@@ -38,15 +38,18 @@ def sequence_order() -> list[F.Column]:
             F.col("thumbs_up_count").asc_nulls_first()]
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
+def clean_reviews(reviews: DataFrame, ordered: bool = True) -> DataFrame:
     """Drop all-null rows, fill text nulls with '-', order by ``at``, strip symbols.
 
     The steps run in that order, so a missing content becomes '-' and then ''.
+    Consumers that do not depend on row order (counts, top-k, filters) pass
+    ``ordered=False`` and skip the global sort, which costs a range shuffle.
     """
     kept = cleaning.drop_empty_rows(reviews.select(*REVIEW_COLUMNS))
     filled = cleaning.fill_missing(kept, "-")
-    ordered = filled.orderBy(F.col("at").asc())
-    return ordered.withColumn("content", strip_symbols("content"))
+    if ordered:
+        filled = filled.orderBy(F.col("at").asc())
+    return filled.withColumn("content", strip_symbols("content"))
 
 
 # DuckDB form of the cleaning: the same character class, applied globally.

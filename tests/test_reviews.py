@@ -32,7 +32,7 @@ def test_review_query_matches_sql(spark, request, folder, name, sql):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_cleaned_reviews_match_sql_and_are_ordered(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
-    cleaned = jobs._cleaned(spark, tables_dir)
+    cleaned = jobs._cleaned(spark, tables_dir, ordered=True)
     assert_same(cleaned, tables_dir, plan.CLEANED_REVIEWS_SQL)
     ats = [r.at for r in cleaned.select("at").collect()]
     assert ats == sorted(ats)
