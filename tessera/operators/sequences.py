@@ -84,13 +84,17 @@ def run_length_encode(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     local_runs = (seg.withColumn("_lrun", F.sum(starts).over(w))
                   .groupBy(*by, "_seg", "_lrun")
                   .agg(F.first(value).alias(value), F.count(F.lit(1)).alias("_len")))
-    summary = _segment_summary(seg, by, value)
-    counts = local_runs.groupBy(*by, "_seg").agg(F.max("_lrun").alias("_nruns"))
+    # Per segment, from the local runs alone: first and last value, number of runs.
     gw = Window.partitionBy(*by).orderBy("_seg")
+    summary = (local_runs.groupBy(*by, "_seg")
+               .agg(F.min_by(value, "_lrun").alias("_first"),
+                    F.max_by(value, "_lrun").alias("_last"),
+                    F.max("_lrun").alias("_nruns"))
+               .withColumn("_prev_last", F.lag("_last").over(gw)))
     before = gw.rowsBetween(Window.unboundedPreceding, -1)
     upto = gw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     merge = F.when(F.col("_prev_last") == F.col("_first"), 1).otherwise(0)
-    offsets = (summary.join(counts, [*by, "_seg"])
+    offsets = (summary
                .withColumn("_merge", merge)
                .withColumn("_offset",
                            F.coalesce(F.sum("_nruns").over(before), F.lit(0))

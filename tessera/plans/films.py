@@ -28,9 +28,10 @@ CHILDREN_CATEGORY_ID = 3
 
 def actor_film_links(actor: DataFrame, film_actor: DataFrame, film: DataFrame) -> DataFrame:
     """Distinct (actor_id, film_id) pairs whose actor and film both exist."""
-    links = film_actor.select("actor_id", "film_id").dropDuplicates()
-    links = links.join(actor.select("actor_id"), "actor_id", "left_semi")
-    return links.join(film.select("film_id"), "film_id", "left_semi")
+    links = (film_actor.select("actor_id", "film_id")
+             .join(actor.select("actor_id"), "actor_id", "left_semi")
+             .join(film.select("film_id"), "film_id", "left_semi"))
+    return links.dropDuplicates(["actor_id", "film_id"])
 
 
 def rentals_per_inventory(rental: DataFrame) -> DataFrame:
@@ -182,8 +183,7 @@ def top_actors_in_category(actor: DataFrame, film_actor: DataFrame, film: DataFr
     in_category = (film.where(F.col("category_id") == F.lit(category_id))
                    .join(category.select("category_id"), "category_id", "left_semi")
                    .select("film_id"))
-    links = actor_film_links(actor, film_actor, film)
-    counts = (links.join(in_category, "film_id")
+    counts = (actor_film_links(actor, film_actor, in_category)
               .groupBy("actor_id").agg(F.count(F.lit(1)).alias("films")))
     top = top_k_with_ties(counts, "films", k, dense=dense)
     return (top.join(actor.select("actor_id", "first_name", "last_name"), "actor_id")
