@@ -27,3 +27,7 @@ def listing_json_lines(spark: SparkSession, tables_dir: str, path: str | None =
     """Listing rows handed over as JSON documents and read back typed."""
     path = path or scratch_dir(spark, "listing-json")
     return plan.json_lines_round_trip(_listings(spark, tables_dir), path)
+
+
+def listing_current_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.current_listing_per_app(_listings(spark, tables_dir))

@@ -73,3 +73,7 @@ def thumbs_percentiles_by_app(spark, tables_dir):
 
 def approx_thumbs_percentiles_by_app(spark, tables_dir):
     return plan.approx_thumbs_percentiles_by_app(_reviews(spark, tables_dir))
+
+
+def review_latest_scrape(spark, tables_dir):
+    return plan.latest_scrape(_reviews(spark, tables_dir))

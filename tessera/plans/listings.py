@@ -178,3 +178,29 @@ select _id, total_average_rating, average_rating_for_version from app_listings
 where total_average_rating is not null and average_rating_for_version is not null
   and total_average_rating <> average_rating_for_version
 """
+
+
+LISTING_COLUMNS_LOWER = [c.lower() for c in LISTING_COLUMNS]
+
+
+def current_listing_per_app(listings: DataFrame) -> DataFrame:
+    """The current listing of each app: latest current_version_release_date (ISO
+    text, so text order is time order), then the largest ``_id``.
+
+    Re-listings of an app supersede earlier ones. The pick is a ``max`` over a
+    struct led by the ordering columns, aggregated partially per task.
+    """
+    rest = [c for c in LISTING_COLUMNS_LOWER
+            if c not in ("ios_app_id", "current_version_release_date", "_id")]
+    best = (listings.groupBy("ios_app_id")
+            .agg(F.max(F.struct("current_version_release_date", "_id", *rest)).alias("_b")))
+    return best.select(*[F.col("ios_app_id") if c == "ios_app_id" else F.col(f"_b.{c}").alias(c)
+                         for c in LISTING_COLUMNS_LOWER])
+
+
+CURRENT_LISTING_PER_APP_SQL = """
+select * exclude (rn) from (
+  select *, row_number() over (partition by ios_app_id
+    order by current_version_release_date desc nulls last, _id desc nulls last) as rn
+  from app_listings) where rn = 1
+"""

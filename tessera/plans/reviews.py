@@ -222,3 +222,34 @@ def approx_thumbs_percentiles_by_app(reviews: DataFrame, accuracy: int = 10000)
             .select("app_id", "n", F.col("_q")[0].cast("bigint").alias("p50"),
                     F.col("_q")[1].cast("bigint").alias("p90"),
                     F.col("_q")[2].cast("bigint").alias("p99")))
+
+
+def latest_scrape(reviews: DataFrame) -> DataFrame:
+    """One row per review_id: the re-scrape with the highest thumbs-up count.
+
+    Ties are broken by the remaining columns (largest first), so the choice is
+    deterministic. Rows without a review_id are kept as they are. The pick is a
+    ``max`` over a struct led by the thumbs count, which aggregates partially, so
+    a review scraped many times costs one partial row per task.
+    """
+    rest = [c for c in REVIEW_COLUMNS if c not in ("review_id", "thumbs_up_count")]
+    keyed = reviews.where(F.col("review_id").isNotNull())
+    best = (keyed.groupBy("review_id")
+            .agg(F.max(F.struct("thumbs_up_count", *rest)).alias("_best"))
+            .select("review_id", *[F.col(f"_best.{c}").alias(c)
+                                   for c in ["thumbs_up_count", *rest]]))
+    unkeyed = reviews.where(F.col("review_id").isNull()).select(*REVIEW_COLUMNS)
+    return best.select(*REVIEW_COLUMNS).unionByName(unkeyed)
+
+
+_REST_DESC = ", ".join(f'"{c}" desc nulls last' for c in REVIEW_COLUMNS
+                       if c not in ("review_id", "thumbs_up_count"))
+
+LATEST_SCRAPE_SQL = f"""
+select * exclude (rn) from (
+  select *, row_number() over (partition by review_id
+                               order by thumbs_up_count desc nulls last, {_REST_DESC}) as rn
+  from app_reviews where review_id is not null) where rn = 1
+union all
+select * from app_reviews where review_id is null
+"""

@@ -14,7 +14,8 @@ from .oracle import assert_same, duck, norm_rows
     ("listings_rating_changed", plan.RATING_CHANGED_SQL),
     ("listings_sharing_language_with_all", plan.SHARING_LANGUAGE_WITH_ALL_SQL),
     ("listing_json_lines", "select * from app_listings"),
-], ids=["rating_changed", "sharing_language", "json_lines"])
+    ("listing_current_per_app", plan.CURRENT_LISTING_PER_APP_SQL),
+], ids=["rating_changed", "sharing_language", "json_lines", "current_per_app"])
 def test_listing_query_matches_sql(spark, request, folder, name, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, tables_dir), tables_dir, sql)

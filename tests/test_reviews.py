@@ -19,6 +19,7 @@ CASES = [
     ("score_run_lengths", plan.SCORE_RUN_LENGTHS_SQL),
     ("score_frequencies", plan.SCORE_FREQUENCIES_SQL),
     ("thumbs_percentiles_by_app", plan.THUMBS_PERCENTILES_BY_APP_SQL),
+    ("review_latest_scrape", plan.LATEST_SCRAPE_SQL),
 ]
 
 
