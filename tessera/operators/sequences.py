@@ -29,12 +29,29 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _order_cols(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(o) if isinstance(o, str) else o for o in order]
+
+
+def with_tiebreak(df: DataFrame) -> DataFrame:
+    """Add ``_tie``, a per-row id used as the last sort key.
+
+    Rows equal in every ordering column (exact copies, or many rows at one
+    timestamp) would otherwise share one range and land in one task; the id lets
+    range partitioning split them. Their relative order does not change any
+    result. The id depends only on the input partitioning, so a recomputed task
+    assigns the same ids.
+    """
+    return df.withColumn("_tie", F.monotonically_increasing_id())
+
+
 def segment(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: str,
             parts: int | None = None) -> DataFrame:
     """Add ``_seg`` (contiguous range segment), ``_rn`` (1-based position within the
     group's part of the segment) and ``_prev`` (previous value within that part)."""
-    order = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(_parts(df, parts), *[F.col(b) for b in by], *order)
+    order = [*_order_cols(order), F.col("_tie")]
+    ranged = (with_tiebreak(df)
+              .repartitionByRange(_parts(df, parts), *[F.col(b) for b in by], *order)
               .withColumn("_seg", F.spark_partition_id()))
     w = Window.partitionBy(*by, "_seg").orderBy(*order)
     return (ranged.withColumn("_rn", F.row_number().over(w))
@@ -77,7 +94,7 @@ def run_length_encode(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     when their values are equal.
     """
     seg = segment(df, by, order, value, parts)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    order_cols = [*_order_cols(order), F.col("_tie")]
     w = (Window.partitionBy(*by, "_seg").orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     starts = F.when((F.col("_rn") == 1) | (F.col("_prev") != F.col(value)), 1).otherwise(0)

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tessera.functions.dates import day_start
 from tessera.functions.text import code_points, strip_symbols, utf16_units
 from tessera.operators import cleaning, sequences, stats
+from tessera.operators.sequences import with_tiebreak
 
 REVIEW_SCHEMA = StructType([
     StructField("review_id", StringType()),
@@ -48,7 +49,9 @@ def clean_reviews(reviews: DataFrame, ordered: bool = True) -> DataFrame:
     kept = cleaning.drop_empty_rows(reviews.select(*REVIEW_COLUMNS))
     filled = cleaning.fill_missing(kept, "-")
     if ordered:
-        filled = filled.orderBy(F.col("at").asc())
+        # the id splits a run of rows sharing one ``at`` value across range partitions
+        filled = (with_tiebreak(filled).orderBy(F.col("at").asc(), F.col("_tie"))
+                  .drop("_tie"))
     return filled.withColumn("content", strip_symbols("content"))
 
 

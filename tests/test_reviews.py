@@ -147,3 +147,16 @@ def test_approx_percentiles_within_rank_bounds(spark, request, folder):
             le = sum(1 for v in vals if v <= got)
             lt = sum(1 for v in vals if v < got)
             assert le >= q * n - 0.01 * n and lt <= q * n + 0.01 * n
+
+
+def test_exact_copies_are_split_across_segments(spark):
+    rows = [("hot", 5, 1)] * 300 + [("hot", 6, 0), ("hot", 7, 4), ("cold", 1, 0), ("cold", 2, 9)]
+    df = spark.createDataFrame(rows, "g string, pos long, v long").repartition(4)
+    segs = sequences.segment(df, ["g"], ["pos"], "v", 8)
+    assert segs.where("g = 'hot' and pos = 5").select("_seg").distinct().count() > 1
+    runs = sorted((r.g, r.run, r.v, r.length) for r in
+                  sequences.run_length_encode(df, ["g"], ["pos"], "v", 8).collect())
+    assert runs == [("cold", 1, 0, 1), ("cold", 2, 9, 1),
+                    ("hot", 1, 1, 300), ("hot", 2, 0, 1), ("hot", 3, 4, 1)]
+    maz = {r.g: r.max_after_zero for r in sequences.max_after_zero(df, ["g"], ["pos"], "v", 8).collect()}
+    assert maz == {"hot": 4, "cold": 9}
