@@ -8,7 +8,7 @@ from tessera.operators.arrays import diagonal_product
 from tessera.plans import census as plan
 from tessera.plans import numeric as numeric_plan
 
-from .oracle import assert_same
+from .sqlcheck import assert_same
 
 CASES = [
     ("census_sex_counts", plan.SEX_COUNTS_SQL, True),

@@ -3,7 +3,7 @@ import pytest
 from tessera.jobs import films as jobs
 from tessera.plans import films as plan
 
-from .oracle import assert_same
+from .sqlcheck import assert_same
 
 CASES = [
     ("films_per_category", plan.FILMS_PER_CATEGORY_SQL, True),

@@ -6,7 +6,7 @@ from tessera.plans import listings as plan
 from tessera.sources.tables import read_table
 from tessera.streaming.incremental import current_generation, promote_increment
 
-from .oracle import assert_same, duck, norm_rows
+from .sqlcheck import assert_same, duck, norm_rows
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

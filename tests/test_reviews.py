@@ -7,7 +7,7 @@ from tessera.jobs import reviews as jobs
 from tessera.operators import sequences
 from tessera.plans import reviews as plan
 
-from .oracle import assert_same, duck
+from .sqlcheck import assert_same, duck
 
 CASES = [
     ("short_reviews", plan.SHORT_REVIEWS_SQL),

@@ -11,7 +11,7 @@ from tessera.plans import rooms as plan
 from tessera.sources.sinks import export_json_array
 from tessera.sources.tables import read_table
 
-from .oracle import assert_same, duck, norm_rows
+from .sqlcheck import assert_same, duck, norm_rows
 
 CASES = [
     ("room_occupancy", plan.ROOM_OCCUPANCY_SQL, False),
