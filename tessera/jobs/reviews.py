@@ -32,7 +32,7 @@ def _cleaned(spark, tables_dir, ordered=False):
 
 
 def top_reviews(spark, tables_dir):
-    return plan.top_reviews(_cleaned(spark, tables_dir), 5)
+    return plan.top_reviews(_reviews(spark, tables_dir), 5)
 
 
 def short_reviews(spark, tables_dir):

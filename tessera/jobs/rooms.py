@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.tables import clustered_write
 from tessera.plans import rooms as plan
 from tessera.session import scratch_dir
+from tessera.sources.generations import current_generation, mark_ready, next_generation
 from tessera.sources.json_arrays import read_json_array
 from tessera.sources.sinks import export_json_object, export_xml, read_json_object, read_xml
 from tessera.sources.tables import read_table
@@ -110,10 +111,13 @@ def room_clustered_write(spark: SparkSession, tables_dir: str,
 def full_refresh(spark: SparkSession, rooms: DataFrame, students: DataFrame,
                  store: str) -> DataFrame:
     """Validate incoming rooms and students; if every rule holds, replace the stored
-    ``store/rooms`` and then ``store/students``; otherwise write nothing.
+    rooms and then the stored students; otherwise write nothing.
 
-    Returns one row per table: rows_in, violations (sum of its rules) and loaded.
-    The 13 rule counts are a tiny result collected before any write.
+    Both tables go into a new generation folder of ``store`` that becomes current
+    only after both are written, so a rejected or interrupted load leaves the
+    previous tables in place and one table is never replaced alone. Returns one
+    row per table: rows_in, violations (sum of its rules) and loaded. The 13 rule
+    counts are a tiny result collected before any write.
     """
     checks = {r.rule: r.violations for r in plan.room_constraint_check(rooms, students).collect()}
     per_table = {t: sum(v for k, v in checks.items() if k.startswith(t + "_"))
@@ -121,13 +125,23 @@ def full_refresh(spark: SparkSession, rooms: DataFrame, students: DataFrame,
     loaded = all(v == 0 for v in checks.values())
     sizes = {"rooms": rooms.count(), "students": students.count()}
     if loaded:
-        rooms.write.mode("overwrite").parquet(f"{store}/rooms")
-        students.write.mode("overwrite").parquet(f"{store}/students")
+        gen = next_generation(spark, store)
+        rooms.write.mode("errorifexists").parquet(f"{gen}/rooms")
+        students.write.mode("errorifexists").parquet(f"{gen}/students")
+        mark_ready(spark, gen)
     return spark.createDataFrame(
         [(t, sizes[t], per_table[t], loaded) for t in ("rooms", "students")],
         "table_name string, rows_in bigint, violations bigint, loaded boolean")
 
 
+def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """The current stored ``rooms`` or ``students`` table of a store."""
+    gen = current_generation(spark, store)
+    if gen is None:
+        raise ValueError(f"nothing stored under {store}")
+    return spark.read.parquet(f"{gen}/{name}")
+
+
 def load_room_files(spark: SparkSession, rooms_path: str,
                     students_path: str) -> tuple[DataFrame, DataFrame]:
     """Read the rooms and students JSON array files with their fixed schemas."""
@@ -158,6 +172,6 @@ def room_report_run(spark: SparkSession, rooms_path: str, students_path: str, st
     if not all(r.loaded for r in summary):
         raise ValueError("load rejected: " + ", ".join(
             f"{r.table_name} has {r.violations} violations" for r in summary))
-    stored_rooms = spark.read.parquet(f"{store}/rooms")
-    stored_students = spark.read.parquet(f"{store}/students")
+    stored_rooms = stored_table(spark, store, "rooms")
+    stored_students = stored_table(spark, store, "students")
     return export_report(spark, stored_rooms, stored_students, report, fmt, out)

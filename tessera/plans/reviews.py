@@ -46,8 +46,7 @@ def clean_reviews(reviews: DataFrame, ordered: bool = True) -> DataFrame:
     Consumers that do not depend on row order (counts, top-k, filters) pass
     ``ordered=False`` and skip the global sort, which costs a range shuffle.
     """
-    kept = cleaning.drop_empty_rows(reviews.select(*REVIEW_COLUMNS))
-    filled = cleaning.fill_missing(kept, "-")
+    filled = fill_reviews(reviews)
     if ordered:
         # the id splits a run of rows sharing one ``at`` value across range partitions
         filled = (with_tiebreak(filled).orderBy(F.col("at").asc(), F.col("_tie"))
@@ -73,11 +72,22 @@ where not (review_id is null and app_id is null and user_name is null and user_i
 """
 
 
-def top_reviews(cleaned: DataFrame, k: int = 5) -> DataFrame:
-    return (cleaned.orderBy(F.col("thumbs_up_count").desc_nulls_last(),
-                            F.col("review_id").asc())
-            .limit(k)
-            .select("review_id", "app_id", "content", "score", "thumbs_up_count", "at"))
+def fill_reviews(reviews: DataFrame) -> DataFrame:
+    """The first two cleaning steps: drop all-null rows, fill text nulls with '-'."""
+    return cleaning.fill_missing(cleaning.drop_empty_rows(reviews.select(*REVIEW_COLUMNS)), "-")
+
+
+def top_reviews(reviews: DataFrame, k: int = 5) -> DataFrame:
+    """The k cleaned reviews with the most thumbs-up (nulls last, then review_id).
+
+    Symbol stripping only changes ``content``, which plays no part in the order,
+    so it runs on the k selected rows instead of the whole table.
+    """
+    top = (fill_reviews(reviews)
+           .orderBy(F.col("thumbs_up_count").desc_nulls_last(), F.col("review_id").asc())
+           .limit(k))
+    return top.select("review_id", "app_id", strip_symbols("content").alias("content"),
+                      "score", "thumbs_up_count", "at")
 
 
 TOP_REVIEWS_SQL = f"""

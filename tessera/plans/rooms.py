@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tessera.functions.dates import age_in_days, calendar_age
-from tessera.operators.tables import ForeignKey, TableRules, constraint_check
+from tessera.operators.tables import ForeignKey, TableRules, cascade_delete, constraint_check
 
 AS_OF = dt.date(2022, 7, 28)
 
@@ -196,7 +196,6 @@ union all select 'students_room_orphan', count(*) from students s
 def cascade_delete_rooms(rooms: DataFrame, students: DataFrame,
                          prefix: str = "Annex") -> tuple[DataFrame, DataFrame]:
     """Delete rooms whose name starts with ``prefix`` and all their students."""
-    from tessera.operators.tables import cascade_delete
     return cascade_delete(rooms, "id", students, "room", F.col("name").startswith(prefix))
 
 

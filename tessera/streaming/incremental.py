@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-READY_MARKER = "_READY"
-GENERATION_PREFIX = "gen-"
+from tessera.sources.generations import current_generation, mark_ready, next_generation
 
 
 def change_stream(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -75,44 +74,13 @@ def bulk_append(df: DataFrame, path: str, schema: StructType) -> None:
 
 # --------------------------------------------------------------------------- generations
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _generations(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(GENERATION_PREFIX):
-            ready = fs.exists(st.getPath().suffix("/" + READY_MARKER))
-            out.append((int(name[len(GENERATION_PREFIX):]), ready))
-    return sorted(out)
-
-
-def _gen_path(root: str, n: int) -> str:
-    return f"{root.rstrip('/')}/{GENERATION_PREFIX}{n:06d}"
-
-
-def current_generation(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest ready generation under ``root``, or None."""
-    ready = [n for n, ok in _generations(spark, root) if ok]
-    return _gen_path(root, ready[-1]) if ready else None
-
-
 def new_generation(spark: SparkSession, root: str, schema: StructType,
                    tiers: Sequence[str]) -> str:
     """Create the next generation with empty ``tiers`` tables and mark it ready."""
-    gens = _generations(spark, root)
-    path = _gen_path(root, (gens[-1][0] + 1) if gens else 1)
+    path = next_generation(spark, root)
     first = f"{path}/{tiers[0]}"
     create_table(spark, first, schema)
     for tier in tiers[1:]:
         create_table_like(spark, f"{path}/{tier}", first)
-    fs, p = _fs(spark, f"{path}/{READY_MARKER}")
-    fs.create(p, False).close()
+    mark_ready(spark, path)
     return path

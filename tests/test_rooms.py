@@ -136,8 +136,12 @@ def test_full_refresh_rejects_and_keeps_old_tables(spark, odd, workdir):
     bad = jobs.full_refresh(spark, read_table(spark, odd, "rooms"),
                             read_table(spark, odd, "students"), store).collect()
     assert not any(r.loaded for r in bad) and sum(r.violations for r in bad) > 0
-    assert [tuple(r) for r in spark.read.parquet(store + "/rooms").collect()] == [(1, "Old")]
-    assert spark.read.parquet(store + "/students").count() == 1
+    assert [tuple(r) for r in jobs.stored_table(spark, store, "rooms").collect()] == [(1, "Old")]
+    assert jobs.stored_table(spark, store, "students").count() == 1
+    new = jobs.full_refresh(spark, spark.createDataFrame([(2, "New"), (3, "Newer")], plan.ROOMS_SCHEMA),
+                            old_students.withColumn("room", F.lit(2).cast("bigint")), store).collect()
+    assert all(r.loaded for r in new)
+    assert sorted(r.id for r in jobs.stored_table(spark, store, "rooms").collect()) == [2, 3]
 
 
 def test_report_run_end_to_end(spark, sf001, workdir):
