@@ -2,6 +2,7 @@ import datetime as dt
 import itertools
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -96,3 +97,45 @@ def test_python_and_spark_agree_on_symbol_class_for_common_text(spark):
     want = pattern.sub("", text)
     got = spark.createDataFrame([(text,)], "t string").select(strip_symbols("t").alias("s")).first().s
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 99))),
+                min_size=1, max_size=40))
+def test_group_describe_against_pandas(spark, rows):
+    import numpy as np
+    import pandas as pd
+    df = spark.createDataFrame(rows, "g string, x long")
+    got = {r.g: r for r in stats.group_describe(df, "g", "x").collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "x"]).dropna(subset=["g"])
+    assert set(got) == set(pdf["g"])
+    for g, part in pdf.groupby("g"):
+        vals = part["x"].dropna().astype(float).to_numpy()
+        r = got[g]
+        assert r.x_count == len(vals)
+        if len(vals):
+            assert r.mean == pytest.approx(vals.mean())
+            assert r.p25 == pytest.approx(np.percentile(vals, 25))
+            assert r.p50 == pytest.approx(np.percentile(vals, 50))
+            assert r.p75 == pytest.approx(np.percentile(vals, 75))
+            assert (r.min, r.max) == (vals.min(), vals.max())
+            if len(vals) > 1:
+                assert r.std == pytest.approx(vals.std(ddof=1))
+            else:
+                assert r.std is None
+        else:
+            assert r.mean is None and r.p50 is None
+
+
+def test_pairwise_distance_against_numpy(spark):
+    import numpy as np
+    from tessera.functions.vectors import euclidean_distance
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(7, 4)), rng.normal(size=(3, 4))
+    xs = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(x)], "i int, a array<double>")
+    ys = spark.createDataFrame([(j, [float(v) for v in r]) for j, r in enumerate(y)], "j int, b array<double>")
+    got = {(r.i, r.j): r.d for r in xs.crossJoin(ys).select(
+        "i", "j", euclidean_distance(F.col("a"), F.col("b")).alias("d")).collect()}
+    want = np.sqrt(((x[:, None, :] - y[None, :, :]) ** 2).sum(-1))
+    for (i, j), d in got.items():
+        assert d == pytest.approx(want[i, j]) and d >= 0
