@@ -111,13 +111,18 @@ def cascade_delete(parent: DataFrame, parent_key: str, child: DataFrame, child_f
 
 
 def clustered_write(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None,
-                    mode: str = "overwrite") -> None:
-    """Write ``df`` range-partitioned and sorted by ``keys`` (nulls first).
-
-    Each file covers a disjoint key range and is sorted inside, so Parquet min/max
-    statistics let lookups on the leading keys skip most files and row groups.
+                    mode: str = "overwrite", range_keys: Sequence[str] | None = None) -> None:
+    """Write ``df`` range-partitioned on ``range_keys`` and sorted by ``keys`` (nulls first).
+
+    ``range_keys`` defaults to the leading key, so files cover disjoint ranges of it
+    and each file is sorted by all ``keys``; Parquet min/max statistics then let
+    lookups on the leading keys skip most files and row groups. One value of the
+    leading key is never split across files, so a value holding a large share of
+    the rows is written by one task; passing more ``range_keys`` spreads it over
+    neighbouring files whose ranges then meet at that value.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in keys]
-    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    by = [F.col(k).asc_nulls_first() for k in (range_keys or keys[:1])]
+    (df.repartitionByRange(n, *by).sortWithinPartitions(*order)
      .write.mode(mode).parquet(path))

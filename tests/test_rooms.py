@@ -85,7 +85,7 @@ def test_clustered_write_layout(spark, sf001, workdir):
     assert len(ranges) > 1
     los = sorted(r for r in ranges)
     for (lo1, hi1), (lo2, hi2) in zip(los, los[1:]):
-        assert hi1 <= lo2
+        assert hi1 < lo2
 
 
 def _write_arrays(spark, rooms, students, folder):
