@@ -61,19 +61,30 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
 def read_number_line(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Numbers separated by ``sep`` with stray spaces, as ``(pos, v double)``.
 
-    ``pos`` is the 1-based position in the file, counting along each line and
+    ``pos`` is the 1-based position in the input, counting along each line and
     then on to the next line. A piece that is empty after trimming or not a
-    number fails the job (ANSI cast). Line offsets come from a running sum over
-    one row per line, so the numbers themselves are never gathered in one task.
+    number fails the job (ANSI cast). Positions are assigned like ``zipWithIndex``:
+    numbers are counted per line, lines are offset within their input partition
+    (a window over one partition's lines), and partitions are offset by a running
+    sum over one row per partition, so no task ever sees more than one partition.
     """
-    lines = spark.read.text(path).withColumn("_line", F.monotonically_increasing_id())
-    pieces = lines.select("_line", F.posexplode(F.split("value", re.escape(sep))))
+    lines = (spark.read.text(path)
+             .withColumn("_line", F.monotonically_increasing_id())
+             .withColumn("_part", F.shiftright("_line", 33)))
+    pieces = lines.select("_part", "_line", F.posexplode(F.split("value", re.escape(sep))))
     trimmed = F.trim(F.col("col"))
     checked = F.when(trimmed == F.lit(""), F.raise_error(F.lit("empty number in line"))) \
         .otherwise(trimmed)
-    vals = pieces.select("_line", "pos", checked.cast("double").alias("v"))
-    sizes = vals.groupBy("_line").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_line").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_line", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    vals = pieces.select("_part", "_line", "pos", checked.cast("double").alias("v"))
+    per_line = vals.groupBy("_part", "_line").agg(F.count(F.lit(1)).alias("_n"))
+    in_part = Window.partitionBy("_part").orderBy("_line").rowsBetween(
+        Window.unboundedPreceding, -1)
+    line_off = per_line.select("_part", "_line", "_n",
+                               F.coalesce(F.sum("_n").over(in_part), F.lit(0)).alias("_loff"))
+    parts = line_off.groupBy("_part").agg(F.sum("_n").alias("_pn"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_off = parts.select("_part", F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_poff"))
+    offsets = line_off.join(part_off, "_part").select(
+        "_line", (F.col("_poff") + F.col("_loff")).alias("_off"))
     return (vals.join(offsets, "_line")
             .select((F.col("_off") + F.col("pos") + 1).cast("bigint").alias("pos"), "v"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,24 +17,40 @@ def append_documents(df: DataFrame, collection: str) -> None:
     df.write.mode("append").option("ignoreNullFields", True).json(collection)
 
 
+def _write_enclosed(members: DataFrame, sort_key: Column, opening: str, closing: str,
+                    path: str) -> None:
+    """Write ``members`` (column ``_m``) as one text file: ``opening``, the members in
+    ``sort_key`` order separated by commas, ``closing``.
+
+    The first and last keys come from a one-row aggregate joined by broadcast, so
+    each line knows by itself whether it opens or closes the document; the lines
+    then stream through one sorted partition (one file needs one writer) without
+    being numbered. With no members the file holds ``opening + closing``.
+    """
+    keyed = members.select(sort_key.alias("_key"), "_m")
+    ends = keyed.agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"),
+                     F.count(F.lit(1)).alias("_n"))
+    line = F.concat(F.when(F.col("_key") == F.col("_first"), F.lit(opening)).otherwise(F.lit(",")),
+                    F.col("_m"),
+                    F.when(F.col("_key") == F.col("_last"), F.lit(closing)).otherwise(F.lit("")))
+    body = keyed.crossJoin(F.broadcast(ends)).select("_key", line.alias("value"))
+    empty = ends.where(F.col("_n") == 0).select(F.col("_first").alias("_key"),
+                                                F.lit(opening + closing).alias("value"))
+    (body.unionByName(empty).repartition(1).sortWithinPartitions("_key").select("value")
+     .write.mode("overwrite").text(path))
+
+
 def export_json_object(pairs: DataFrame, key: str, value: str, path: str) -> None:
     """Write ``(key, value)`` rows as one JSON object in one file.
 
-    Keys must be distinct and non-null. The object is streamed as text lines
-    ``{``, ``"key":value`` ... ``}`` through one sorted partition, so the writer
-    never holds the whole object in memory; values keep their JSON type (a count
-    is written as a plain integer).
+    Keys must be distinct and non-null. Members are written in key order as text
+    lines, so the writer never holds the whole object in memory; values keep
+    their JSON type (a count is written as a plain integer).
     """
-    spark = pairs.sparkSession
     member = F.regexp_extract(F.to_json(F.create_map(F.col(key).cast("string"), F.col(value))),
                               r"^\{(.*)\}$", 1)
-    w = Window.orderBy(F.col(key))
-    body = (pairs.select(F.row_number().over(w).cast("bigint").alias("_n"), member.alias("_m"))
-            .select("_n", F.when(F.col("_n") == 1, F.col("_m"))
-                    .otherwise(F.concat(F.lit(","), F.col("_m"))).alias("value")))
-    edges = spark.createDataFrame([(0, "{"), (2 ** 62, "}")], "_n long, value string")
-    (edges.unionByName(body).repartition(1).sortWithinPartitions("_n").select("value")
-     .write.mode("overwrite").text(path))
+    _write_enclosed(pairs.select(F.col(key).cast("string").alias("_k"), member.alias("_m")),
+                    F.col("_k"), "{", "}", path)
 
 
 def read_json_object(spark, path: str) -> DataFrame:
@@ -62,18 +78,13 @@ def read_xml(spark, path: str, row: str, schema) -> DataFrame:
 def export_json_array(df: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
     """Write ``df`` as one file holding one JSON array of objects (nulls left out).
 
-    Objects are streamed as text lines through one sorted partition, so memory
-    stays bounded; ``order`` fixes the element order (default: the columns).
+    ``order`` fixes the element order (default: the columns); a per-row id breaks
+    ties so every element has its own sort key.
     """
-    spark = df.sparkSession
     order = list(order or df.columns)
     doc = F.to_json(F.struct(*df.columns),
                     {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
                      "ignoreNullFields": "true"})
-    w = Window.orderBy(*order)
-    body = (df.select(F.row_number().over(w).cast("bigint").alias("_n"), doc.alias("_d"))
-            .select("_n", F.when(F.col("_n") == 1, F.col("_d"))
-                    .otherwise(F.concat(F.lit(","), F.col("_d"))).alias("value")))
-    edges = spark.createDataFrame([(0, "["), (2 ** 62, "]")], "_n long, value string")
-    (edges.unionByName(body).repartition(1).sortWithinPartitions("_n").select("value")
-     .write.mode("overwrite").text(path))
+    rows = df.select(*order, F.monotonically_increasing_id().alias("_tie"), doc.alias("_m"))
+    key = F.struct(*[F.col(c) for c in order], F.col("_tie"))
+    _write_enclosed(rows, key, "[", "]", path)

@@ -163,3 +163,15 @@ def test_report_run_end_to_end(spark, sf001, workdir):
     with pytest.raises(ValueError):
         jobs.room_report_run(spark, bad_r, bad_s, workdir + "/store2", workdir + "/out2")
     assert not os.path.exists(workdir + "/store2")
+
+
+def test_json_exports_of_empty_frames(spark, workdir):
+    import json
+    empty = spark.createDataFrame([], "key string, value long")
+    from tessera.sources.sinks import export_json_object
+    export_json_object(empty, "key", "value", workdir + "/e")
+    text = "".join(open(f).read() for f in glob.glob(workdir + "/e/part-*"))
+    assert json.loads(text) == {}
+    export_json_array(spark.createDataFrame([], plan.ROOMS_SCHEMA), workdir + "/a")
+    text = "".join(open(f).read() for f in glob.glob(workdir + "/a/part-*"))
+    assert json.loads(text) == []
