@@ -392,11 +392,17 @@ from grid g left join counts c
 FEATURE_COLUMNS = ["length", "rental_duration", "rental_rate", "replacement_cost"]
 
 
+# Largest probe list that is broadcast to every task.
+MAX_BROADCAST_PROBES = 100_000
+
+
 def film_feature_distance(film: DataFrame, probe_ids: DataFrame) -> DataFrame:
     """Distance from every film to each probe film on the four numeric features.
 
-    ``probe_ids`` (one ``film_id`` column) is a parameter list; it is broadcast,
-    so the output is |films| x |probes| rows with no shuffle of the film table.
+    ``probe_ids`` (one ``film_id`` column) is a parameter list. Its size is counted
+    first; up to ``MAX_BROADCAST_PROBES`` probe vectors are broadcast, so the
+    |films| x |probes| output is produced without shuffling the film table. A
+    longer list is left to Spark's own join choice.
     """
     features = [F.col(c).cast("double") for c in FEATURE_COLUMNS]
     complete = F.lit(True)
@@ -405,7 +411,9 @@ def film_feature_distance(film: DataFrame, probe_ids: DataFrame) -> DataFrame:
     vectors = film.where(complete).select("film_id", F.array(*features).alias("vec"))
     probes = (vectors.join(probe_ids.select("film_id").distinct(), "film_id", "left_semi")
               .select(F.col("film_id").alias("y_film_id"), F.col("vec").alias("y_vec")))
-    return (vectors.crossJoin(F.broadcast(probes))
+    if probes.count() <= MAX_BROADCAST_PROBES:
+        probes = F.broadcast(probes)
+    return (vectors.crossJoin(probes)
             .select(F.col("film_id").alias("x_film_id"), "y_film_id",
                     euclidean_distance(F.col("vec"), F.col("y_vec")).alias("distance")))
 
