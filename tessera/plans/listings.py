@@ -116,11 +116,11 @@ def sharing_language_with_all(listings: DataFrame, developer: DataFrame,
 
     B is the listings of the developer named in the one-row frame ``developer``
     that have a non-empty language set; when B is empty every listing qualifies.
-    Only B's distinct sets matter. When B has at most ``small_limit`` distinct
-    sets they are gathered into one array (a checked, bounded size) and every
-    listing is tested in place against all of them. Beyond that, the test runs
-    as a join on language code between distinct listing sets and B's sets,
-    counting for each listing set how many of B's sets it meets.
+    Only B's distinct sets matter, and they are counted first. Up to
+    ``small_limit`` of them are gathered into one array (a checked, bounded size)
+    and every listing is tested in place against all of them. More than that go
+    through ``_meets_all_sets``, an exact division with bitmaps that never pairs
+    listings with B's sets.
     """
     with_set = listings.select("_id", "developer_name", language_set(F.col("languages")).alias("_s"))
     b_sets = (with_set.join(developer.select(F.col("developer_name").alias("_dev")),
@@ -136,15 +136,37 @@ def sharing_language_with_all(listings: DataFrame, developer: DataFrame,
             F.forall("_bs", lambda b: F.arrays_overlap(F.col("_s"), b)))
         return tested.select("_id")
     a_sets = with_set.where(F.size("_s") > 0).select(F.array_sort("_s").alias("_a")).distinct()
-    a_codes = a_sets.select("_a", F.explode("_a").alias("_code"))
-    b_codes = b_sets.select("_b", F.explode("_b").alias("_code"))
-    met = (a_codes.join(b_codes, "_code").select("_a", "_b").distinct()
-           .groupBy("_a").agg(F.count(F.lit(1)).alias("_met"))
-           .where(F.col("_met") == F.lit(n_b)).select("_a"))
+    met = _meets_all_sets(a_sets, b_sets)
     return (with_set.select("_id", F.array_sort("_s").alias("_a"))
             .join(met, "_a", "left_semi").select("_id"))
 
 
+def _meets_all_sets(a_sets: DataFrame, b_sets: DataFrame) -> DataFrame:
+    """The sets ``_a`` that share an element with every set ``_b``.
+
+    B's sets get ids, grouped into buckets of 32768 ids. For each (code, bucket)
+    a bitmap marks the sets of B in that bucket that contain the code. A set of A
+    meets every set of a bucket when the OR of its codes' bitmaps has as many bits
+    as the bucket has sets, and it qualifies when that holds in every bucket.
+    The work grows with (codes of A) x (buckets per code), not with |A| x |B|.
+    """
+    ids = b_sets.withColumn("_bid", F.monotonically_increasing_id() + 1)
+    bucket = F.bitmap_bucket_number("_bid").alias("_bucket")
+    code_maps = (ids.select("_bid", F.explode("_b").alias("_code"))
+                 .groupBy("_code", bucket)
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bid")).alias("_map")))
+    population = ids.groupBy(bucket).agg(F.count(F.lit(1)).alias("_pop"))
+    buckets = population.agg(F.count(F.lit(1)).alias("_buckets"))
+    hits = (a_sets.select("_a", F.explode("_a").alias("_code"))
+            .join(code_maps, "_code")
+            .groupBy("_a", "_bucket")
+            .agg(F.bitmap_count(F.bitmap_or_agg("_map")).alias("_hit")))
+    full = (hits.join(population, "_bucket").where(F.col("_hit") == F.col("_pop"))
+            .groupBy("_a").agg(F.count(F.lit(1)).alias("_full")))
+    return (full.crossJoin(F.broadcast(buckets))
+            .where(F.col("_full") == F.col("_buckets")).select("_a"))
+
+
 def first_developer(listings: DataFrame) -> DataFrame:
     """One-row frame: the developer_name of the smallest ``_id`` with a developer."""
     return (listings.where(F.col("developer_name").isNotNull())

@@ -88,3 +88,17 @@ def test_tiered_ingest_reset_replaces_everything(spark, sf001, workdir):
     assert m.count() == b.count()
     for tier in plan.TIERS:
         assert plan.read_tier(spark, root, tier).count() == b.count()
+
+
+def test_bitmap_division_against_brute_force(spark):
+    import random
+    from tessera.plans.listings import _meets_all_sets
+    rng = random.Random(5)
+    codes = ["EN", "FR", "DE", "ES", "IT", "JA", "ZH"]
+    a = {tuple(sorted(rng.sample(codes, rng.randint(1, 4)))) for _ in range(60)}
+    b = {tuple(sorted(rng.sample(codes, rng.randint(1, 3)))) for _ in range(25)}
+    a_df = spark.createDataFrame([(list(x),) for x in a], "_a array<string>").repartition(3)
+    b_df = spark.createDataFrame([(list(x),) for x in b], "_b array<string>").repartition(4)
+    got = {tuple(r._a) for r in _meets_all_sets(a_df, b_df).collect()}
+    want = {x for x in a if all(set(x) & set(y) for y in b)}
+    assert got == want
