@@ -24,69 +24,69 @@ def _census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "census")
 
 
-def census_sex_counts(spark, tables_dir):
+def census_sex_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.sex_counts(_census(spark, tables_dir))
 
 
-def census_mean_age(spark, tables_dir):
+def census_mean_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.mean_age(_census(spark, tables_dir), "Male")
 
 
-def census_country_share(spark, tables_dir):
+def census_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.country_share(_census(spark, tables_dir), "United-States")
 
 
-def census_age_by_salary(spark, tables_dir):
+def census_age_by_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.age_by_salary(_census(spark, tables_dir))
 
 
-def census_high_earners_educated(spark, tables_dir):
+def census_high_earners_educated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.high_earners_educated(_census(spark, tables_dir), 11)
 
 
-def census_age_describe_by_race(spark, tables_dir):
+def census_age_describe_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.age_describe(_census(spark, tables_dir), "race")
 
 
-def census_age_describe_by_sex(spark, tables_dir):
+def census_age_describe_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.age_describe(_census(spark, tables_dir), "sex")
 
 
-def census_max_age_by_race(spark, tables_dir):
+def census_max_age_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.max_age_by_race(_census(spark, tables_dir), "Asian-Pac-Islander")
 
 
-def census_marital_earnings(spark, tables_dir):
+def census_marital_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.marital_earnings(_census(spark, tables_dir))
 
 
-def census_max_hours(spark, tables_dir):
+def census_max_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.max_hours(_census(spark, tables_dir))
 
 
-def census_hours_by_country(spark, tables_dir):
+def census_hours_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.hours_by_country(_census(spark, tables_dir))
 
 
-def census_age_groups(spark, tables_dir):
+def census_age_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.age_groups(_census(spark, tables_dir))
 
 
-def census_high_earners_by_age_group(spark, tables_dir):
+def census_high_earners_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.high_earners_by_age_group(_census(spark, tables_dir))
 
 
-def census_top_age_group(spark, tables_dir):
+def census_top_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.top_age_group(_census(spark, tables_dir))
 
 
-def census_occupation_counts(spark, tables_dir):
+def census_occupation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.occupation_counts(_census(spark, tables_dir))
 
 
-def census_filter_occupations(spark, tables_dir):
+def census_filter_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.filter_occupations(_census(spark, tables_dir), 40, 5)
 
 
-def diagonal_product(spark, tables_dir):
+def diagonal_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.census_diagonal_product(_census(spark, tables_dir), "race")

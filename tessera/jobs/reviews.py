@@ -23,57 +23,57 @@ def load_reviews(spark: SparkSession, csv_path: str, collection: str) -> DataFra
     return cleaned
 
 
-def _reviews(spark, tables_dir):
+def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "app_reviews")
 
 
-def _cleaned(spark, tables_dir, ordered=False):
+def _cleaned(spark: SparkSession, tables_dir: str, ordered: bool = False) -> DataFrame:
     return plan.clean_reviews(_reviews(spark, tables_dir), ordered=ordered)
 
 
-def top_reviews(spark, tables_dir):
+def top_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.top_reviews(_reviews(spark, tables_dir), 5)
 
 
-def short_reviews(spark, tables_dir):
+def short_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.short_reviews(_cleaned(spark, tables_dir), 5)
 
 
-def average_thumbs_by_day(spark, tables_dir):
+def average_thumbs_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.average_thumbs_by_day(_reviews(spark, tables_dir))
 
 
-def average_thumbs_by_exact_time(spark, tables_dir):
+def average_thumbs_by_exact_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.average_thumbs_by_exact_time(_cleaned(spark, tables_dir))
 
 
-def review_text_lengths(spark, tables_dir):
+def review_text_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.review_text_lengths(_reviews(spark, tables_dir))
 
 
-def review_dedup(spark, tables_dir):
+def review_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.review_dedup(_reviews(spark, tables_dir))
 
 
-def thumbs_max_after_zero(spark, tables_dir):
+def thumbs_max_after_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.thumbs_max_after_zero(_reviews(spark, tables_dir))
 
 
-def score_run_lengths(spark, tables_dir):
+def score_run_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.score_run_lengths(_reviews(spark, tables_dir))
 
 
-def score_frequencies(spark, tables_dir):
+def score_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.score_frequencies(_reviews(spark, tables_dir))
 
 
-def thumbs_percentiles_by_app(spark, tables_dir):
+def thumbs_percentiles_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.thumbs_percentiles_by_app(_reviews(spark, tables_dir))
 
 
-def approx_thumbs_percentiles_by_app(spark, tables_dir):
+def approx_thumbs_percentiles_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.approx_thumbs_percentiles_by_app(_reviews(spark, tables_dir))
 
 
-def review_latest_scrape(spark, tables_dir):
+def review_latest_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.latest_scrape(_reviews(spark, tables_dir))

@@ -21,35 +21,35 @@ from tessera.sources.tables import read_table
 EXPORT_FORMATS = ("json", "xml")
 
 
-def _rooms(spark, tables_dir):
+def _rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rooms")
 
 
-def _students(spark, tables_dir):
+def _students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "students")
 
 
-def room_occupancy(spark, tables_dir):
+def room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.room_occupancy(_rooms(spark, tables_dir), _students(spark, tables_dir))
 
 
-def youngest_rooms(spark, tables_dir):
+def youngest_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.youngest_rooms(_rooms(spark, tables_dir), _students(spark, tables_dir))
 
 
-def widest_age_gap_rooms(spark, tables_dir):
+def widest_age_gap_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.widest_age_gap_rooms(_rooms(spark, tables_dir), _students(spark, tables_dir))
 
 
-def mixed_sex_rooms(spark, tables_dir):
+def mixed_sex_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.mixed_sex_rooms(_rooms(spark, tables_dir), _students(spark, tables_dir))
 
 
-def student_ages(spark, tables_dir):
+def student_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.student_ages(_students(spark, tables_dir))
 
 
-def room_constraint_check(spark, tables_dir):
+def room_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.room_constraint_check(_rooms(spark, tables_dir), _students(spark, tables_dir))
 
 
