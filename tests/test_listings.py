@@ -102,3 +102,33 @@ def test_bitmap_division_against_brute_force(spark):
     got = {tuple(r._a) for r in _meets_all_sets(a_df, b_df).collect()}
     want = {x for x in a if all(set(x) & set(y) for y in b)}
     assert got == want
+
+
+def _csv(df, path):
+    (df.repartition(2).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
+
+
+def test_tiered_ingest_resumes_after_a_stop(spark, sf001, workdir):
+    from tessera.streaming.incremental import bulk_append
+    listings = read_table(spark, sf001, "app_listings")
+    a = listings.where(F.col("ios_app_id") % 2 == 0)
+    b = listings.where(F.col("ios_app_id") % 2 != 0)
+    root = workdir + "/tiers"
+    plan.tiered_ingest(spark, _csv(a, workdir + "/a"), root, reset=False)
+    gen = current_generation(spark, root)
+    # a run stopped right after appending its file to raw
+    bulk_append(plan.read_listing_csv(spark, _csv(b, workdir + "/b")), f"{gen}/raw",
+                plan.LISTING_SCHEMA)
+    # ... and its restart stopped after the stage hop
+    promote_increment(spark, f"{gen}/raw", f"{gen}/stage", f"{gen}/_checkpoints/stage",
+                      plan.LISTING_SCHEMA, plan.LISTING_COLUMNS)
+    master = plan.tiered_ingest(spark, None, root, reset=False)
+    want = plan.typed_listings(listings)
+    assert master.exceptAll(want).count() == 0 and want.exceptAll(master).count() == 0
+    again = plan.tiered_ingest(spark, None, root, reset=False)
+    assert again.count() == listings.count()
+    for tier in plan.TIERS:
+        t = plan.read_tier(spark, root, tier)
+        assert t.exceptAll(want).count() == 0 and want.exceptAll(t).count() == 0
