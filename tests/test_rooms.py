@@ -41,6 +41,7 @@ def test_xml_export_round_trips_report(spark, request, folder):
 
 
 def test_xml_export_escapes_and_omits_nulls(spark, workdir):
+    # made-up room names for the test, with markup characters
     rooms = spark.createDataFrame([(1, "A & <B> ü"), (2, None)], plan.ROOMS_SCHEMA)
     students = spark.createDataFrame([(10, "s", 1, "M", None), (11, "t", 2, "F", None)],
                                      plan.STUDENTS_SCHEMA)
@@ -114,6 +115,7 @@ def test_json_array_load_round_trip_with_odd_objects(spark, workdir):
 
 
 def test_json_array_load_rejects_non_array(spark, workdir):
+    # made-up files for the test: an object instead of an array, and a cut-off array
     os.makedirs(workdir + "/bad")
     with open(workdir + "/bad/rooms.json", "w") as f:
         f.write('{"id": 1, "name": "A"}')

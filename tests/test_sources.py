@@ -26,6 +26,7 @@ def test_number_line_continues_across_lines(spark, workdir):
 
 @pytest.mark.parametrize("text", ["1,,2\n", "1, x ,2\n"])
 def test_number_line_rejects_bad_pieces(spark, workdir, text):
+    # made-up broken lines for the test: an empty piece and a word among numbers
     _write(workdir + "/bad/a.txt", text)
     with pytest.raises(Exception):
         read_number_line(spark, workdir + "/bad").collect()
