@@ -132,3 +132,28 @@ def test_tiered_ingest_resumes_after_a_stop(spark, sf001, workdir):
     for tier in plan.TIERS:
         t = plan.read_tier(spark, root, tier)
         assert t.exceptAll(want).count() == 0 and want.exceptAll(t).count() == 0
+
+
+def test_listing_csv_upper_cases_and_nulls_tokens(spark, workdir):
+    import os
+    cols = [c.lower() for c in plan.LISTING_COLUMNS]
+    # made-up listing rows for the test; the second holds missing-value tokens
+    row1 = ["abc1", "123456789012", "My, App", "Dev", "1.5E9", "https://x", "", "4+", "4.5",
+            "1000", "4.25", "12", "2020-01-01T00:00:00Z", "2021-01-01T00:00:00Z", "0.99",
+            "Games", "['Games', 'Music']", "EN, FR", '"quoted"\nline']
+    row2 = ["abc2", "7", "NA", "N/A", "NaN", "u", "null", "", "", "", "", "", "", "", "", "",
+            "", "", ""]
+    def esc(v):
+        return '"' + v.replace('"', '""') + '"' if any(ch in v for ch in ',"\n') else v
+    os.makedirs(workdir + "/l")
+    with open(workdir + "/l/a.csv", "w", encoding="utf-8") as f:
+        f.write(",".join(cols) + "\n")
+        for r in (row1, row2):
+            f.write(",".join(esc(v) for v in r) + "\n")
+    rows = {r["_ID"]: r for r in plan.read_listing_csv(spark, workdir + "/l").collect()}
+    a, b = rows["abc1"], rows["abc2"]
+    assert str(a["IOS_APP_ID"]) == "123456789012" and a["DEVELOPER_IOS_ID"] == 1.5e9
+    assert a["TITLE"] == "My, App" and a["DESCRIPTION"] == '"quoted"\nline'
+    assert a["SELLER_OFFICIAL_WEBSITE"] is None and a["NUMBER_OF_RATINGS_FOR_VERSION"] == 12
+    assert b["TITLE"] is None and b["DEVELOPER_NAME"] is None and b["DEVELOPER_IOS_ID"] is None
+    assert b["AGE_RATING"] is None and b["IOS_STORE_URL"] == "u"
