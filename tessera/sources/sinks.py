@@ -54,11 +54,11 @@ def export_json_object(pairs: DataFrame, key: str, value: str, path: str) -> Non
 
 
 def read_json_object(spark, path: str) -> DataFrame:
-    """Read a file holding one JSON object back as ``(key, value)`` rows, the value
-    as its JSON text."""
+    """Read a file holding one JSON object back as ``(key, value)`` rows, each value
+    as its JSON text (a string keeps its quotes, a count is a plain integer)."""
     whole = spark.read.text(path, wholetext=True)
-    entries = whole.select(F.explode(F.from_json("value", "map<string,string>")).alias("key", "value"))
-    return entries
+    entries = whole.select(F.explode(F.from_json("value", "map<string,variant>")).alias("key", "v"))
+    return entries.select("key", F.to_json("v").alias("value"))
 
 
 def export_xml(df: DataFrame, path: str, root: str, row: str) -> None:

@@ -177,3 +177,19 @@ def test_json_exports_of_empty_frames(spark, workdir):
     export_json_array(spark.createDataFrame([], plan.ROOMS_SCHEMA), workdir + "/a")
     text = "".join(open(f).read() for f in glob.glob(workdir + "/a/part-*"))
     assert json.loads(text) == []
+
+
+def test_json_export_of_text_values_and_odd_keys(spark, workdir):
+    import json
+    # made-up room names for the test: a quote, a backslash, non-ASCII, a line break
+    rooms = spark.createDataFrame([(1, 'A "quoted" room'), (2, "Zimmer ü\\n"), (3, "two\nlines")],
+                                  plan.ROOMS_SCHEMA)
+    students = spark.createDataFrame([(10, "a", 1, "M", None), (11, "b", 2, "F", None),
+                                      (12, "c", 3, "F", None)], plan.STUDENTS_SCHEMA)
+    out = jobs.export_report(spark, rooms, students, "mixed_sex_rooms", "json", workdir + "/m")
+    assert out.count() == 0
+    out = jobs.export_report(spark, rooms, students, "occupancy", "json", workdir + "/o")
+    got = {r.key: json.loads(r.value) for r in out.collect()}
+    assert got == {'A "quoted" room': 1, "Zimmer ü\\n": 1, "two\nlines": 1}
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(workdir + "/o/part-*"))
+    assert json.loads(text) == got
