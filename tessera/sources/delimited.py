@@ -15,9 +15,8 @@ from pyspark.sql.types import StructType
 
 from tessera.operators.cleaning import nullify_tokens
 
-# Text that a data frame CSV reader treats as a missing value when it is the whole field.
-NA_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A",
-             "-NaN", "-nan", "1.#IND", "1.#QNAN", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN"]
+# Missing-value tokens: a field holding exactly one of these texts reads as null.
+NA_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A"]
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

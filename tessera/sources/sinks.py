@@ -1,4 +1,4 @@
-"""Writers: document collections, key-to-value JSON objects, XML, clustered Parquet."""
+"""Writers and their readers: document collections, JSON objects and arrays, XML."""
 
 from __future__ import annotations
 

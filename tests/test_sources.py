@@ -47,3 +47,11 @@ def test_csv_tokens_become_null_before_typing(spark, workdir):
     assert sorted((tuple(r) for r in rows), key=repr) == sorted([
         (None, "United-States", "a, b"), (41, "?", "two\nlines"), (None, None, " padded "),
         (None, None, 'say "hi"')], key=repr)
+
+
+def test_only_the_missing_value_tokens_become_null(spark, workdir):
+    # made-up values for the test: near-misses of the tokens stay text
+    _write(workdir + "/t/a.csv", "x\n-nan\nNa\n NA\n?\n#NA\nNone\n")
+    schema = StructType([StructField("x", StringType())])
+    got = [r.x for r in read_csv_typed(spark, workdir + "/t", schema).collect()]
+    assert got == ["-nan", "Na", " NA", "?", "#NA", None]
