@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import reviews as plan
@@ -15,11 +18,20 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_typed(spark, path, plan.REVIEW_SCHEMA, tokens=[])
 
 
-def load_reviews(spark: SparkSession, csv_path: str, collection: str) -> DataFrame:
+def load_reviews(spark: SparkSession, csv_path: str, collection: str,
+                 load_id: str | None = None) -> DataFrame:
     """Read the review CSV, clean it and append one JSON document per row to
-    ``collection``. A rerun appends the rows again. Returns the cleaned rows."""
+    ``collection``, in time order.
+
+    Each run appends a new ``load=<id>`` folder, so a rerun appends the rows again
+    and the whole collection reads as one table with a ``load`` column. Returns
+    the cleaned rows in time order (recomputed from the CSV when consumed, which
+    measured cheaper than reading the documents back and sorting them again).
+    """
+    load_id = load_id or f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    target = f"{collection.rstrip('/')}/load={load_id}"
     cleaned = plan.clean_reviews(read_reviews_csv(spark, csv_path))
-    append_documents(cleaned, collection)
+    append_documents(cleaned, target)
     return cleaned
 
 

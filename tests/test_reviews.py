@@ -160,3 +160,20 @@ def test_exact_copies_are_split_across_segments(spark):
                     ("hot", 1, 1, 300), ("hot", 2, 0, 1), ("hot", 3, 4, 1)]
     maz = {r.g: r.max_after_zero for r in sequences.max_after_zero(df, ["g"], ["pos"], "v", 8).collect()}
     assert maz == {"hot": 4, "cold": 9}
+
+
+def test_review_load_appends_each_run(spark, sf001, workdir):
+    from tessera.sources.tables import read_table
+    reviews = read_table(spark, sf001, "app_reviews")
+    (reviews.repartition(3).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(workdir + "/csv"))
+    first = jobs.load_reviews(spark, workdir + "/csv", workdir + "/coll", load_id="one")
+    ats = [r.at for r in first.select("at").collect()]
+    assert ats == sorted(ats)
+    cleaned = plan.clean_reviews(reviews, ordered=False)
+    assert first.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(first).count() == 0
+    jobs.load_reviews(spark, workdir + "/csv", workdir + "/coll", load_id="two")
+    coll = spark.read.json(workdir + "/coll")
+    assert sorted(r.load for r in coll.select("load").distinct().collect()) == ["one", "two"]
+    assert coll.count() == 2 * cleaned.count()
