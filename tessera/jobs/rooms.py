@@ -108,6 +108,11 @@ def room_clustered_write(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{target}/students")
 
 
+def _row_count(df: DataFrame, table: str) -> DataFrame:
+    """A (rule, violations)-shaped row holding a table's row count under its name."""
+    return df.agg(F.lit(table).alias("rule"), F.count(F.lit(1)).alias("violations"))
+
+
 def full_refresh(spark: SparkSession, rooms: DataFrame, students: DataFrame,
                  store: str) -> DataFrame:
     """Validate incoming rooms and students; if every rule holds, replace the stored
@@ -117,13 +122,16 @@ def full_refresh(spark: SparkSession, rooms: DataFrame, students: DataFrame,
     only after both are written, so a rejected or interrupted load leaves the
     previous tables in place and one table is never replaced alone. Returns one
     row per table: rows_in, violations (sum of its rules) and loaded. The 13 rule
-    counts are a tiny result collected before any write.
+    counts and the two row counts are one tiny result, collected in one job before
+    any write.
     """
-    checks = {r.rule: r.violations for r in plan.room_constraint_check(rooms, students).collect()}
+    sizes_df = _row_count(rooms, "rooms").unionByName(_row_count(students, "students"))
+    collected = plan.room_constraint_check(rooms, students).unionByName(sizes_df).collect()
+    sizes = {r.rule: r.violations for r in collected if r.rule in ("rooms", "students")}
+    checks = {r.rule: r.violations for r in collected if r.rule not in ("rooms", "students")}
     per_table = {t: sum(v for k, v in checks.items() if k.startswith(t + "_"))
                  for t in ("rooms", "students")}
     loaded = all(v == 0 for v in checks.values())
-    sizes = {"rooms": rooms.count(), "students": students.count()}
     if loaded:
         gen = next_generation(spark, store)
         rooms.write.mode("errorifexists").parquet(f"{gen}/rooms")
