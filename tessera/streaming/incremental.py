@@ -56,6 +56,25 @@ def promote_increment(spark: SparkSession, source: str, target: str, checkpoint:
         raise query.exception()
 
 
+def promote_continuously(spark: SparkSession, source: str, target: str, checkpoint: str,
+                         schema: StructType, columns: Sequence[str] | None = None,
+                         every: str = "1 minute"):
+    """Keep promoting new source rows to ``target``, checking every ``every``.
+
+    Same exactly-once guarantees as ``promote_increment``; returns the running
+    ``StreamingQuery`` for the caller to monitor and stop.
+    """
+    cols = list(columns or [f.name for f in schema.fields])
+    return (change_stream(spark, source, schema)
+            .select(*[F.col(f"`{c}`") for c in cols])
+            .writeStream
+            .format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every)
+            .start(target))
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty typed Parquet table (no-op if the folder already exists)."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)

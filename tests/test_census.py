@@ -113,3 +113,23 @@ def test_census_diagonal_product_runs(spark, sf001):
     out = jobs.diagonal_product(spark, sf001)
     assert out.count() == out.select("race").distinct().count() > 0
     assert out.where(F.col("diagonal_product").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_optional_sex_filters(spark, request, folder):
+    from tessera.sources.tables import read_table
+    from .sqlcheck import duck
+    tables_dir = request.getfixturevalue(folder)
+    census = read_table(spark, tables_dir, "census")
+    got = {r.marital_group: (r.people, r.high_earners)
+           for r in plan.marital_earnings(census, sex="Male").collect()}
+    rows = duck(tables_dir, """
+        select g, (count(*))::bigint, (count(*) filter (where salary = '>50K'))::bigint from (
+          select case when contains(marital_status, 'Married') then 'married' else 'unmarried' end g,
+                 salary from census where marital_status is not null and sex = 'Male') group by g""")
+    want = {g: (people, high) for g, people, high in rows}
+    for g in ("married", "unmarried"):
+        assert got[g] == want.get(g, (0, 0))
+    oldest = plan.max_age_by_race(census, "White", sex="Female").collect()
+    want_age = duck(tables_dir, "select max(age) from census where race = 'White' and sex = 'Female'")[0][0]
+    assert (oldest[0].max_age if oldest else None) == want_age

@@ -157,3 +157,19 @@ def test_listing_csv_upper_cases_and_nulls_tokens(spark, workdir):
     assert a["SELLER_OFFICIAL_WEBSITE"] is None and a["NUMBER_OF_RATINGS_FOR_VERSION"] == 12
     assert b["TITLE"] is None and b["DEVELOPER_NAME"] is None and b["DEVELOPER_IOS_ID"] is None
     assert b["AGE_RATING"] is None and b["IOS_STORE_URL"] == "u"
+
+
+def test_continuous_promotion_picks_up_later_appends(spark, sf001, workdir):
+    from tessera.streaming.incremental import promote_continuously
+    listings = plan.typed_listings(read_table(spark, sf001, "app_listings"))
+    src, dst, ck = workdir + "/src", workdir + "/dst", workdir + "/ck"
+    listings.where(F.col("IOS_APP_ID") % 2 == 0).write.parquet(src)
+    q = promote_continuously(spark, src, dst, ck, plan.LISTING_SCHEMA, every="1 second")
+    try:
+        q.processAllAvailable()
+        listings.where(F.col("IOS_APP_ID") % 2 != 0).write.mode("append").parquet(src)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    out = spark.read.schema(plan.LISTING_SCHEMA).parquet(dst)
+    assert out.exceptAll(listings).count() == 0 and listings.exceptAll(out).count() == 0
