@@ -62,7 +62,7 @@ def read_number_line(spark: SparkSession, path: str, sep: str = ",") -> DataFram
 
     ``pos`` is the 1-based position in the input, counting along each line and
     then on to the next line. A piece that is empty after trimming or not a
-    number fails the job (ANSI cast). Positions are assigned like ``zipWithIndex``:
+    number fails the job, whatever the session's ANSI setting. Positions are assigned like ``zipWithIndex``:
     numbers are counted per line, lines are offset within their input partition
     (a window over one partition's lines), and partitions are offset by a running
     sum over one row per partition, so no task ever sees more than one partition.
@@ -72,8 +72,10 @@ def read_number_line(spark: SparkSession, path: str, sep: str = ",") -> DataFram
              .withColumn("_part", F.shiftright("_line", 33)))
     pieces = lines.select("_part", "_line", F.posexplode(F.split("value", re.escape(sep))))
     trimmed = F.trim(F.col("col"))
-    checked = F.when(trimmed == F.lit(""), F.raise_error(F.lit("empty number in line"))) \
-        .otherwise(trimmed)
+    number = trimmed.try_cast("double")
+    checked = (F.when(trimmed == F.lit(""), F.raise_error(F.lit("empty number in line")))
+               .when(number.isNull(), F.raise_error(F.concat(F.lit("not a number: "), trimmed)))
+               .otherwise(number))
     vals = pieces.select("_part", "_line", "pos", checked.cast("double").alias("v"))
     per_line = vals.groupBy("_part", "_line").agg(F.count(F.lit(1)).alias("_n"))
     in_part = Window.partitionBy("_part").orderBy("_line").rowsBetween(
