@@ -23,8 +23,8 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     """Return a session with adaptive execution on and the UI off.
 
     ``shuffle_partitions`` should be sized so one shuffle partition fits in an
-    executor's memory share (roughly input bytes / 128 MB on a cluster); adaptive
-    execution coalesces small ones at run time.
+    executor's memory share (see ``shuffle_partitions_for``); adaptive execution
+    coalesces small ones at run time.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +40,17 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
+                           minimum: int = 8) -> int:
+    """Shuffle partitions so that a partition of the largest input holds about
+    ``partition_bytes`` (default 256 MB) and fits in an executor's memory share.
+
+    Start high and let adaptive execution coalesce small partitions at run time;
+    100 TB of input gives about 400,000 partitions.
+    """
+    return max(minimum, -(-int(input_bytes) // int(partition_bytes)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -139,3 +139,11 @@ def test_pairwise_distance_against_numpy(spark):
     want = np.sqrt(((x[:, None, :] - y[None, :, :]) ** 2).sum(-1))
     for (i, j), d in got.items():
         assert d == pytest.approx(want[i, j]) and d >= 0
+
+
+def test_shuffle_partitions_for():
+    from tessera.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
+    assert shuffle_partitions_for(256 * 1024 ** 2 + 1) == 8
+    assert shuffle_partitions_for(10 * 256 * 1024 ** 2 + 1, minimum=1) == 11
