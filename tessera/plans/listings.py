@@ -9,8 +9,8 @@ from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField,
 from tessera.operators.arrays import multiset_difference
 from tessera.operators.cleaning import nullify_tokens, uppercase_columns
 from tessera.sources.delimited import NA_TOKENS, read_csv_text
-from tessera.streaming.incremental import (bulk_append, current_generation, new_generation,
-                                           promote_increment)
+from tessera.sources.generations import current_generation
+from tessera.streaming.incremental import bulk_append, new_generation, promote_increment
 
 _TEXT, _NUM, _DBL = StringType(), DecimalType(38, 0), DoubleType()
 

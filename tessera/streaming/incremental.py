@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.sources.generations import current_generation, mark_ready, next_generation
+from tessera.sources.generations import mark_ready, next_generation
 
 
 def change_stream(spark: SparkSession, table: str, schema: StructType) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from tessera.jobs import listings as jobs
 from tessera.plans import listings as plan
 from tessera.sources.tables import read_table
-from tessera.streaming.incremental import current_generation, promote_increment
+from tessera.sources.generations import current_generation
+from tessera.streaming.incremental import promote_increment
 
 from .sqlcheck import assert_same, duck, norm_rows
 
