@@ -147,3 +147,41 @@ def test_shuffle_partitions_for():
     assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
     assert shuffle_partitions_for(256 * 1024 ** 2 + 1) == 8
     assert shuffle_partitions_for(10 * 256 * 1024 ** 2 + 1, minimum=1) == 11
+
+
+def _py_calendar_age(birth: dt.date, as_of: dt.date) -> tuple[int, int]:
+    import calendar
+    borrow = 1 if as_of.day < birth.day else 0
+    months = 12 * (as_of.year - birth.year) + (as_of.month - birth.month) - borrow
+    days = as_of.day - birth.day + borrow * calendar.monthrange(birth.year, birth.month)[1]
+    return months, days
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.dates(min_value=dt.date(1960, 1, 1), max_value=dt.date(2022, 7, 28)),
+                min_size=1, max_size=30),
+       st.sampled_from([dt.date(2022, 7, 28), dt.date(2024, 2, 29), dt.date(2023, 3, 1)]))
+def test_calendar_age_against_python(spark, births, as_of):
+    births = births + [dt.date(2000, 2, 29), dt.date(2001, 1, 31)]
+    df = spark.createDataFrame([(dt.datetime.combine(b, dt.time(23, 59)),) for b in births],
+                               "b timestamp_ntz")
+    m, d = calendar_age(F.col("b"), as_of)
+    got = [(r.m, r.d) for r in df.select(m.alias("m"), d.alias("d")).collect()]
+    assert got == [_py_calendar_age(b, as_of) for b in births]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 3))), max_size=25),
+       st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 3))), max_size=25))
+def test_multiset_difference_against_counter(spark, a_rows, b_rows):
+    from collections import Counter
+    schema = "g long, x long"
+    a = spark.createDataFrame(a_rows, schema)
+    b = spark.createDataFrame(b_rows, schema)
+    got = {r.g: (r.rows_a, r.rows_b, r.equal) for r in multiset_difference(a, b, ["g"]).collect()}
+    want = {}
+    for g in {r[0] for r in a_rows} | {r[0] for r in b_rows}:
+        ca = Counter(r for r in a_rows if r[0] == g)
+        cb = Counter(r for r in b_rows if r[0] == g)
+        want[g] = (sum(ca.values()), sum(cb.values()), ca == cb)
+    assert got == want
