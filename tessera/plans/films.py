@@ -319,10 +319,10 @@ def top_category_by_city_group(rental: DataFrame, store_customer: DataFrame,
                     .join(inventory.select("inventory_id", "film_id"), "inventory_id")
                     .join(film.select("film_id", "category_id"), "film_id")
                     .groupBy("city_group", "category_id")
-                    .agg(F.sum("secs").cast("bigint").alias("rental_seconds")))
+                    .agg(F.sum("secs").cast("bigint").alias("rental_seconds"))
+                    .join(category.select("category_id", "name"), "category_id"))
     best = per_category.groupBy("city_group").agg(F.max("rental_seconds").alias("rental_seconds"))
     return (per_category.join(best, ["city_group", "rental_seconds"])
-            .join(category.select("category_id", "name"), "category_id")
             .select("city_group", "category_id", "name", "rental_seconds"))
 
 

@@ -30,3 +30,20 @@ def test_film_query_matches_sql(spark, request, folder, name, sql, ordered):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, tables_dir, sql, ordered=ordered)
+
+
+def test_city_group_winner_ignores_unknown_categories(spark):
+    import datetime as dt
+    # made-up store rows for the test: the busiest film has no known category
+    category = spark.createDataFrame([(1, "Known")], "category_id long, name string")
+    film = spark.createDataFrame([(10, 1), (11, 99), (12, None)], "film_id long, category_id long")
+    inventory = spark.createDataFrame([(100, 10), (101, 11), (102, 12)], "inventory_id long, film_id long")
+    customers = spark.createDataFrame([(7, "a-town")], "customer_id long, city string")
+    t0 = dt.datetime(2021, 1, 1)
+    rental = spark.createDataFrame(
+        [(7, 100, t0, t0 + dt.timedelta(hours=1)), (7, 101, t0, t0 + dt.timedelta(days=9)),
+         (7, 102, t0, t0 + dt.timedelta(days=8))],
+        "customer_id long, inventory_id long, rental_date timestamp_ntz, return_date timestamp_ntz")
+    got = sorted(tuple(r) for r in plan.top_category_by_city_group(
+        rental, customers, inventory, film, category).collect())
+    assert got == [("a_start", 1, "Known", 3600), ("has_hyphen", 1, "Known", 3600)]
