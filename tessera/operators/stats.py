@@ -3,15 +3,17 @@
 All of them are aggregations with a map-side partial step, so a hot group costs
 one partial row per task before the shuffle. Exact quantiles use Spark's
 ``percentile`` aggregate, which keeps one (value, count) entry per distinct value
-of a group and merges them across tasks; ``approx_quantiles`` keeps a bounded
-sketch per group instead, for groups with too many distinct values.
+of a group and merges them across tasks, so one group's distinct values meet in
+one task. For groups with too many distinct values, ``exact_quantiles_by_rank``
+gives the same exact answer from rank ranges computed over range segments, and
+``approx_quantiles`` keeps a bounded sketch per group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -111,3 +113,53 @@ def first_percentile_above(df: DataFrame, col: str, threshold: float) -> DataFra
     first = F.get(hits, 0)
     return ps.select(first["p"].cast("int").alias("percentile"),
                      first["v"].alias("value"))
+
+
+def exact_quantiles_by_rank(df: DataFrame, by: Sequence[str], col: str, qs: Sequence[float],
+                            parts: int | None = None) -> DataFrame:
+    """Exact quantiles per group without holding a group's values in one task.
+
+    Same result as ``exact_quantiles`` (linear interpolation at position
+    q x (n - 1)), for groups whose distinct values are too many for one task:
+
+    1. count rows per (group, value), with partial aggregation;
+    2. give each distinct value its rank range [start, end) with a running sum
+       over the group's values in order, computed per range segment and offset by
+       the totals of earlier segments (a summary of at most groups + parts rows);
+    3. for each group and q, the two order statistics around position q x (n - 1)
+       are the values whose rank ranges hold those ranks; interpolate.
+
+    Output: ``by`` columns, ``n`` and one row per q as (``q``, ``value``).
+    """
+    by = list(by)
+    n_parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.where(F.col(col).isNotNull())
+              .groupBy(*by, F.col(col).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    seg = (counts.repartitionByRange(n_parts, *[F.col(b) for b in by], F.col("_v"))
+           .withColumn("_seg", F.spark_partition_id()))
+    local = seg.withColumn("_cum", F.sum("_c").over(
+        Window.partitionBy(*by, "_seg").orderBy("_v")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = local.groupBy(*by, "_seg").agg(F.sum("_c").alias("_segn"))
+    offsets = totals.select(
+        *by, "_seg",
+        F.coalesce(F.sum("_segn").over(Window.partitionBy(*by).orderBy("_seg")
+                                       .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+        F.sum("_segn").over(Window.partitionBy(*by)).alias("n"))
+    ranked = (local.join(offsets, [*by, "_seg"])
+              .select(*by, "_v", "n", (F.col("_off") + F.col("_cum")).alias("_end"),
+                      (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start")))
+    q_frame = df.sparkSession.createDataFrame([(float(q),) for q in qs], "q double")
+    targets = (offsets.select(*by, "n").distinct().crossJoin(F.broadcast(q_frame))
+               .withColumn("_pos", F.col("q") * (F.col("n") - 1))
+               .withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos")))
+    picks = (targets.join(ranked.drop("n"), by)
+             .where(((F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_end")))
+                    | ((F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_end"))))
+             .groupBy(*by, "n", "q", "_pos", "_lo")
+             .agg(F.min_by("_v", "_start").alias("_vlo"), F.max_by("_v", "_start").alias("_vhi")))
+    return picks.select(*by, "n", "q",
+                        (F.col("_vlo") + (F.col("_pos") - F.col("_lo"))
+                         * (F.col("_vhi") - F.col("_vlo"))).alias("value"))

@@ -185,3 +185,20 @@ def test_multiset_difference_against_counter(spark, a_rows, b_rows):
         cb = Counter(r for r in b_rows if r[0] == g)
         want[g] = (sum(ca.values()), sum(cb.values()), ca == cb)
     assert got == want
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_exact_quantiles_by_rank_against_numpy(spark, parts):
+    import numpy as np
+    rng = np.random.default_rng(parts)
+    data = [("hot", float(v)) for v in rng.normal(size=3000).round(3)]
+    data += [("dup", 1.0)] * 50 + [("dup", 2.0)] * 3 + [("one", 7.0)]
+    data += [("nulls", None), ("nulls", 4.0)]
+    df = spark.createDataFrame(data, "g string, x double")
+    qs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
+    got = {(r.g, r.q): (r.n, r.value) for r in stats.exact_quantiles_by_rank(df, ["g"], "x", qs, parts).collect()}
+    for g in ("hot", "dup", "one", "nulls"):
+        vals = np.array([v for k, v in data if k == g and v is not None])
+        for q in qs:
+            n, v = got[(g, q)]
+            assert n == len(vals) and v == pytest.approx(np.quantile(vals, q))
