@@ -94,3 +94,8 @@ def film_feature_distance(spark: SparkSession, tables_dir: str, probes: int = 20
     film = _t(spark, tables_dir, "film")
     probe_ids = film.select("film_id").orderBy(F.asc("film_id")).limit(probes)
     return plan.film_feature_distance(film, probe_ids)
+
+
+def overdue_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.overdue_rentals(_t(spark, tables_dir, "rental"), _t(spark, tables_dir, "inventory"),
+                                _t(spark, tables_dir, "film"))

@@ -429,3 +429,38 @@ select v.film_id as x_film_id, p.film_id as y_film_id,
        sqrt((v.a-p.a)^2 + (v.b-p.b)^2 + (v.c-p.c)^2 + (v.d-p.d)^2) as distance
 from v cross join p
 """
+
+
+def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per customer: returned rentals kept longer than the film's rental duration.
+
+    A rental is overdue when return_date - rental_date exceeds rental_duration
+    days; rentals not returned, or whose copy or film is unknown, are not judged.
+    One row per customer with at least one judged rental: judged, overdue, and
+    overdue_seconds (time beyond the allowed duration, summed over overdue rentals).
+    The copy -> duration map is one row per copy, joined to the rentals once.
+    """
+    allowed = (inventory.select("inventory_id", "film_id")
+               .join(film.select("film_id", "rental_duration"), "film_id")
+               .select("inventory_id", (F.col("rental_duration") * 86400).alias("_allowed")))
+    kept = seconds_between("rental_date", "return_date")
+    judged = (rental.where(F.col("return_date").isNotNull())
+              .join(allowed, "inventory_id")
+              .select("customer_id", (kept - F.col("_allowed")).alias("_late")))
+    return judged.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("judged"),
+        F.count_if(F.col("_late") > 0).alias("overdue"),
+        F.sum(F.when(F.col("_late") > 0, F.col("_late"))).cast("bigint").alias("overdue_seconds"))
+
+
+OVERDUE_RENTALS_SQL = """
+with j as (
+  select r.customer_id,
+         date_sub('second', r.rental_date, r.return_date) - f.rental_duration * 86400 as late
+  from rental r join inventory i on r.inventory_id = i.inventory_id
+  join film f on i.film_id = f.film_id
+  where r.return_date is not null)
+select customer_id, count(*)::bigint as judged, count(*) filter (where late > 0)::bigint as overdue,
+       sum(case when late > 0 then late end)::bigint as overdue_seconds
+from j group by customer_id
+"""

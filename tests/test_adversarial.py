@@ -97,6 +97,7 @@ FILM_CASES = [
     ("top_category_by_city_group", film_plan.TOP_CATEGORY_BY_CITY_GROUP_SQL, False),
     ("rating_category_store_grid", film_plan.RATING_CATEGORY_STORE_GRID_SQL, False),
     ("film_feature_distance", film_plan.FILM_FEATURE_DISTANCE_SQL, False),
+    ("overdue_rentals", film_plan.OVERDUE_RENTALS_SQL, False),
 ]
 
 ROOM_CASES = [

@@ -21,6 +21,7 @@ CASES = [
     ("top_category_by_city_group", plan.TOP_CATEGORY_BY_CITY_GROUP_SQL, False),
     ("rating_category_store_grid", plan.RATING_CATEGORY_STORE_GRID_SQL, False),
     ("film_feature_distance", plan.FILM_FEATURE_DISTANCE_SQL, False),
+    ("overdue_rentals", plan.OVERDUE_RENTALS_SQL, False),
 ]
 
 
