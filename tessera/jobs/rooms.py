@@ -161,7 +161,8 @@ def room_files_as_rows(spark: SparkSession, rooms_path: str, students_path: str)
     """Both files' objects as one table with a ``source`` column."""
     rooms, students = load_room_files(spark, rooms_path, students_path)
     r = rooms.select(F.lit("rooms").alias("source"), "id", "name",
-                     F.lit(None).cast("bigint").alias("room"), F.lit(None).cast("string").alias("sex"),
+                     F.lit(None).cast("bigint").alias("room"),
+                     F.lit(None).cast("string").alias("sex"),
                      F.lit(None).cast("timestamp_ntz").alias("birthday"))
     s = students.select(F.lit("students").alias("source"), "id", "name", "room", "sex", "birthday")
     return r.unionByName(s)

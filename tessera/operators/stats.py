@@ -108,8 +108,8 @@ def first_percentile_above(df: DataFrame, col: str, threshold: float) -> DataFra
     values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
     qs = F.array(*[F.lit(p / 100.0) for p in range(101)])
     ps = values.agg(F.percentile(F.col("v"), qs).alias("ps"))
-    hits = F.filter(F.arrays_zip(F.sequence(F.lit(0), F.lit(100)).alias("p"), F.col("ps").alias("v")),
-                    lambda e: e["v"] > F.lit(float(threshold)))
+    pairs = F.arrays_zip(F.sequence(F.lit(0), F.lit(100)).alias("p"), F.col("ps").alias("v"))
+    hits = F.filter(pairs, lambda e: e["v"] > F.lit(float(threshold)))
     first = F.get(hits, 0)
     return ps.select(first["p"].cast("int").alias("percentile"),
                      first["v"].alias("value"))

@@ -45,7 +45,8 @@ def repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One-row frame: child rows with a non-null reference matching no parent key."""
-    keys = parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_k")).distinct()
+    keys = (parent.where(F.col(parent_key).isNotNull())
+            .select(F.col(parent_key).alias("_k")).distinct())
     return (child.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_k"), "left_anti")
             .agg(F.count(F.lit(1)).alias("violations")))

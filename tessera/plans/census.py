@@ -189,7 +189,8 @@ def hours_by_country(census: DataFrame) -> DataFrame:
 
 
 HOURS_BY_COUNTRY_SQL = """
-select native_country, coalesce(salary = '>50K', false) as is_high, avg(hours_per_week) as mean_hours
+select native_country, coalesce(salary = '>50K', false) as is_high,
+       avg(hours_per_week) as mean_hours
 from census where native_country is not null group by all
 """
 

@@ -82,7 +82,8 @@ TOP_ACTORS_BY_RENTAL_DURATION_SQL = """
 with links as (
   select distinct fa.actor_id, fa.film_id from film_actor fa
   where fa.actor_id in (select actor_id from actor) and fa.film_id in (select film_id from film))
-select a.actor_id, a.first_name, a.last_name, sum(f.rental_duration)::bigint as total_rental_duration
+select a.actor_id, a.first_name, a.last_name,
+       sum(f.rental_duration)::bigint as total_rental_duration
 from links l join film f on l.film_id = f.film_id join actor a on a.actor_id = l.actor_id
 group by a.actor_id, a.first_name, a.last_name
 order by total_rental_duration desc nulls last, a.actor_id

@@ -101,7 +101,8 @@ def json_lines_round_trip(df: DataFrame, path: str) -> DataFrame:
 def tables_match(a: DataFrame, b: DataFrame, by: str = "ios_app_id") -> DataFrame:
     """Per ``by`` value (null is one value): row counts of ``a`` and ``b`` and
     whether both hold the same rows with the same multiplicities."""
-    return multiset_difference(a, b.select(*a.columns), [by]).select(by, "rows_a", "rows_b", "equal")
+    diff = multiset_difference(a, b.select(*a.columns), [by])
+    return diff.select(by, "rows_a", "rows_b", "equal")
 
 
 def language_set(col: F.Column) -> F.Column:
@@ -122,7 +123,8 @@ def sharing_language_with_all(listings: DataFrame, developer: DataFrame,
     through ``_meets_all_sets``, an exact division with bitmaps that never pairs
     listings with B's sets.
     """
-    with_set = listings.select("_id", "developer_name", language_set(F.col("languages")).alias("_s"))
+    with_set = listings.select("_id", "developer_name",
+                               language_set(F.col("languages")).alias("_s"))
     b_sets = (with_set.join(developer.select(F.col("developer_name").alias("_dev")),
                             F.col("developer_name") == F.col("_dev"), "left_semi")
               .where(F.size("_s") > 0)
@@ -176,8 +178,9 @@ def first_developer(listings: DataFrame) -> DataFrame:
 SHARING_LANGUAGE_WITH_ALL_SQL = """
 with l as (
   select _id, developer_name,
-         list_distinct(list_filter(list_transform(string_split(languages, ','), lambda x: trim(x, ' ')),
-                                   lambda x: x <> '')) as s
+         list_distinct(list_filter(
+           list_transform(string_split(languages, ','), lambda x: trim(x, ' ')),
+           lambda x: x <> '')) as s
   from app_listings),
 dev as (select developer_name from app_listings where developer_name is not null
         order by _id limit 1),

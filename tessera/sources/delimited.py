@@ -62,10 +62,12 @@ def read_number_line(spark: SparkSession, path: str, sep: str = ",") -> DataFram
 
     ``pos`` is the 1-based position in the input, counting along each line and
     then on to the next line. A piece that is empty after trimming or not a
-    number fails the job, whatever the session's ANSI setting. Positions are assigned like ``zipWithIndex``:
-    numbers are counted per line, lines are offset within their input partition
-    (a window over one partition's lines), and partitions are offset by a running
-    sum over one row per partition, so no task ever sees more than one partition.
+    number fails the job, whatever the session's ANSI setting.
+
+    Positions are assigned like ``zipWithIndex``: numbers are counted per line,
+    lines are offset within their input partition (a window over one partition's
+    lines), and partitions are offset by a running sum over one row per
+    partition, so no task ever sees more than one partition.
     """
     lines = (spark.read.text(path)
              .withColumn("_line", F.monotonically_increasing_id())

@@ -50,7 +50,8 @@ def snapshot_tables(spark: SparkSession, url: str, tables: dict[str, str], targe
     summaries = []
     for name, key in tables.items():
         path = f"{target.rstrip('/')}/{name}"
-        jdbc_scan(spark, url, name, key, partitions, properties).write.mode("overwrite").parquet(path)
+        table = jdbc_scan(spark, url, name, key, partitions, properties)
+        table.write.mode("overwrite").parquet(path)
         snap = spark.read.parquet(path)
         summaries.append(snap.agg(
             F.lit(name).alias("table_name"),
