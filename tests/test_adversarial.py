@@ -120,3 +120,77 @@ def test_film_queries_on_odd_rows(spark, adversarial, name, sql, ordered):
 @pytest.mark.parametrize("name,sql,ordered", ROOM_CASES, ids=[c[0] for c in ROOM_CASES])
 def test_room_queries_on_odd_rows(spark, adversarial, name, sql, ordered):
     assert_same(getattr(room_jobs, name)(spark, adversarial), adversarial, sql, ordered=ordered)
+
+
+@pytest.fixture(scope="module")
+def adversarial_more(spark, tmp_path_factory):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = str(tmp_path_factory.mktemp("adversarial_more"))
+    hot = "com.example.hot"
+    reviews = [
+        ("gp:1", hot, "u", None, "ok", 5, 0, None, "2021-01-01 00:00:00", None, None),
+        ("gp:1", hot, "u", None, "ok", 4, 0, None, "2021-01-01 00:00:00", None, None),  # tie, other score
+        (None, hot, "u", None, "🙂🙂", 3, 7, None, "2021-01-01 00:00:00", None, None),
+        ("gp:2", hot, "u", None, "", 3, 0, None, "2021-01-02 00:00:00", None, None),
+        ("gp:3", hot, "u", None, "x", 3, 9, None, "not a time", None, None),
+        ("gp:4", hot, "u", None, "Ünïcödé", 1, None, None, "2021-01-03 00:00:00", None, None),
+        ("gp:5", "solo", None, None, None, None, 0, None, "2020-05-05 05:05:05", None, None),
+        (None,) * 11, (None,) * 11,
+    ]
+    _extend(spark, base, "app_reviews", reviews, folder)
+    c = read_table(spark, base, "census").first().asDict()
+    census = []
+    for age in (1, 35, 36, 70, 71, 100, 101, None):
+        census.append({**c, "age": age, "salary": ">50K"})
+    census.append({**c, "age": 50, "salary": None, "hours_per_week": None})
+    census.append({**c, "occupation": None, "native_country": "?", "sex": "male"})
+    _extend(spark, base, "census", [tuple(r.values()) for r in census], folder)
+    lrow = read_table(spark, base, "app_listings").first().asDict()
+    listings = [
+        {**lrow, "_id": "ffffffffffffffffffffff01", "languages": None},
+        {**lrow, "_id": "ffffffffffffffffffffff02", "languages": " , ,"},
+        {**lrow, "_id": "ffffffffffffffffffffff03", "languages": "EN,EN, FR ",
+         "total_average_rating": 4.0, "average_rating_for_version": 4.0},
+        {**lrow, "_id": "ffffffffffffffffffffff0a", "ios_app_id": None},
+    ]
+    _extend(spark, base, "app_listings", [tuple(r.values()) for r in listings], folder)
+    yield folder
+    shutil.rmtree(folder, ignore_errors=True)
+
+
+def _more_cases():
+    from tessera.plans import census as census_plan
+    from tessera.plans import listings as listing_plan
+    from tessera.plans import reviews as review_plan
+    from tessera.jobs import census as census_jobs
+    from tessera.jobs import listings as listing_jobs
+    from tessera.jobs import reviews as review_jobs
+    cases = [(review_jobs, n, getattr(review_plan, s)) for n, s in [
+        ("short_reviews", "SHORT_REVIEWS_SQL"), ("average_thumbs_by_day", "AVERAGE_THUMBS_BY_DAY_SQL"),
+        ("average_thumbs_by_exact_time", "AVERAGE_THUMBS_BY_EXACT_TIME_SQL"),
+        ("review_text_lengths", "REVIEW_TEXT_LENGTHS_SQL"), ("review_dedup", "REVIEW_DEDUP_SQL"),
+        ("thumbs_max_after_zero", "THUMBS_MAX_AFTER_ZERO_SQL"),
+        ("score_run_lengths", "SCORE_RUN_LENGTHS_SQL"), ("score_frequencies", "SCORE_FREQUENCIES_SQL"),
+        ("thumbs_percentiles_by_app", "THUMBS_PERCENTILES_BY_APP_SQL"),
+        ("review_latest_scrape", "LATEST_SCRAPE_SQL")]]
+    cases += [(census_jobs, n, getattr(census_plan, s)) for n, s in [
+        ("census_sex_counts", "SEX_COUNTS_SQL"), ("census_age_groups", "AGE_GROUPS_SQL"),
+        ("census_high_earners_by_age_group", "HIGH_EARNERS_BY_AGE_GROUP_SQL"),
+        ("census_top_age_group", "TOP_AGE_GROUP_SQL"), ("census_max_hours", "MAX_HOURS_SQL"),
+        ("census_hours_by_country", "HOURS_BY_COUNTRY_SQL"),
+        ("census_filter_occupations", "FILTER_OCCUPATIONS_SQL"),
+        ("census_age_describe_by_sex", "AGE_DESCRIBE_BY_SEX_SQL"),
+        ("census_marital_earnings", "MARITAL_EARNINGS_SQL")]]
+    cases += [(listing_jobs, n, getattr(listing_plan, s)) for n, s in [
+        ("listings_rating_changed", "RATING_CHANGED_SQL"),
+        ("listings_sharing_language_with_all", "SHARING_LANGUAGE_WITH_ALL_SQL"),
+        ("listing_current_per_app", "CURRENT_LISTING_PER_APP_SQL")]]
+    return cases
+
+
+MORE = _more_cases()
+
+
+@pytest.mark.parametrize("mod,name,sql", MORE, ids=[c[1] for c in MORE])
+def test_more_queries_on_odd_rows(spark, adversarial_more, mod, name, sql):
+    assert_same(getattr(mod, name)(spark, adversarial_more), adversarial_more, sql)
