@@ -1,4 +1,4 @@
-from tessera.session import checkpoint_root, local_path, scratch_dir
+from tessera.session import checkpoint_root, scratch_dir
 
 
 def test_scratch_folders_live_under_the_checkpoint_folder(spark):
@@ -6,9 +6,3 @@ def test_scratch_folders_live_under_the_checkpoint_folder(spark):
     assert root
     a, b = scratch_dir(spark, "x"), scratch_dir(spark, "x")
     assert a != b and a.startswith(root.rstrip("/")) and "tessera-x-" in a
-
-
-def test_local_path_strips_scheme():
-    assert local_path("file:/tmp/a") == "/tmp/a"
-    assert local_path("file:///tmp/b") == "/tmp/b"
-    assert local_path("/tmp/c") == "/tmp/c"
