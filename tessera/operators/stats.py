@@ -24,7 +24,9 @@ def top_k_with_ties(df: DataFrame, col: str, k: int, dense: bool = False) -> Dat
     ``dense=True``: rows whose value is one of the ``k`` largest distinct values.
     Rows with a null ``col`` are never kept. The cut-off value is found with a
     top-k (a bounded ``TakeOrderedAndProject``) and applied as a one-row broadcast,
-    so no single task ever sees all rows.
+    so no single task ever sees all rows. A ``rank() <= k`` window would not do:
+    even with Spark's per-partition group limit, every row tied with the k-th
+    value reaches the final single-partition window, and ties can be most rows.
     """
     values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_v"))
     if dense:
