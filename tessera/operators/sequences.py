@@ -23,10 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _parts(df: DataFrame, parts: int | None) -> int:
+def range_partition(df: DataFrame, parts: int | None, *cols: Column) -> DataFrame:
+    """Range-partition on ``cols``; with no ``parts`` the count starts at the
+    session's shuffle partitions and adaptive execution may merge neighbouring
+    ranges (which stay contiguous) to reach its target partition size."""
     if parts:
-        return parts
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(parts, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def _order_cols(order: Sequence[Column | str]) -> list[Column]:
@@ -50,8 +53,7 @@ def segment(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], val
     """Add ``_seg`` (contiguous range segment), ``_rn`` (1-based position within the
     group's part of the segment) and ``_prev`` (previous value within that part)."""
     order = [*_order_cols(order), F.col("_tie")]
-    ranged = (with_tiebreak(df)
-              .repartitionByRange(_parts(df, parts), *[F.col(b) for b in by], *order)
+    ranged = (range_partition(with_tiebreak(df), parts, *[F.col(b) for b in by], *order)
               .withColumn("_seg", F.spark_partition_id()))
     w = Window.partitionBy(*by, "_seg").orderBy(*order)
     return (ranged.withColumn("_rn", F.row_number().over(w))

@@ -133,12 +133,13 @@ def exact_quantiles_by_rank(df: DataFrame, by: Sequence[str], col: str, qs: Sequ
 
     Output: ``by`` columns, ``n`` and one row per q as (``q``, ``value``).
     """
+    from tessera.operators.sequences import range_partition
+
     by = list(by)
-    n_parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.where(F.col(col).isNotNull())
               .groupBy(*by, F.col(col).cast("double").alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
-    seg = (counts.repartitionByRange(n_parts, *[F.col(b) for b in by], F.col("_v"))
+    seg = (range_partition(counts, parts, *[F.col(b) for b in by], F.col("_v"))
            .withColumn("_seg", F.spark_partition_id()))
     local = seg.withColumn("_cum", F.sum("_c").over(
         Window.partitionBy(*by, "_seg").orderBy("_v")

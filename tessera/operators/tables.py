@@ -115,6 +115,8 @@ def clustered_write(df: DataFrame, path: str, keys: Sequence[str], files: int |
                     mode: str = "overwrite", range_keys: Sequence[str] | None = None) -> None:
     """Write ``df`` range-partitioned on ``range_keys`` and sorted by ``keys`` (nulls first).
 
+    ``files`` fixes the number of ranges; by default adaptive execution sizes them.
+
     ``range_keys`` defaults to the leading key, so files cover disjoint ranges of it
     and each file is sorted by all ``keys``; Parquet min/max statistics then let
     lookups on the leading keys skip most files and row groups. One value of the
@@ -122,8 +124,7 @@ def clustered_write(df: DataFrame, path: str, keys: Sequence[str], files: int |
     the rows is written by one task; passing more ``range_keys`` spreads it over
     neighbouring files whose ranges then meet at that value.
     """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in keys]
     by = [F.col(k).asc_nulls_first() for k in (range_keys or keys[:1])]
-    (df.repartitionByRange(n, *by).sortWithinPartitions(*order)
-     .write.mode(mode).parquet(path))
+    ranged = df.repartitionByRange(files, *by) if files else df.repartitionByRange(*by)
+    ranged.sortWithinPartitions(*order).write.mode(mode).parquet(path)

@@ -74,7 +74,9 @@ def test_unknown_report_or_format_fails(spark, sf001, workdir):
 
 
 def test_clustered_write_layout(spark, sf001, workdir):
-    jobs.room_clustered_write(spark, sf001, target=workdir + "/c")
+    from tessera.operators.tables import clustered_write
+    clustered_write(read_table(spark, sf001, "students"), workdir + "/c/students",
+                    ["room", "birthday", "sex"], files=8)
     ranges = []
     for f in sorted(glob.glob(workdir + "/c/students/*.parquet")):
         t = pq.read_table(f).to_pandas()
