@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def range_partition(df: DataFrame, parts: int | None, *cols: Column) -> DataFrame:
     """Range-partition on ``cols``; with no ``parts`` the count starts at the
@@ -93,16 +95,20 @@ def run_length_encode(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     ``run`` numbers the runs from 1 within the group in sequence order; separate
     runs of one value stay separate. Runs that cross a segment boundary are merged
     by renumbering: a segment's first run continues the previous segment's last run
-    when their values are equal.
+    when their values are equal. The local runs feed two branches (the segment
+    summary and the renumbering), so they are materialized once in the shared
+    checkpoint folder; both branches then agree on segments even for inputs whose
+    partition layout is not reproducible.
     """
     seg = segment(df, by, order, value, parts)
     order_cols = [*_order_cols(order), F.col("_tie")]
     w = (Window.partitionBy(*by, "_seg").orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     starts = F.when((F.col("_rn") == 1) | (F.col("_prev") != F.col(value)), 1).otherwise(0)
-    local_runs = (seg.withColumn("_lrun", F.sum(starts).over(w))
-                  .groupBy(*by, "_seg", "_lrun")
-                  .agg(F.first(value).alias(value), F.count(F.lit(1)).alias("_len")))
+    local_runs = materialize(
+        seg.withColumn("_lrun", F.sum(starts).over(w))
+        .groupBy(*by, "_seg", "_lrun")
+        .agg(F.first(value).alias(value), F.count(F.lit(1)).alias("_len")))
     # Per segment, from the local runs alone: first and last value, number of runs.
     gw = Window.partitionBy(*by).orderBy("_seg")
     summary = (local_runs.groupBy(*by, "_seg")

@@ -131,9 +131,13 @@ def exact_quantiles_by_rank(df: DataFrame, by: Sequence[str], col: str, qs: Sequ
     3. for each group and q, the two order statistics around position q x (n - 1)
        are the values whose rank ranges hold those ranks; interpolate.
 
+    The per-segment running sums feed two branches and are materialized once in
+    the shared checkpoint folder, so both agree on the segments.
+
     Output: ``by`` columns, ``n`` and one row per q as (``q``, ``value``).
     """
     from tessera.operators.sequences import range_partition
+    from tessera.session import materialize
 
     by = list(by)
     counts = (df.where(F.col(col).isNotNull())
@@ -141,9 +145,9 @@ def exact_quantiles_by_rank(df: DataFrame, by: Sequence[str], col: str, qs: Sequ
               .agg(F.count(F.lit(1)).alias("_c")))
     seg = (range_partition(counts, parts, *[F.col(b) for b in by], F.col("_v"))
            .withColumn("_seg", F.spark_partition_id()))
-    local = seg.withColumn("_cum", F.sum("_c").over(
+    local = materialize(seg.withColumn("_cum", F.sum("_c").over(
         Window.partitionBy(*by, "_seg").orderBy("_v")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     totals = local.groupBy(*by, "_seg").agg(F.sum("_c").alias("_segn"))
     offsets = totals.select(
         *by, "_seg",

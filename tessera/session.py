@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -76,3 +76,14 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
     return f"{root}{sep}tessera-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds several branches and its values
+    depend on partition layout (range boundaries, row ids): every branch, and
+    every task recomputed after an executor loss, then sees the same rows.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -22,22 +22,24 @@ def _write_enclosed(members: DataFrame, sort_key: Column, opening: str, closing:
     """Write ``members`` (column ``_m``) as one text file: ``opening``, the members in
     ``sort_key`` order separated by commas, ``closing``.
 
-    The first and last keys come from a one-row aggregate joined by broadcast, so
-    each line knows by itself whether it opens or closes the document; the lines
-    then stream through one sorted partition (one file needs one writer) without
-    being numbered. With no members the file holds ``opening + closing``.
+    One file needs one writer, so the members stream through one sorted
+    partition; there each line's position is its ``monotonically_increasing_id``
+    (0 .. n - 1 within partition 0), which marks the first and last lines. n comes
+    from a count. With no members the file holds ``opening + closing``.
     """
-    keyed = members.select(sort_key.alias("_key"), "_m")
-    ends = keyed.agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"),
-                     F.count(F.lit(1)).alias("_n"))
-    line = F.concat(F.when(F.col("_key") == F.col("_first"), F.lit(opening)).otherwise(F.lit(",")),
+    spark = members.sparkSession
+    n = members.count()
+    if n == 0:
+        (spark.createDataFrame([(opening + closing,)], "value string")
+         .coalesce(1).write.mode("overwrite").text(path))
+        return
+    numbered = (members.select(sort_key.alias("_key"), "_m")
+                .repartition(1).sortWithinPartitions("_key")
+                .withColumn("_i", F.monotonically_increasing_id()))
+    line = F.concat(F.when(F.col("_i") == 0, F.lit(opening)).otherwise(F.lit(",")),
                     F.col("_m"),
-                    F.when(F.col("_key") == F.col("_last"), F.lit(closing)).otherwise(F.lit("")))
-    body = keyed.crossJoin(F.broadcast(ends)).select("_key", line.alias("value"))
-    empty = ends.where(F.col("_n") == 0).select(F.col("_first").alias("_key"),
-                                                F.lit(opening + closing).alias("value"))
-    (body.unionByName(empty).repartition(1).sortWithinPartitions("_key").select("value")
-     .write.mode("overwrite").text(path))
+                    F.when(F.col("_i") == n - 1, F.lit(closing)).otherwise(F.lit("")))
+    numbered.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def export_json_object(pairs: DataFrame, key: str, value: str, path: str) -> None:
@@ -78,13 +80,12 @@ def read_xml(spark, path: str, row: str, schema) -> DataFrame:
 def export_json_array(df: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
     """Write ``df`` as one file holding one JSON array of objects (nulls left out).
 
-    ``order`` fixes the element order (default: the columns); a per-row id breaks
-    ties so every element has its own sort key.
+    ``order`` fixes the element order (default: the columns); elements equal in
+    ``order`` may come in any order among themselves.
     """
     order = list(order or df.columns)
     doc = F.to_json(F.struct(*df.columns),
                     {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
                      "ignoreNullFields": "true"})
-    rows = df.select(*order, F.monotonically_increasing_id().alias("_tie"), doc.alias("_m"))
-    key = F.struct(*[F.col(c) for c in order], F.col("_tie"))
-    _write_enclosed(rows, key, "[", "]", path)
+    rows = df.select(*order, doc.alias("_m"))
+    _write_enclosed(rows, F.struct(*[F.col(c) for c in order]), "[", "]", path)

@@ -177,3 +177,23 @@ def test_review_load_appends_each_run(spark, sf001, workdir):
     coll = spark.read.json(workdir + "/coll")
     assert sorted(r.load for r in coll.select("load").distinct().collect()) == ["one", "two"]
     assert coll.count() == 2 * cleaned.count()
+
+
+def test_runs_are_consistent_without_exchange_reuse(spark):
+    rng = random.Random(11)
+    seqs = {g: [rng.choice([0, 1, 1, 2]) for _ in range(150)] for g in ("a", "b")}
+    rows = [(g, i, v) for g, vals in seqs.items() for i, v in enumerate(vals)]
+    rows += [("a", 5, seqs["a"][5])] * 40  # copies tied on the whole order key
+    df = spark.createDataFrame(rows, "g string, pos long, v long").repartition(7, "v")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted((r.g, r.run, r.v, r.length) for r in
+                     sequences.run_length_encode(df, ["g"], ["pos"], "v", 6).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    seqs["a"] = seqs["a"][:6] + [seqs["a"][5]] * 40 + seqs["a"][6:]
+    want = []
+    for g, vals in seqs.items():
+        for i, (v, n) in enumerate(_brute_runs(vals), start=1):
+            want.append((g, i, v, n))
+    assert got == sorted(want)

@@ -195,3 +195,13 @@ def test_json_export_of_text_values_and_odd_keys(spark, workdir):
     assert got == {'A "quoted" room': 1, "Zimmer ü\\n": 1, "two\nlines": 1}
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(workdir + "/o/part-*"))
     assert json.loads(text) == got
+
+
+def test_json_array_export_with_null_sort_keys(spark, workdir):
+    import json
+    rows = spark.createDataFrame([(None, "a"), (None, "b"), (2, None)], plan.ROOMS_SCHEMA)
+    export_json_array(rows, workdir + "/n", order=["id"])
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(workdir + "/n/part-*"))
+    docs = json.loads(text)
+    assert sorted(json.dumps(d, sort_keys=True) for d in docs) == sorted(
+        json.dumps(d, sort_keys=True) for d in [{"name": "a"}, {"name": "b"}, {"id": 2}])
