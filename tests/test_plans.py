@@ -48,5 +48,5 @@ def test_rank_cutoff_uses_bounded_top_k(spark, sf001):
 
 
 def test_hot_group_sequences_are_range_partitioned(spark, sf001):
-    text = _plan(reviews.score_run_lengths(spark, sf001))
+    text = _plan(reviews.thumbs_max_after_zero(spark, sf001))
     assert "rangepartitioning(app_id" in text
