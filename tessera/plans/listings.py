@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField,
 
 from tessera.operators.arrays import multiset_difference
 from tessera.operators.cleaning import nullify_tokens, uppercase_columns
+from tessera.session import materialize
 from tessera.sources.delimited import NA_TOKENS, read_csv_text
 from tessera.sources.generations import current_generation
 from tessera.streaming.incremental import bulk_append, new_generation, promote_increment
@@ -152,7 +153,8 @@ def _meets_all_sets(a_sets: DataFrame, b_sets: DataFrame) -> DataFrame:
     as the bucket has sets, and it qualifies when that holds in every bucket.
     The work grows with (codes of A) x (buckets per code), not with |A| x |B|.
     """
-    ids = b_sets.withColumn("_bid", F.monotonically_increasing_id() + 1)
+    # the ids feed two branches (bitmaps and bucket sizes), so they are fixed once
+    ids = materialize(b_sets.withColumn("_bid", F.monotonically_increasing_id() + 1))
     bucket = F.bitmap_bucket_number("_bid").alias("_bucket")
     code_maps = (ids.select("_bid", F.explode("_b").alias("_code"))
                  .groupBy("_code", bucket)

@@ -99,8 +99,12 @@ def test_bitmap_division_against_brute_force(spark):
     a = {tuple(sorted(rng.sample(codes, rng.randint(1, 4)))) for _ in range(60)}
     b = {tuple(sorted(rng.sample(codes, rng.randint(1, 3)))) for _ in range(25)}
     a_df = spark.createDataFrame([(list(x),) for x in a], "_a array<string>").repartition(3)
-    b_df = spark.createDataFrame([(list(x),) for x in b], "_b array<string>").repartition(4)
-    got = {tuple(r._a) for r in _meets_all_sets(a_df, b_df).collect()}
+    b_df = spark.createDataFrame([(list(x),) for x in b], "_b array<string>").distinct()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {tuple(r._a) for r in _meets_all_sets(a_df, b_df).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
     want = {x for x in a if all(set(x) & set(y) for y in b)}
     assert got == want
 
