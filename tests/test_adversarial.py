@@ -109,6 +109,7 @@ ROOM_CASES = [
     ("room_constraint_check", room_plan.ROOM_CONSTRAINT_CHECK_SQL, False),
     ("room_report_json_export", room_plan.ROOM_REPORT_JSON_EXPORT_SQL, False),
     ("room_cascade_delete", room_plan.ROOM_CASCADE_DELETE_SQL, False),
+    ("room_report_xml_export", room_plan.MIXED_SEX_ROOMS_SQL, False),
 ]
 
 
@@ -180,6 +181,7 @@ def _more_cases():
         ("census_hours_by_country", "HOURS_BY_COUNTRY_SQL"),
         ("census_filter_occupations", "FILTER_OCCUPATIONS_SQL"),
         ("census_age_describe_by_sex", "AGE_DESCRIBE_BY_SEX_SQL"),
+        ("census_age_describe_by_race", "AGE_DESCRIBE_BY_RACE_SQL"),
         ("census_marital_earnings", "MARITAL_EARNINGS_SQL")]]
     cases += [(listing_jobs, n, getattr(listing_plan, s)) for n, s in [
         ("listings_rating_changed", "RATING_CHANGED_SQL"),
