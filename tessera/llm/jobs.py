@@ -4,10 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.llm.contamination import find_leaks
 from tessera.llm.near_duplicates import similar_groups
+from tessera.llm.packing import default_tokenizer, pack
+from tessera.llm.passages import remove_repeats
+from tessera.llm.quality import STATISTICS, judge
 from tessera.sources.tables import read_table
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or slightly changed."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's statistics and whether the quality rules keep it."""
+    return judge(read_table(spark, tables_dir, "documents")).select("doc_id", *STATISTICS, "base_failed", "kept")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document earlier passages of 20 words or more cover, and what is left."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"), window=20)
+    return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate group: texts sharing 80 % of their two-word shingles."""
     return similar_groups(read_table(spark, tables_dir, "documents"), size=2, percent=80)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 1024 tokens."""
+    return pack(read_table(spark, tables_dir, "documents"), default_tokenizer(), capacity=1024, end_id=2)
