@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.llm.archives import read_archives, write_archives
 from tessera.llm.contamination import find_leaks
+from tessera.llm.language_model import score_texts
+from tessera.llm.licenses import find_licenses
 from tessera.llm.near_duplicates import similar_groups
 from tessera.llm.packing import default_tokenizer, pack
+from tessera.llm.pages import extract_text
 from tessera.llm.passages import remove_repeats
 from tessera.llm.quality import STATISTICS, judge
+from tessera.llm.toxicity import score_toxicity
+from tessera.session import scratch_dir
 from tessera.sources.tables import read_table
 
 
@@ -36,3 +43,33 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 1024 tokens."""
     return pack(read_table(spark, tables_dir, "documents"), default_tokenizer(), capacity=1024, end_id=2)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document; a seventh of them, chosen by id, teach nothing."""
+    taught = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return score_texts(read_table(spark, tables_dir, "documents"), taught)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    return extract_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes."""
+    return find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page's record, written to web archives and read back through their index."""
+    folder = scratch_dir(spark, "archives")
+    blocks = write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return read_archives(blocks, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of them, chosen by id, teach nothing."""
+    taught = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+    return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), taught)
