@@ -21,7 +21,7 @@ from tessera.llm.tokens import slices
 #: What the tokenizer takes for white space (Python's own class has four more characters).
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Distinct words whose token ids a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECES = ("id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, nth bigint")
 
@@ -43,19 +43,28 @@ class _Encoder:
             _Encoder.tokenizer = Tokenizer.from_file(path)
             _Encoder.tokenizer.encode_special_tokens = True
             _Encoder.path, _Encoder.known = path, {}
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.cut = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit values."""
         words = [self.cut(text) for text in texts]
-        new = list({word for text in words for word in text if word not in self.known})
+        new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             _Encoder.known = {}
-            new = list({word for text in words for word in text})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            new = set().union(*words)
+        # Words after one plain space are encoded many at once: a line feed before the space is a token by itself.
+        plain = [word for word in new if len(word) > 1 and word[0] == " " and word[1] not in "\t\n\x0b\x0c\r " and word[1].isprintable()]
+        other = set(new).difference(plain)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(list(other), add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for at in range(0, len(plain), 1000):
+            some = plain[at: at + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some) + "\n "], add_special_tokens=False)[0].ids, "<u4")
+            data, ends = ids.tobytes(), 4 * np.flatnonzero(ids == self.line_feed)
+            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist())]))
         known = self.known
-        return [b"".join([known[word] for word in text]) for text in words]
+        return [b"".join(map(known.__getitem__, text)) for text in words]
 
 
 def _pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
