@@ -91,6 +91,8 @@ def _similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarra
 
 def _matches(index: Index, shingles: np.ndarray, n_words: int, least: float) -> Iterator[tuple]:
     """(item, similarity, first word, words) of the best window for each item found in a text."""
+    if not index.sizes:
+        return
     at = np.searchsorted(index.shingles, shingles)
     at[at == len(index.shingles)] = 0
     known = np.concatenate([[0], np.cumsum(index.shingles[at] == shingles)])
