@@ -39,11 +39,11 @@ def diagonal_product(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     products = diag.groupBy(*by).agg(
         F.aggregate(F.collect_list(F.when(F.col("_d") != 0, F.col("_d"))), one,
                     lambda acc, x: F.try_multiply(acc, x).cast("decimal(38,0)"))
-        .alias("diagonal_product"))
+        .alias("diagonal_product"), F.lit(True).alias("_grouped"))
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
     return (sizes.join(products, by, "left")
             .select(*by, "rows", F.lit(width).alias("columns"),
-                    F.coalesce(F.col("diagonal_product"), one).alias("diagonal_product")))
+                    F.when(F.col("_grouped"), F.col("diagonal_product")).otherwise(one).alias("diagonal_product")))
 
 
 def drop_constant_rows(df: DataFrame, vec: str) -> DataFrame:

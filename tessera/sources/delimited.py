@@ -57,6 +57,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
         for f in schema.fields])
 
 
+#: Digits with an optional sign, point and exponent: no "NaN", and no type letter as in "1d".
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def read_number_line(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Numbers separated by ``sep`` with stray spaces, as ``(pos, v double)``.
 
@@ -74,7 +78,7 @@ def read_number_line(spark: SparkSession, path: str, sep: str = ",") -> DataFram
              .withColumn("_part", F.shiftright("_line", 33)))
     pieces = lines.select("_part", "_line", F.posexplode(F.split("value", re.escape(sep))))
     trimmed = F.trim(F.col("col"))
-    number = trimmed.try_cast("double")
+    number = F.when(trimmed.rlike(PLAIN_NUMBER), trimmed.try_cast("double"))
     checked = (F.when(trimmed == F.lit(""), F.raise_error(F.lit("empty number in line")))
                .when(number.isNull(), F.raise_error(F.concat(F.lit("not a number: "), trimmed)))
                .otherwise(number))

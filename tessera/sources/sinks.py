@@ -50,7 +50,7 @@ def export_json_object(pairs: DataFrame, key: str, value: str, path: str) -> Non
     their JSON type (a count is written as a plain integer).
     """
     member = F.regexp_extract(F.to_json(F.create_map(F.col(key).cast("string"), F.col(value))),
-                              r"^\{(.*)\}$", 1)
+                              r"(?s)^\{(.*)\}$", 1)
     _write_enclosed(pairs.select(F.col(key).cast("string").alias("_k"), member.alias("_m")),
                     F.col("_k"), "{", "}", path)
 
@@ -74,7 +74,8 @@ def export_xml(df: DataFrame, path: str, root: str, row: str) -> None:
 
 
 def read_xml(spark, path: str, row: str, schema) -> DataFrame:
-    return spark.read.format("xml").option("rowTag", row).schema(schema).load(path)
+    return (spark.read.format("xml").option("rowTag", row)
+            .option("ignoreSurroundingSpaces", False).schema(schema).load(path))
 
 
 def export_json_array(df: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
