@@ -17,8 +17,8 @@ from tessera.llm.tokens import Words, slices, words_of
 STATES = 4
 #: Words with an emission of their own per state; the others share one, divided by their counts.
 OWN_WORDS = 8_192
-#: Words whose counts every task holds (16 MB); the rarer ones are looked up by a join.
-COUNTED_WORDS = 1 << 20
+#: Words whose counts every task holds (4 MB); the rarer ones are looked up by a join.
+COUNTED_WORDS = 1 << 18
 #: Training chains, and rows of the bounded sample on which states are first told apart.
 CHAIN, SAMPLE_ROWS, SAMPLE_PASSES, PASSES = 256, 1_000, 12, 2
 
