@@ -85,12 +85,14 @@ def train(texts: DataFrame, vocabulary) -> Model:
     """Baum-Welch: states are told apart on a bounded sample, then trained on all texts."""
     draw = np.random.default_rng(3)
     sample = texts.sample(0.2, seed=5).limit(SAMPLE_ROWS).toPandas().text
-    keys, first = _tokens(words_of(pa.array(sample, pa.string()), lower=True))
-    rows = vocabulary.value.look_up(keys)[1]
-    base = np.bincount(rows, minlength=OWN_WORDS + 1)[:, None] + 0.5
+    parts = []  # The sample is worked through in slices too: the sums of a long text's tokens take much memory.
+    for part in slices(pa.RecordBatch.from_arrays([pa.array(sample, pa.string())], ["text"])):
+        keys, first = _tokens(words_of(part.column("text"), lower=True))
+        parts.append((vocabulary.value.look_up(keys)[1], first))
+    base = sum((np.bincount(rows, minlength=OWN_WORDS + 1) for rows, _ in parts), np.full(OWN_WORDS + 1, 0.5))[:, None]
     model = _model(base * np.exp(draw.normal(0, 1, (OWN_WORDS + 1, STATES))), np.eye(STATES) * 50 + 1, np.ones(STATES))
-    for _ in range(SAMPLE_PASSES if len(sample) else 0):
-        model = _model(*_expected(model, rows, first))
+    for _ in range(SAMPLE_PASSES if parts else 0):
+        model = _model(*map(sum, zip(*[_expected(model, *part) for part in parts])))
 
     for _ in range(PASSES):
         def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:

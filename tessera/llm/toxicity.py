@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tessera.llm.chains import forward_backward, stretches
 from tessera.llm.tokens import NOT_ALNUM, slices, words_of
 
-#: Labelled rows that the field is fitted on at most, and the words it has weights for.
-SAMPLE_ROWS, MAX_WORDS = 1_500, 20_000
+#: Labelled rows that words are judged by, those of them that the field's weights are fitted on
+#: (both about, and twice as many at most), and the words it has weights for.
+SAMPLE_ROWS, FIELD_ROWS, MAX_WORDS = 20_000, 1_500, 20_000
 #: A word marks toxic text if it stands in at least this many labelled texts, and in toxic
 #: ones this much more often than chance.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.7
@@ -50,6 +51,16 @@ class Field:
         return 1 / (1 + np.exp(-(self.label[0] + self.label[1] * np.log(toxic_tokens + 1e-3))))
 
 
+def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Training texts of a sample of the labelled rows, with a number that ``draw`` gives each id.
+
+    The sample is chosen by id and small enough to broadcast, so no text is shuffled.
+    """
+    draw = F.pmod(F.xxhash64("id"), F.lit(max(known.count(), 1)))
+    chosen = known.withColumn("draw", draw).where(F.col("draw") < SAMPLE_ROWS).limit(2 * SAMPLE_ROWS)
+    return texts.where("not held_out and text is not null").join(F.broadcast(chosen), "id").select("text", "toxic", "draw")
+
+
 def _telling_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the words in the most labelled texts, and which of them mark toxic text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,14 +84,14 @@ def _telling_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(labelled: DataFrame) -> Field:
-    """Fit the field on texts with a label (``text``, ``toxic`` 0 or 1).
+    """Fit the field on texts with a label (``text``, ``toxic`` 0 or 1, ``draw`` from 0 on).
 
     Labels belong to whole texts. Tokens get theirs from them: a token of a toxic text is
-    toxic if its word stands almost only in such texts, counted over all labelled texts.
+    toxic if its word stands almost only in such texts.
     """
     keys, marks = _telling_words(labelled)
     field = Field(keys, np.zeros(len(keys)), -2.0, np.zeros((2, 2)), (-2.0, 0.0))
-    sample = labelled.orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS).toPandas()
+    sample = labelled.where(F.col("draw") < FIELD_ROWS).select("text", "toxic").limit(2 * FIELD_ROWS).toPandas()
     if not len(sample) or not len(keys):
         return field
     words = words_of(pa.array(sample.text, pa.string()), NOT_ALNUM)
@@ -126,14 +137,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, id
     label teach nothing; without any such row all scores are equal and low. Rows that repeat
     an id are scored each by themselves. Other columns are not read, whatever their names.
 
-    Word statistics cover all labelled texts; the field's weights are fitted on at most
-    SAMPLE_ROWS of them. Texts are tagged whole, in stretches of STRETCH words.
+    Words are judged by about SAMPLE_ROWS labelled rows, chosen by id, and the field's
+    weights are fitted on FIELD_ROWS of them. Texts are tagged whole, in stretches of
+    STRETCH words.
     """
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"),
                              F.coalesce(~training, F.lit(False)).alias("held_out"))
     known = labels.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    labelled = texts.where("not held_out and text is not null").join(known, "id").select("text", "toxic")
-    field = documents.sparkSession.sparkContext.broadcast(fit(labelled))
+    field = documents.sparkSession.sparkContext.broadcast(fit(_labelled(texts, known)))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
