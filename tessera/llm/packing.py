@@ -53,16 +53,20 @@ class _Encoder:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             _Encoder.known = {}
             new = set().union(*words)
-        # Words after one plain space are encoded many at once: a line feed before the space is a token by itself.
-        plain = [word for word in new if len(word) > 1 and word[0] == " " and word[1] not in "\t\n\x0b\x0c\r " and word[1].isprintable()]
+        # Plain words, with one space, one line feed or nothing before, are encoded many at once: a line feed
+        # before or after such a word is a token by itself.
+        plain = [word for word in new if (bare := word[1:] if word[0] in " \n" else word) and bare[0] != " " and bare.isprintable()]
         other = set(new).difference(plain)
         for word, found in zip(other, self.tokenizer.encode_batch_fast(list(other), add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for at in range(0, len(plain), 1000):
-            some = plain[at: at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some) + "\n "], add_special_tokens=False)[0].ids, "<u4")
+        for at in range(0, len(plain), 20_000):
+            some = plain[at: at + 20_000]
+            joined = "\n".join([word.removeprefix("\n") for word in some]) + "\n "
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
             data, ends = ids.tobytes(), 4 * np.flatnonzero(ids == self.line_feed)
             self.known.update(zip(some, [data[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist())]))
+        line_feed = np.array([self.line_feed], "<u4").tobytes()
+        self.known.update([(word, line_feed + self.known[word]) for word in plain if word[0] == "\n"])
         known = self.known
         return [b"".join(map(known.__getitem__, text)) for text in words]
 
