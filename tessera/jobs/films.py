@@ -92,7 +92,7 @@ def rating_category_store_grid(spark: SparkSession, tables_dir: str) -> DataFram
 def film_feature_distance(spark: SparkSession, tables_dir: str, probes: int = 20) -> DataFrame:
     """Distances to the ``probes`` films with the smallest ids."""
     film = _t(spark, tables_dir, "film")
-    probe_ids = film.select("film_id").orderBy(F.asc("film_id")).limit(probes)
+    probe_ids = [row.film_id for row in film.select("film_id").orderBy(F.asc("film_id")).limit(probes).collect()]
     return plan.film_feature_distance(film, probe_ids)
 
 

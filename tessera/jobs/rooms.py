@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.tables import clustered_write
 from tessera.plans import rooms as plan
-from tessera.session import scratch_dir
+from tessera.session import materialize, scratch_dir
 from tessera.sources.generations import current_generation, mark_ready, next_generation
 from tessera.sources.json_arrays import read_json_array
 from tessera.sources.sinks import export_json_object, export_xml, read_json_object, read_xml
@@ -125,6 +125,8 @@ def full_refresh(spark: SparkSession, rooms: DataFrame, students: DataFrame,
     counts and the two row counts are one tiny result, collected in one job before
     any write.
     """
+    # The checks and the writes read both tables several times; their source is read once.
+    rooms, students = materialize(rooms), materialize(students)
     sizes_df = _row_count(rooms, "rooms").unionByName(_row_count(students, "students"))
     collected = plan.room_constraint_check(rooms, students).unionByName(sizes_df).collect()
     sizes = {r.rule: r.violations for r in collected if r.rule in ("rooms", "students")}

@@ -68,18 +68,13 @@ def multiset_difference(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFr
                  (F.count_if(F.col("_na") != F.col("_nb")) == 0).alias("equal")))
 
 
-# Longest vector that cartesian_product broadcasts.
-MAX_BROADCAST_VECTOR = 100_000
-
-
 def cartesian_product(*vectors: DataFrame, pos: str = "pos", value: str = "v") -> DataFrame:
     """Every combination of one element from each vector, as columns ``c0..cN-1``.
 
     Each vector is a ``(pos, v)`` frame. ``idx`` numbers the combinations from 0
     with the last vector varying fastest (the order of nested loops). The output
     has the product of the vectors' sizes as its row count, so this is meant for
-    short vectors; each vector beyond the first is broadcast when it has at most
-    ``MAX_BROADCAST_VECTOR`` elements (counted first).
+    short vectors.
     """
     if not vectors:
         raise ValueError("need at least one vector")
@@ -90,8 +85,8 @@ def cartesian_product(*vectors: DataFrame, pos: str = "pos", value: str = "v") -
                                  (F.row_number().over(w) - 1).alias(f"_r{i}"),
                                  F.count(F.lit(1)).over(Window.partitionBy()).alias(f"_n{i}")))
     out = ranked[0]
-    for vec, r in zip(vectors[1:], ranked[1:]):
-        out = out.crossJoin(F.broadcast(r) if vec.count() <= MAX_BROADCAST_VECTOR else r)
+    for r in ranked[1:]:
+        out = out.crossJoin(r)
     n = len(vectors)
     idx = F.lit(0).cast("bigint")
     for i in range(n):

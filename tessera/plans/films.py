@@ -26,12 +26,10 @@ CHILDREN_CATEGORY_ID = 3
 
 # --------------------------------------------------------------------------- links
 
-def actor_film_links(actor: DataFrame, film_actor: DataFrame, film: DataFrame) -> DataFrame:
-    """Distinct (actor_id, film_id) pairs whose actor and film both exist."""
-    links = (film_actor.select("actor_id", "film_id")
-             .join(actor.select("actor_id"), "actor_id", "left_semi")
-             .join(film.select("film_id"), "film_id", "left_semi"))
-    return links.dropDuplicates(["actor_id", "film_id"])
+def actor_film_links(film_actor: DataFrame, film: DataFrame) -> DataFrame:
+    """Distinct (actor_id, film_id) pairs whose film exists, with the film's other columns."""
+    links = film_actor.select("actor_id", "film_id").dropDuplicates(["actor_id", "film_id"])
+    return links.join(film, "film_id")
 
 
 def rentals_per_inventory(rental: DataFrame) -> DataFrame:
@@ -68,8 +66,7 @@ order by films desc, c.category_id
 
 def top_actors_by_rental_duration(actor: DataFrame, film_actor: DataFrame, film: DataFrame,
                                   k: int = 10) -> DataFrame:
-    links = actor_film_links(actor, film_actor, film)
-    totals = (links.join(film.select("film_id", "rental_duration"), "film_id")
+    totals = (actor_film_links(film_actor, film.select("film_id", "rental_duration"))
               .groupBy("actor_id")
               .agg(F.sum("rental_duration").cast("bigint").alias("total_rental_duration")))
     return (totals.join(actor.select("actor_id", "first_name", "last_name"), "actor_id")
@@ -93,7 +90,7 @@ limit 10
 
 def top_actors_by_rentals(actor: DataFrame, film_actor: DataFrame, film: DataFrame,
                           inventory: DataFrame, rental: DataFrame, k: int = 10) -> DataFrame:
-    links = actor_film_links(actor, film_actor, film)
+    links = actor_film_links(film_actor, film.select("film_id"))
     per_film = rentals_per_film(rental, inventory).select("film_id", "rentals")
     totals = (links.join(per_film, "film_id")
               .groupBy("actor_id").agg(F.sum("rentals").cast("bigint").alias("rentals")))
@@ -184,10 +181,10 @@ def top_actors_in_category(actor: DataFrame, film_actor: DataFrame, film: DataFr
     in_category = (film.where(F.col("category_id") == F.lit(category_id))
                    .join(category.select("category_id"), "category_id", "left_semi")
                    .select("film_id"))
-    counts = (actor_film_links(actor, film_actor, in_category)
-              .groupBy("actor_id").agg(F.count(F.lit(1)).alias("films")))
-    top = top_k_with_ties(counts, "films", k, dense=dense)
-    return (top.join(actor.select("actor_id", "first_name", "last_name"), "actor_id")
+    counts = (actor_film_links(film_actor, in_category)
+              .groupBy("actor_id").agg(F.count(F.lit(1)).alias("films"))
+              .join(actor.select("actor_id", "first_name", "last_name"), "actor_id"))
+    return (top_k_with_ties(counts, "films", k, dense=dense)
             .select("actor_id", "first_name", "last_name", "films")
             .orderBy(F.desc("films"), F.asc("actor_id")))
 
@@ -310,8 +307,7 @@ def top_category_by_city_group(rental: DataFrame, store_customer: DataFrame,
                                inventory: DataFrame, film: DataFrame,
                                category: DataFrame) -> DataFrame:
     returned = (rental.where(F.col("return_date").isNotNull())
-                .groupBy("customer_id", "inventory_id")
-                .agg(F.sum(seconds_between("rental_date", "return_date")).alias("secs")))
+                .select("customer_id", "inventory_id", seconds_between("rental_date", "return_date").alias("secs")))
     customers = (store_customer.where(F.col("city").isNotNull())
                  .select("customer_id", F.explode(city_groups(F.col("city"))).alias("city_group")))
     per_copy = (returned.join(customers, "customer_id")
@@ -393,28 +389,20 @@ from grid g left join counts c
 FEATURE_COLUMNS = ["length", "rental_duration", "rental_rate", "replacement_cost"]
 
 
-# Largest probe list that is broadcast to every task.
-MAX_BROADCAST_PROBES = 100_000
-
-
-def film_feature_distance(film: DataFrame, probe_ids: DataFrame) -> DataFrame:
+def film_feature_distance(film: DataFrame, probe_ids: list[int]) -> DataFrame:
     """Distance from every film to each probe film on the four numeric features.
 
-    ``probe_ids`` (one ``film_id`` column) is a parameter list. Its size is counted
-    first; up to ``MAX_BROADCAST_PROBES`` probe vectors are broadcast, so the
-    |films| x |probes| output is produced without shuffling the film table. A
-    longer list is left to Spark's own join choice.
+    The probes' vectors are broadcast, so the |films| x |probes| output is produced
+    without shuffling the film table.
     """
     features = [F.col(c).cast("double") for c in FEATURE_COLUMNS]
     complete = F.lit(True)
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
     vectors = film.where(complete).select("film_id", F.array(*features).alias("vec"))
-    probes = (vectors.join(probe_ids.select("film_id").distinct(), "film_id", "left_semi")
+    probes = (vectors.where(F.col("film_id").isin(probe_ids))
               .select(F.col("film_id").alias("y_film_id"), F.col("vec").alias("y_vec")))
-    if probes.count() <= MAX_BROADCAST_PROBES:
-        probes = F.broadcast(probes)
-    return (vectors.crossJoin(probes)
+    return (vectors.crossJoin(F.broadcast(probes))
             .select(F.col("film_id").alias("x_film_id"), "y_film_id",
                     euclidean_distance(F.col("vec"), F.col("y_vec")).alias("distance")))
 

@@ -10,8 +10,8 @@ from tessera.operators.arrays import multiset_difference
 from tessera.operators.cleaning import nullify_tokens, uppercase_columns
 from tessera.session import materialize
 from tessera.sources.delimited import NA_TOKENS, read_csv_text
-from tessera.sources.generations import current_generation
-from tessera.streaming.incremental import bulk_append, new_generation, promote_increment
+from tessera.sources.generations import current_generation, file_mark, mark_ready
+from tessera.streaming.incremental import append_once, new_generation, promote_increment
 
 _TEXT, _NUM, _DBL = StringType(), DecimalType(38, 0), DoubleType()
 
@@ -71,15 +71,21 @@ def tiered_ingest(spark: SparkSession, csv_path: str | None, root: str,
     so master then holds exactly this file's rows. ``reset=False`` continues the
     current generation: only rows not yet promoted move on, and a run with
     ``csv_path=None`` just finishes any pending promotion. Returns master.
+
+    A file that the generation already holds adds nothing. A new generation becomes
+    current after its last step, so a failed reset leaves the old tables in place.
     """
     gen = current_generation(spark, root)
-    if reset or gen is None:
+    fresh = reset or gen is None
+    if fresh:
         gen = new_generation(spark, root, LISTING_SCHEMA, TIERS)
     if csv_path is not None:
-        bulk_append(read_listing_csv(spark, csv_path), f"{gen}/raw", LISTING_SCHEMA)
+        append_once(read_listing_csv(spark, csv_path), f"{gen}/raw", LISTING_SCHEMA, file_mark(spark, csv_path))
     for src, dst in zip(TIERS, TIERS[1:]):
         promote_increment(spark, f"{gen}/{src}", f"{gen}/{dst}",
                           f"{gen}/_checkpoints/{dst}", LISTING_SCHEMA, LISTING_COLUMNS)
+    if fresh:
+        mark_ready(spark, gen)
     return read_tier(spark, root, "master")
 
 
@@ -87,7 +93,7 @@ def read_tier(spark: SparkSession, root: str, tier: str) -> DataFrame:
     gen = current_generation(spark, root)
     if gen is None:
         raise ValueError(f"no listing tables under {root}")
-    return spark.read.schema(LISTING_SCHEMA).parquet(f"{gen}/{tier}")
+    return spark.read.schema(LISTING_SCHEMA).option("recursiveFileLookup", True).parquet(f"{gen}/{tier}")
 
 
 # --------------------------------------------------------------------------- analyses
@@ -112,49 +118,36 @@ def language_set(col: F.Column) -> F.Column:
     return F.array_distinct(F.filter(parts, lambda p: p != F.lit("")))
 
 
-def sharing_language_with_all(listings: DataFrame, developer: DataFrame,
-                              small_limit: int = 256) -> DataFrame:
+def sharing_language_with_all(listings: DataFrame, developer: DataFrame) -> DataFrame:
     """``_id`` of listings whose language set meets the set of every listing in B.
 
     B is the listings of the developer named in the one-row frame ``developer``
     that have a non-empty language set; when B is empty every listing qualifies.
-    Only B's distinct sets matter, and they are counted first. Up to
-    ``small_limit`` of them are gathered into one array (a checked, bounded size)
-    and every listing is tested in place against all of them. More than that go
-    through ``_meets_all_sets``, an exact division with bitmaps that never pairs
-    listings with B's sets.
+    Only distinct sets are compared, by an exact division with bitmaps that never
+    pairs listings with B's sets.
     """
     with_set = listings.select("_id", "developer_name",
-                               language_set(F.col("languages")).alias("_s"))
+                               F.array_sort(language_set(F.col("languages"))).alias("_a"))
     b_sets = (with_set.join(developer.select(F.col("developer_name").alias("_dev")),
                             F.col("developer_name") == F.col("_dev"), "left_semi")
-              .where(F.size("_s") > 0)
-              .select(F.array_sort("_s").alias("_b")).distinct())
-    n_b = b_sets.count()
-    if n_b == 0:
-        return listings.select("_id")
-    if n_b <= small_limit:
-        gathered = b_sets.agg(F.collect_list("_b").alias("_bs"))
-        tested = with_set.crossJoin(F.broadcast(gathered)).where(
-            F.forall("_bs", lambda b: F.arrays_overlap(F.col("_s"), b)))
-        return tested.select("_id")
-    a_sets = with_set.where(F.size("_s") > 0).select(F.array_sort("_s").alias("_a")).distinct()
-    met = _meets_all_sets(a_sets, b_sets)
-    return (with_set.select("_id", F.array_sort("_s").alias("_a"))
-            .join(met, "_a", "left_semi").select("_id"))
-
-
-def _meets_all_sets(a_sets: DataFrame, b_sets: DataFrame) -> DataFrame:
+              .where(F.size("_a") > 0).select(F.col("_a").alias("_b")).distinct())
+    # the sets' ids feed several branches, so they are fixed once
+    b_sets = materialize(b_sets.withColumn("_bid", F.monotonically_increasing_id() + 1))
+    met = _meets_all_sets(with_set.where(F.size("_a") > 0).select("_a").distinct(), b_sets)
+    empty = b_sets.agg((F.count(F.lit(1)) == 0).alias("_empty"))
+    return (with_set.join(met.withColumn("_met", F.lit(True)), "_a", "left")
+            .crossJoin(F.broadcast(empty)).where("_met or _empty").select("_id"))
+
+
+def _meets_all_sets(a_sets: DataFrame, ids: DataFrame) -> DataFrame:
     """The sets ``_a`` that share an element with every set ``_b``.
 
-    B's sets get ids, grouped into buckets of 32768 ids. For each (code, bucket)
+    B's sets have ids (``_bid``, from 1), grouped into buckets of 32768 ids. For each (code, bucket)
     a bitmap marks the sets of B in that bucket that contain the code. A set of A
     meets every set of a bucket when the OR of its codes' bitmaps has as many bits
     as the bucket has sets, and it qualifies when that holds in every bucket.
     The work grows with (codes of A) x (buckets per code), not with |A| x |B|.
     """
-    # the ids feed two branches (bitmaps and bucket sizes), so they are fixed once
-    ids = materialize(b_sets.withColumn("_bid", F.monotonically_increasing_id() + 1))
     bucket = F.bitmap_bucket_number("_bid").alias("_bucket")
     code_maps = (ids.select("_bid", F.explode("_b").alias("_code"))
                  .groupBy("_code", bucket)

@@ -8,13 +8,15 @@ once, and a run that stops half way leaves the current set untouched.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 READY_MARKER = "_READY"
 GENERATION_PREFIX = "gen-"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -22,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def generations(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """(number, ready) of every generation folder under ``root``, oldest first."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     out = []
@@ -51,5 +53,13 @@ def next_generation(spark: SparkSession, root: str) -> str:
 
 
 def mark_ready(spark: SparkSession, generation: str) -> None:
-    fs, p = _fs(spark, f"{generation}/{READY_MARKER}")
+    fs, p = file_system(spark, f"{generation}/{READY_MARKER}")
     fs.create(p, False).close()
+
+
+def file_mark(spark: SparkSession, path: str) -> str:
+    """A short text that stands for the files at ``path`` by their names, sizes and times."""
+    fs, p = file_system(spark, path)
+    files = fs.listStatus(p) if fs.exists(p) else fs.globStatus(p) or []
+    known = sorted(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return hashlib.md5("\n".join(known).encode()).hexdigest()

@@ -21,18 +21,19 @@ together and the previous generation is never half-overwritten.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.sources.generations import mark_ready, next_generation
+from tessera.sources.generations import file_system, next_generation
 
 
 def change_stream(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """Rows appended to a Parquet table since the consuming query last ran."""
-    return spark.readStream.schema(schema).parquet(table)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(table)
 
 
 def promote_increment(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -91,15 +92,29 @@ def bulk_append(df: DataFrame, path: str, schema: StructType) -> None:
         .write.mode("append").parquet(path)
 
 
+def append_once(df: DataFrame, path: str, schema: StructType, mark: str) -> None:
+    """Append ``df`` to a table as its part ``mark``, unless the table has that part.
+
+    The part is written beside the table and moved in at once, so a stopped load
+    leaves nothing in the table and can be repeated.
+    """
+    fs, part = file_system(df.sparkSession, f"{path}/load-{mark}")
+    if fs.exists(part):
+        return
+    made = f"{path}-loading/{uuid.uuid4().hex}"
+    bulk_append(df, made, schema)
+    if not fs.rename(file_system(df.sparkSession, made)[1], part):
+        raise OSError(f"could not move {made} to {part.toString()}")
+
+
 # --------------------------------------------------------------------------- generations
 
 def new_generation(spark: SparkSession, root: str, schema: StructType,
                    tiers: Sequence[str]) -> str:
-    """Create the next generation with empty ``tiers`` tables and mark it ready."""
+    """Create the next generation with empty ``tiers`` tables; ``mark_ready`` makes it current."""
     path = next_generation(spark, root)
     first = f"{path}/{tiers[0]}"
     create_table(spark, first, schema)
     for tier in tiers[1:]:
         create_table_like(spark, f"{path}/{tier}", first)
-    mark_ready(spark, path)
     return path

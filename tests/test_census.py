@@ -63,16 +63,13 @@ def test_first_percentile_none_above(spark):
     assert row.percentile is None and row.value is None
 
 
-def test_calorie_profile_matches_published_figures(spark):
-    # value x count histogram of the 77-number calorie file
-    hist = {50: 3, 70: 2, 80: 1, 90: 7, 100: 17, 110: 29, 120: 10, 130: 2, 140: 3, 150: 2, 160: 1}
-    rows = [(float(v),) for v, n in hist.items() for _ in range(n)]
-    df = spark.createDataFrame(rows, "cal double")
-    p = numeric_plan.distribution_profile(df, "cal", 60).collect()[0]
-    assert p.n == 77 and p.mean == pytest.approx(106.883117, abs=1e-6)
-    assert p.median == 110 and p.std_pop == pytest.approx(19.357185, abs=1e-6)
-    assert p.percent_above == pytest.approx(96.103896, abs=1e-6)
-    assert numeric_plan.first_percentile_above(df, "cal", 60).collect()[0].percentile == 4
+def test_profile_of_numbers_worked_out_by_hand(spark):
+    rows = [(float(v),) for v in [40, 80, 80, 80, 80, 100, 100, 100, 120, 120]]
+    df = spark.createDataFrame(rows, "x double")
+    p = numeric_plan.distribution_profile(df, "x", 60).collect()[0]
+    assert (p.n, p.mean, p.median, p.percent_above) == (10, 90, 90, pytest.approx(90))
+    assert p.std_pop == pytest.approx(500 ** 0.5)
+    assert numeric_plan.first_percentile_above(df, "x", 60).collect()[0].percentile == 6
 
 
 def _numpy_diag(rows):

@@ -28,23 +28,13 @@ def test_json_lines_round_trip_is_exact(spark, sf001, workdir):
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
 
 
-def test_language_division_paths_agree(spark, odd):
-    listings = read_table(spark, odd, "app_listings")
-    dev = plan.first_developer(listings)
-    small = {r._id for r in plan.sharing_language_with_all(listings, dev).collect()}
-    large = {r._id for r in plan.sharing_language_with_all(listings, dev, small_limit=0).collect()}
-    assert small == large
-
-
 def test_language_division_small_cases(spark):
     # made-up listings for the test
     rows = [("1", "d", "EN, FR"), ("2", "d", "DE"), ("3", "x", "EN,DE"), ("4", "x", "FR"),
             ("5", "x", None), ("6", "x", " , "), ("7", "d", "")]
     df = spark.createDataFrame(rows, "_id string, developer_name string, languages string")
     dev = spark.createDataFrame([("d",)], "developer_name string")
-    for limit in (256, 0):
-        got = sorted(r._id for r in plan.sharing_language_with_all(df, dev, limit).collect())
-        assert got == ["3"]
+    assert [r._id for r in plan.sharing_language_with_all(df, dev).collect()] == ["3"]
     nobody = spark.createDataFrame([("zz",)], "developer_name string")
     assert plan.sharing_language_with_all(df, nobody).count() == 7
 
@@ -76,8 +66,12 @@ def test_tiered_ingest_reset_replaces_everything(spark, sf001, workdir):
         (part.repartition(1).write.option("header", True).option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(p))
         paths.append(p)
-    plan.tiered_ingest(spark, paths[0], root, reset=False)
+    for _ in range(2):  # the same file again adds nothing
+        assert plan.tiered_ingest(spark, paths[0], root, reset=False).count() == a.count()
     gen1 = current_generation(spark, root)
+    with pytest.raises(Exception):
+        plan.tiered_ingest(spark, workdir + "/missing", root, reset=True)
+    assert current_generation(spark, root) == gen1
     m = plan.tiered_ingest(spark, paths[1], root, reset=False)
     assert m.count() == listings.count()
     m = plan.tiered_ingest(spark, None, root, reset=False)
@@ -99,7 +93,7 @@ def test_bitmap_division_against_brute_force(spark):
     a = {tuple(sorted(rng.sample(codes, rng.randint(1, 4)))) for _ in range(60)}
     b = {tuple(sorted(rng.sample(codes, rng.randint(1, 3)))) for _ in range(25)}
     a_df = spark.createDataFrame([(list(x),) for x in a], "_a array<string>").repartition(3)
-    b_df = spark.createDataFrame([(list(x),) for x in b], "_b array<string>").distinct()
+    b_df = spark.createDataFrame([(i, list(x)) for i, x in enumerate(sorted(b), 1)], "_bid long, _b array<string>")
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
         got = {tuple(r._a) for r in _meets_all_sets(a_df, b_df).collect()}
