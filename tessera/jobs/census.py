@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.plans import census as plan
+from tessera.plans.income_model import income_model
 from tessera.sources.delimited import read_csv_typed
 from tessera.sources.tables import read_table
 
@@ -90,3 +91,7 @@ def census_filter_occupations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def diagonal_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.census_diagonal_product(_census(spark, tables_dir), "race")
+
+
+def census_income_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return income_model(_census(spark, tables_dir))

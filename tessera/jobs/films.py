@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import films as plan
+from tessera.plans import rentals as rentals_plan
+from tessera.session import materialize, scratch_dir
 from tessera.sources.tables import read_table
 
 
@@ -99,3 +101,21 @@ def film_feature_distance(spark: SparkSession, tables_dir: str, probes: int = 20
 def overdue_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.overdue_rentals(_t(spark, tables_dir, "rental"), _t(spark, tables_dir, "inventory"),
                                 _t(spark, tables_dir, "film"))
+
+
+def rental_fact_build(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write ``facts`` (rentals with film, category, store and city) and ``set_aside`` (rentals
+    with a broken link, and which one) under ``target``; returns the facts."""
+    target = target or scratch_dir(spark, "rental-facts")
+    rental = _t(spark, tables_dir, "rental")
+    # Both tables come from one pass over the joins.
+    linked = materialize(rentals_plan.link_rentals(
+        rental, _t(spark, tables_dir, "inventory"), _t(spark, tables_dir, "film"),
+        _t(spark, tables_dir, "category"), _t(spark, tables_dir, "store_customer")))
+    linked.where("missing is null").select(rentals_plan.FACT_COLUMNS).write.parquet(f"{target}/facts")
+    linked.where("missing is not null").select(*rental.columns, "missing").write.parquet(f"{target}/set_aside")
+    return spark.read.parquet(f"{target}/facts")
+
+
+def film_sold_out_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rentals_plan.film_sold_out_time(_t(spark, tables_dir, "inventory"), _t(spark, tables_dir, "rental"))

@@ -25,14 +25,12 @@ def load_reviews(spark: SparkSession, csv_path: str, collection: str,
 
     Each run appends a new ``load=<id>`` folder, so a rerun appends the rows again
     and the whole collection reads as one table with a ``load`` column. Returns
-    the cleaned rows in time order (recomputed from the CSV when consumed, which
-    measured cheaper than reading the documents back and sorting them again).
+    the documents of this load, read from the collection, in time order.
     """
     load_id = load_id or f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     target = f"{collection.rstrip('/')}/load={load_id}"
-    cleaned = plan.clean_reviews(read_reviews_csv(spark, csv_path))
-    append_documents(cleaned, target)
-    return cleaned
+    append_documents(plan.clean_reviews(read_reviews_csv(spark, csv_path)), target)
+    return spark.read.schema(plan.REVIEW_SCHEMA).json(target).orderBy("at")
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

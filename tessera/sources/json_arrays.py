@@ -3,51 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-
-# Bytes allowed before the opening bracket: white space and a UTF-8 byte order mark.
-_SKIPPED_BYTES = {0x20, 0x09, 0x0A, 0x0D, 0xEF, 0xBB, 0xBF}
-
-
-def _first_byte(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """First non-space character of every file under ``path`` (reads a few bytes each)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    out = []
-    for status in fs.globStatus(p) or []:
-        files = [status] if status.isFile() else [
-            s for s in fs.listStatus(status.getPath()) if s.isFile()
-            and not s.getPath().getName().startswith(("_", "."))]
-        for f in files:
-            stream = fs.open(f.getPath())
-            try:
-                ch = ""
-                b = stream.read()
-                while b >= 0 and b in _SKIPPED_BYTES:
-                    b = stream.read()
-                if b >= 0:
-                    ch = chr(b)
-            finally:
-                stream.close()
-            out.append((f.getPath().toString(), ch))
-    return out
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+
+def _reject_empty_files(spark: SparkSession, path: str) -> None:
+    """Raise if a file has no bytes: Spark's readers leave such files out of every plan."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in files.globStatus(folder) or []:
+        for file in files.listStatus(found.getPath()):
+            if file.isFile() and not file.getLen() and not file.getPath().getName().startswith(("_", ".")):
+                raise ValueError(f"{file.getPath()} is not one JSON array: it is empty")
 
 
 def read_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Objects of a JSON array file as typed rows, fields matched by name.
 
     Extra keys are ignored, a missing key or JSON null gives null. A file that is
-    not a JSON array, or is malformed, fails the job. Such a file is read as one
-    split, so large inputs should come as many files.
+    not exactly one JSON array fails the job: an empty file, a single object, a
+    second array or any text after the first. One task reads each file whole, so
+    large inputs should come as many files.
     """
-    for name, ch in _first_byte(spark, path):
-        if ch != "[":
-            raise ValueError(f"{name} is not a JSON array")
-    return (spark.read.schema(schema)
-            .option("multiLine", True)
-            .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-            .json(path))
+    _reject_empty_files(spark, path)
+    text = F.ltrim(F.col("value"), F.lit("﻿"))
+    # A parser stops at the end of the first value. Inside brackets, whatever follows it
+    # is either a syntax error or a further element; inside an object it needs a name.
+    # No text can continue both, so a file that passes both holds one value.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_array = F.json_array_length(text).isNotNull()
+    checked = F.when(alone & is_array, F.concat(F.lit('{"rows":'), text, F.lit("}"))).otherwise(
+        F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(" is not one JSON array"))))
+    rows = F.from_json(checked, StructType().add("rows", ArrayType(schema)), _OPTIONS)["rows"]
+    return spark.read.text(path, wholetext=True).select(F.inline(rows))

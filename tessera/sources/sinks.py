@@ -19,27 +19,19 @@ def append_documents(df: DataFrame, collection: str) -> None:
 
 def _write_enclosed(members: DataFrame, sort_key: Column, opening: str, closing: str,
                     path: str) -> None:
-    """Write ``members`` (column ``_m``) as one text file: ``opening``, the members in
-    ``sort_key`` order separated by commas, ``closing``.
+    """Write ``members`` (column ``_m``) as one text file: a line for ``opening``, one per
+    member in ``sort_key`` order with a comma before all but the first, one for ``closing``.
 
-    One file needs one writer, so the members stream through one sorted
-    partition; there each line's position is its ``monotonically_increasing_id``
-    (0 .. n - 1 within partition 0), which marks the first and last lines. n comes
-    from a count. With no members the file holds ``opening + closing``.
+    One file needs one writer, so the lines stream through one sorted partition;
+    there a line's position is its ``monotonically_increasing_id``.
     """
-    spark = members.sparkSession
-    n = members.count()
-    if n == 0:
-        (spark.createDataFrame([(opening + closing,)], "value string")
-         .coalesce(1).write.mode("overwrite").text(path))
-        return
-    numbered = (members.select(sort_key.alias("_key"), "_m")
-                .repartition(1).sortWithinPartitions("_key")
-                .withColumn("_i", F.monotonically_increasing_id()))
-    line = F.concat(F.when(F.col("_i") == 0, F.lit(opening)).otherwise(F.lit(",")),
-                    F.col("_m"),
-                    F.when(F.col("_i") == n - 1, F.lit(closing)).otherwise(F.lit("")))
-    numbered.select(line.alias("value")).write.mode("overwrite").text(path)
+    edges = members.sparkSession.createDataFrame([(0, opening), (2, closing)], "_part int, _m string")
+    lines = (members.select(F.lit(1).alias("_part"), sort_key.alias("_key"), "_m")
+             .unionByName(edges, allowMissingColumns=True)
+             .repartition(1).sortWithinPartitions("_part", "_key")
+             .withColumn("_i", F.monotonically_increasing_id()))
+    comma = F.when((F.col("_part") == 1) & (F.col("_i") > 1), ",").otherwise("")
+    lines.select(F.concat(comma, "_m").alias("value")).write.mode("overwrite").text(path)
 
 
 def export_json_object(pairs: DataFrame, key: str, value: str, path: str) -> None:
@@ -56,10 +48,13 @@ def export_json_object(pairs: DataFrame, key: str, value: str, path: str) -> Non
 
 
 def read_json_object(spark, path: str) -> DataFrame:
-    """Read a file holding one JSON object back as ``(key, value)`` rows, each value
-    as its JSON text (a string keeps its quotes, a count is a plain integer)."""
-    whole = spark.read.text(path, wholetext=True)
-    entries = whole.select(F.explode(F.from_json("value", "map<string,variant>")).alias("key", "v"))
+    """Read a file of ``export_json_object`` back as ``(key, value)`` rows, each value
+    as its JSON text (a string keeps its quotes, a count is a plain integer).
+
+    The file has one member per line, so a large one is read by many tasks."""
+    member = F.concat(F.lit("{"), F.ltrim(F.col("value"), F.lit(",")), F.lit("}"))
+    entries = (spark.read.text(path).where(~F.col("value").isin("{", "}"))
+               .select(F.explode(F.from_json(member, "map<string,variant>", {"mode": "FAILFAST"})).alias("key", "v")))
     return entries.select("key", F.to_json("v").alias("value"))
 
 

@@ -130,3 +130,25 @@ def test_optional_sex_filters(spark, request, folder):
     oldest = plan.max_age_by_race(census, "White", sex="Female").collect()
     want_age = duck(tables_dir, "select max(age) from census where race = 'White' and sex = 'Female'")[0][0]
     assert (oldest[0].max_age if oldest else None) == want_age
+
+
+def test_income_model_is_the_optimum(spark, sf001):
+    import numpy as np
+
+    from tessera.plans.income_model import CATEGORIES, NUMBERS, PENALTY
+    odds = {(r.feature, r.value): r.odds for r in jobs.census_income_model(spark, sf001).collect()}
+    rows = spark.read.parquet(sf001 + "/census.parquet").toPandas().dropna(subset=[*NUMBERS, *CATEGORIES])
+    rows = rows[rows.salary.isin([">50K", "<=50K"])]
+    columns = {(c, ""): (rows[c] - rows[c].mean()) / rows[c].std() for c in NUMBERS}
+    columns |= {(c, v): rows[c] == v for c in CATEGORIES for v in rows[c].unique()}
+    assert set(odds) == {*columns, ("intercept", "")}
+    x = np.array([np.asarray(v, float) for v in columns.values()]).T
+    w = np.log([odds[key] for key in columns])
+    miss = 1 / (1 + np.exp(-(x @ w + np.log(odds["intercept", ""])))) - (rows.salary == ">50K")
+    # At the minimum every slope is zero.
+    assert np.abs(x.T @ miss / len(rows) + 2 * PENALTY * w).max() < 1e-5 and abs(miss.mean()) < 1e-5
+
+
+def test_income_model_needs_two_classes(spark, sf001):
+    from tessera.plans.income_model import income_model
+    assert income_model(spark.read.parquet(sf001 + "/census.parquet").where("salary = '>50K'")).count() == 0

@@ -2,6 +2,7 @@ import pytest
 
 from tessera.jobs import films as jobs
 from tessera.plans import films as plan
+from tessera.plans import rentals
 
 from .sqlcheck import assert_same
 
@@ -22,6 +23,8 @@ CASES = [
     ("rating_category_store_grid", plan.RATING_CATEGORY_STORE_GRID_SQL, False),
     ("film_feature_distance", plan.FILM_FEATURE_DISTANCE_SQL, False),
     ("overdue_rentals", plan.OVERDUE_RENTALS_SQL, False),
+    ("rental_fact_build", rentals.RENTAL_FACTS_SQL, False),
+    ("film_sold_out_time", rentals.FILM_SOLD_OUT_TIME_SQL, False),
 ]
 
 
@@ -48,3 +51,27 @@ def test_city_group_winner_ignores_unknown_categories(spark):
     got = sorted(tuple(r) for r in plan.top_category_by_city_group(
         rental, customers, inventory, film, category).collect())
     assert got == [("a_start", 1, "Known", 3600), ("has_hyphen", 1, "Known", 3600)]
+
+
+def test_every_rental_lands_in_one_table(spark, odd, workdir):
+    facts = jobs.rental_fact_build(spark, odd, workdir + "/t")
+    aside = spark.read.parquet(workdir + "/t/set_aside")
+    rental = spark.read.parquet(odd + "/rental.parquet")
+    both = facts.select("rental_id").unionAll(aside.select("rental_id"))
+    assert both.exceptAll(rental.select("rental_id")).count() == 0 and both.count() == rental.count()
+    assert aside.columns == [*rental.columns, "missing"]
+
+
+def test_sold_out_time_over_months_and_overlaps(spark):
+    import datetime as dt
+    # made-up rentals for the test: copy 1 overlaps itself and runs over a month's end,
+    # copy 2 leaves when copy 1 is back, copy 3 is never rented, copy 9 is unknown
+    inventory = spark.createDataFrame([(1, 5, 1), (2, 5, 1), (3, 6, 1), (4, 7, 1)],
+                                      "inventory_id long, film_id long, store_id long")
+    day = lambda m, d, h=0: dt.datetime(2021, m, d, h)
+    rental = spark.createDataFrame(
+        [(1, day(1, 30), day(2, 2)), (1, day(2, 1), day(2, 3)), (2, day(2, 3), day(2, 5)),
+         (2, day(1, 31), day(2, 1)), (4, day(2, 4), None), (9, day(1, 1), day(2, 5, 1)), (4, day(2, 2), day(2, 1))],
+        "inventory_id long, rental_date timestamp_ntz, return_date timestamp_ntz")
+    got = sorted(tuple(r) for r in rentals.film_sold_out_time(inventory, rental).collect())
+    assert got == [(1, 5, 2, 2, 86400), (1, 6, 1, 0, 0), (1, 7, 1, 1, 90000)]

@@ -121,8 +121,8 @@ def test_json_array_load_rejects_non_array(spark, workdir):
     os.makedirs(workdir + "/bad")
     with open(workdir + "/bad/rooms.json", "w") as f:
         f.write('{"id": 1, "name": "A"}')
-    with pytest.raises(ValueError):
-        jobs.load_room_files(spark, workdir + "/bad", workdir + "/bad")
+    with pytest.raises(Exception, match="not one JSON array"):
+        jobs.load_room_files(spark, workdir + "/bad", workdir + "/bad")[0].collect()
     os.makedirs(workdir + "/broken")
     with open(workdir + "/broken/rooms.json", "w") as f:
         f.write('[{"id": 1, "name": "A"}, {"id": ')

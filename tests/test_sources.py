@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.sources.delimited import read_csv_typed, read_number_line
+from tessera.sources.json_arrays import read_json_array
 
 
 def _write(path, text):
@@ -55,3 +56,21 @@ def test_only_the_missing_value_tokens_become_null(spark, workdir):
     schema = StructType([StructField("x", StringType())])
     got = [r.x for r in read_csv_typed(spark, workdir + "/t", schema).collect()]
     assert got == ["-nan", "Na", " NA", "?", "#NA", None]
+
+
+@pytest.mark.parametrize("text", [
+    "", "{}", '{"id": 1}', "null", '[{"id": 1}] [{"id": 2}]', '[{"id": 1}] x', '[{"id": 1}], [{"id": 2}]',
+    '[{"id": 1}], "rows": []', '[{"id": 1}] ] [', '[{"id": 1}] } {', '[{"id": 1}', '[{"id": "x"}]'])
+def test_anything_but_one_json_array_fails(spark, workdir, text):
+    # made-up broken files for the test
+    _write(workdir + "/j/a.json", text)
+    with pytest.raises(Exception):
+        read_json_array(spark, workdir + "/j", StructType([StructField("id", LongType())])).collect()
+
+
+def test_json_array_with_byte_order_mark_and_line_breaks(spark, workdir):
+    _write(workdir + "/k/a.json", '\ufeff \n[{"id": 1, "more": [1]},\n{"name": "a"}]\n')
+    _write(workdir + "/k/b.json", "[]")
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    rows = read_json_array(spark, workdir + "/k", schema).collect()
+    assert [tuple(r) for r in rows] == [(1, None), (None, "a")]
