@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.archives import read_archives, write_archives
+from tessera.llm.clustering import cluster
 from tessera.llm.contamination import find_leaks
+from tessera.llm.filter_audit import audit_filters
 from tessera.llm.language_model import score_texts
 from tessera.llm.licenses import find_licenses
 from tessera.llm.near_duplicates import similar_groups
+from tessera.llm.near_vectors import link_vectors
 from tessera.llm.packing import default_tokenizer, pack
 from tessera.llm.pages import extract_text
 from tessera.llm.passages import remove_repeats
@@ -73,3 +76,18 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document; a fifth of them, chosen by id, teach nothing."""
     taught = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
     return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), taught)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.98 or more, and its group."""
+    return link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster after ten rounds of integer k-means around eight centroids."""
+    return cluster(read_table(spark, tables_dir, "embeddings"))
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in each order of applying them."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
