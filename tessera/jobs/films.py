@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import films as plan
 from tessera.plans import rentals as rentals_plan
+from tessera.plans import suggestions
 from tessera.session import materialize, scratch_dir
 from tessera.sources.tables import read_table
 
@@ -119,3 +120,20 @@ def rental_fact_build(spark: SparkSession, tables_dir: str, target: str | None =
 
 def film_sold_out_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rentals_plan.film_sold_out_time(_t(spark, tables_dir, "inventory"), _t(spark, tables_dir, "rental"))
+
+
+def customer_rental_sprees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rentals_plan.customer_rental_sprees(_t(spark, tables_dir, "rental"))
+
+
+def films_rented_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.films_rented_together(_t(spark, tables_dir, "rental"), _t(spark, tables_dir, "inventory"))
+
+
+def nearest_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.nearest_films(_t(spark, tables_dir, "film"))
+
+
+def actor_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances from the actor with the largest id."""
+    return suggestions.actor_distance(_t(spark, tables_dir, "actor"), _t(spark, tables_dir, "film_actor"), _t(spark, tables_dir, "film"))

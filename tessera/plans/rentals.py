@@ -110,3 +110,28 @@ select c.store_id, c.film_id, c.copies, coalesce(max(l.n), 0)::bigint as max_out
 from copies c left join levels l on l.store_id = c.store_id and l.film_id = c.film_id
 group by c.store_id, c.film_id, c.copies
 """
+
+
+def customer_rental_sprees(rental: DataFrame, gap_seconds: int = 604_800) -> DataFrame:
+    """Each customer's runs of rentals with at most ``gap_seconds`` (seven days) between neighbours.
+
+    One row per run: its first and last rental, how many there were and what was paid
+    (null if no amount is known).
+    """
+    spree = F.session_window("rental_date", f"{gap_seconds} seconds")
+    return (rental.groupBy("customer_id", spree.alias("spree"))
+            .agg(F.min("rental_date").alias("first_rental"), F.max("rental_date").alias("last_rental"),
+                 F.count(F.lit(1)).alias("rentals"), F.sum("amount").cast("decimal(15,2)").alias("paid"))
+            .drop("spree"))
+
+
+CUSTOMER_RENTAL_SPREES_SQL = """
+with o as (
+  select *, lag(rental_date) over (partition by customer_id order by rental_date) as before from rental),
+n as (
+  select *, count(*) filter (where before is null or rental_date > before + interval 604800 seconds)
+              over (partition by customer_id order by rental_date) as spree from o)
+select customer_id, min(rental_date) as first_rental, max(rental_date) as last_rental,
+       count(*)::bigint as rentals, sum(amount)::decimal(15,2) as paid
+from n group by customer_id, spree
+"""
