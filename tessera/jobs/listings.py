@@ -31,3 +31,7 @@ def listing_json_lines(spark: SparkSession, tables_dir: str, path: str | None =
 
 def listing_current_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.current_listing_per_app(_listings(spark, tables_dir))
+
+
+def app_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.listing_history(read_table(spark, tables_dir, "app_listings"))

@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import reviews as plan
+from tessera.session import scratch_dir
 from tessera.sources.delimited import read_csv_typed
 from tessera.sources.sinks import append_documents
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
+from tessera.streaming.ratings import current_windows, watch_ratings
 
 
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -87,3 +89,10 @@ def approx_thumbs_percentiles_by_app(spark: SparkSession, tables_dir: str) -> Da
 
 def review_latest_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.latest_scrape(_reviews(spark, tables_dir))
+
+
+def app_rating_watch_stream(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Stream all pending reviews into the rating windows under ``store``; returns the windows."""
+    store = store or scratch_dir(spark, "rating-windows")
+    watch_ratings(spark, table_path(tables_dir, "app_reviews"), _reviews(spark, tables_dir).schema, store).awaitTermination()
+    return current_windows(spark, store)

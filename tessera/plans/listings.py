@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
+from tessera.operators import history
 from tessera.operators.arrays import multiset_difference
 from tessera.operators.cleaning import nullify_tokens, uppercase_columns
 from tessera.session import materialize
@@ -224,3 +225,31 @@ select * exclude (rn) from (
     order by current_version_release_date desc nulls last, _id desc nulls last) as rn
   from app_listings) where rn = 1
 """
+
+
+def listing_history(listings: DataFrame, parts: int | None = None) -> DataFrame:
+    """Every version of each app's store entry, and which columns changed since the one before.
+
+    An app's listings go from oldest to newest as in ``current_listing_per_app``. A
+    listing that differs from the one before it in any column but ``_id`` opens a version.
+    """
+    found = history.versions(listings, "ios_app_id", [F.col("current_version_release_date"), F.col("_id")], "_id", parts)
+    return found.select("ios_app_id", "version", F.col("first_key").alias("first_id"), F.col("last_key").alias("last_id"),
+                        F.col("rows").alias("listings"), "changed", "is_current")
+
+
+_COMPARED = [c for c in LISTING_COLUMNS_LOWER if c not in ("_id", "ios_app_id")]
+
+LISTING_HISTORY_SQL = f"""
+with o as (
+  select *, row_number() over w as place, {", ".join(f"lag({c}) over w as old_{c}" for c in _COMPARED)}
+  from app_listings window w as (partition by ios_app_id order by current_version_release_date nulls first, _id)),
+c as (
+  select *, case when place = 1 then [] else list_filter(
+    [{", ".join(f"case when {c} is distinct from old_{c} then '{c}' end" for c in _COMPARED)}], lambda x: x is not null) end as changed from o),
+v as (select *, count(*) filter (where place = 1 or len(changed) > 0) over (partition by ios_app_id order by place) as version from c)
+select ios_app_id, version::bigint as version, arg_min(_id, place) as first_id, arg_max(_id, place) as last_id,
+       count(*)::bigint as listings, arg_min(changed, place) as changed,
+       version = max(max(version)) over (partition by ios_app_id) as is_current
+from v group by ios_app_id, version
+"""
