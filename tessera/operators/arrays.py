@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.sequences import with_tiebreak
+from tessera.session import materialize
+
 
 def diagonal_product(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
                      cols: Sequence[str]) -> DataFrame:
@@ -68,30 +71,32 @@ def multiset_difference(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFr
                  (F.count_if(F.col("_na") != F.col("_nb")) == 0).alias("equal")))
 
 
+def positions(vector: DataFrame, pos: str) -> DataFrame:
+    """Add ``_i``, each row's place from 0 in the order of ``pos``, and ``_n``, the number of rows.
+
+    Rows are numbered within ranges of ``pos``, and each range goes on from those before
+    it, so no task holds the whole vector; only the ranges' row counts meet.
+    """
+    ranged = with_tiebreak(vector).repartitionByRange(pos, "_tie").withColumn("_seg", F.spark_partition_id())
+    local = materialize(ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_seg").orderBy(pos, "_tie"))))
+    counts = local.groupBy("_seg").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_seg", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_n"))
+    return local.join(offsets, "_seg").withColumn("_i", F.col("_before") + F.col("_i") - 1).drop("_seg", "_tie", "_before")
+
+
 def cartesian_product(*vectors: DataFrame, pos: str = "pos", value: str = "v") -> DataFrame:
     """Every combination of one element from each vector, as columns ``c0..cN-1``.
 
     Each vector is a ``(pos, v)`` frame. ``idx`` numbers the combinations from 0
     with the last vector varying fastest (the order of nested loops). The output
-    has the product of the vectors' sizes as its row count, so this is meant for
-    short vectors.
+    has the product of the vectors' sizes as its row count.
     """
     if not vectors:
         raise ValueError("need at least one vector")
-    ranked = []
-    for i, vec in enumerate(vectors):
-        w = Window.orderBy(F.col(pos))
-        ranked.append(vec.select(F.col(value).alias(f"c{i}"),
-                                 (F.row_number().over(w) - 1).alias(f"_r{i}"),
-                                 F.count(F.lit(1)).over(Window.partitionBy()).alias(f"_n{i}")))
-    out = ranked[0]
-    for r in ranked[1:]:
-        out = out.crossJoin(r)
-    n = len(vectors)
-    idx = F.lit(0).cast("bigint")
-    for i in range(n):
-        stride = F.lit(1).cast("bigint")
-        for j in range(i + 1, n):
-            stride = stride * F.col(f"_n{j}")
-        idx = idx + F.col(f"_r{i}") * stride
-    return out.select(idx.alias("idx"), *[f"c{i}" for i in range(n)])
+    out, idx = None, F.lit(0).cast("bigint")
+    for i, vector in enumerate(vectors):
+        placed = positions(vector, pos).select(F.col(value).alias(f"c{i}"), F.col("_i").alias(f"_i{i}"), F.col("_n").alias(f"_n{i}"))
+        out = placed if out is None else out.crossJoin(placed)
+        idx = idx * F.col(f"_n{i}") + F.col(f"_i{i}")
+    return out.select(idx.alias("idx"), *[f"c{i}" for i in range(len(vectors))])

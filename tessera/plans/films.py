@@ -11,11 +11,12 @@ The ``*_SQL`` constants state each result in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import seconds_between
 from tessera.functions.vectors import euclidean_distance
+from tessera.operators.arrays import cartesian_product
 from tessera.operators.stats import top_k_with_ties
 
 # The five film ratings, as stored.
@@ -318,8 +319,9 @@ def top_category_by_city_group(rental: DataFrame, store_customer: DataFrame,
                     .groupBy("city_group", "category_id")
                     .agg(F.sum("secs").cast("bigint").alias("rental_seconds"))
                     .join(category.select("category_id", "name"), "category_id"))
-    best = per_category.groupBy("city_group").agg(F.max("rental_seconds").alias("rental_seconds"))
-    return (per_category.join(best, ["city_group", "rental_seconds"])
+    # A group has one row per category by now.
+    place = F.rank().over(Window.partitionBy("city_group").orderBy(F.desc("rental_seconds")))
+    return (per_category.withColumn("_place", place).where("_place = 1")
             .select("city_group", "category_id", "name", "rental_seconds"))
 
 
@@ -346,9 +348,9 @@ def rating_category_store_grid(category: DataFrame, film: DataFrame, inventory:
                                rental: DataFrame, ratings: list[str] | None = None) -> DataFrame:
     """Rental counts for every (category, rating, store), zero where none occurred.
 
-    The grid is the product of three small dimensions (categories, the rating list,
-    distinct stores), which is the required output size; counts are aggregated to
-    (film, store) grain before meeting the film table.
+    The grid is the cartesian product of the categories, the rating list and the
+    distinct stores; counts are aggregated to (film, store) grain before meeting the
+    film table.
     """
     spark = category.sparkSession
     ratings = ratings or FILM_RATINGS
@@ -359,11 +361,11 @@ def rating_category_store_grid(category: DataFrame, film: DataFrame, inventory:
     counts = (per_film_store.join(film.select("film_id", "category_id", "rating"), "film_id")
               .groupBy("category_id", "rating", "store_id")
               .agg(F.sum("rentals").alias("rentals")))
-    rating_dim = spark.createDataFrame([(r,) for r in ratings], "rating string")
-    store_dim = inventory.where(F.col("store_id").isNotNull()).select("store_id").distinct()
-    grid = (category.select("category_id").distinct()
-            .crossJoin(F.broadcast(rating_dim))
-            .crossJoin(store_dim))
+    dimensions = {"category_id": category.select("category_id").distinct(),
+                  "rating": spark.createDataFrame([(r,) for r in ratings], "rating string"),
+                  "store_id": inventory.where(F.col("store_id").isNotNull()).select("store_id").distinct()}
+    vectors = [values.select(F.col(name).alias("pos"), F.col(name).alias("v")) for name, values in dimensions.items()]
+    grid = cartesian_product(*vectors).drop("idx").toDF(*dimensions)
     return (grid.join(counts, ["category_id", "rating", "store_id"], "left")
             .select("category_id", "rating", "store_id",
                     F.coalesce(F.col("rentals"), F.lit(0)).cast("bigint").alias("rentals")))

@@ -210,12 +210,10 @@ from app_reviews where app_id is not null and score is not null group by app_id,
 
 
 def thumbs_percentiles_by_app(reviews: DataFrame) -> DataFrame:
-    q = stats.exact_quantiles("thumbs_up_count", [0.5, 0.9, 0.99])
-    return (reviews.where(F.col("app_id").isNotNull() & F.col("thumbs_up_count").isNotNull())
-            .groupBy("app_id")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("app_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                    F.col("_q")[2].alias("p99")))
+    """Exact quantiles per app. An app's counts are ranked range by range, so they never meet in one task."""
+    found = stats.exact_quantiles_by_rank(reviews.where(F.col("app_id").isNotNull()), ["app_id"], "thumbs_up_count", [0.5, 0.9, 0.99])
+    return found.groupBy("app_id", "n").agg(
+        *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))])
 
 
 THUMBS_PERCENTILES_BY_APP_SQL = """

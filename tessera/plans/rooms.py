@@ -147,20 +147,25 @@ def run_report(report: str, rooms: DataFrame, students: DataFrame) -> DataFrame:
     return REPORTS[report](rooms, students)
 
 
+# The columns that a report exports as keys and values.
+EXPORTED_PAIRS = {
+    "occupancy": ("room_name", "students"),
+    "youngest_rooms": ("room_name", "avg_age_days"),
+    "widest_age_gap_rooms": ("room_name", "span_seconds"),
+    "mixed_sex_rooms": ("room_id", "room_name"),
+}
+
+
 def report_pairs(report: str, result: DataFrame) -> DataFrame:
     """The (key, value) pairs a report exports, one per distinct key.
 
-    Occupancy pairs are (room_name, students); other reports pair their first two
-    columns. Rows sharing a key keep the value of the row with the largest
-    room_id; a null key becomes the text 'null'.
+    Rows sharing a key keep the value of the row with the largest room_id, then the
+    largest room_name; a null key becomes the text 'null'.
     """
-    if report == "occupancy":
-        key, value = "room_name", "students"
-    else:
-        key, value = result.columns[0], result.columns[1]
+    key, value = EXPORTED_PAIRS[report]
     k = F.coalesce(F.col(key).cast("string"), F.lit("null"))
     return (result.groupBy(k.alias("key"))
-            .agg(F.max_by(F.col(value), F.col("room_id")).alias("value")))
+            .agg(F.max_by(F.col(value), F.struct("room_id", "room_name")).alias("value")))
 
 
 ROOM_REPORT_JSON_EXPORT_SQL = """

@@ -84,10 +84,10 @@ def _numpy_diag(rows):
 
 
 def test_diagonal_product_worked_example(spark):
-    rows = [[1, 0, 1], [2, 0, 2], [3, 0, 3], [4, 4, 4]]
+    rows = [[7, 1, 5], [8, 0, 6], [9, 2, -2], [1, 1, 1]]
     df = spark.createDataFrame([(0, i, *r) for i, r in enumerate(rows)], "g int, i int, a long, b long, c long")
     out = diagonal_product(df, ["g"], ["i"], ["a", "b", "c"]).collect()[0]
-    assert int(out.diagonal_product) == 3 and out.rows == 4 and out.columns == 3
+    assert int(out.diagonal_product) == -14 and out.rows == 4 and out.columns == 3
 
 
 def test_diagonal_product_against_brute_force(spark):

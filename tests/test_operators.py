@@ -72,22 +72,22 @@ def test_rows_at_max_and_replace_max(spark):
 
 def test_cartesian_product_order(spark):
     vecs = [spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "pos long, v long")
-            for vals in ([1, 2, 3], [4, 5], [6, 7])]
+            for vals in ([9, 3], [5, 5, 8], [0, 1])]
     rows = sorted(cartesian_product(*vecs).collect(), key=lambda r: r.idx)
-    assert [(r.c0, r.c1, r.c2) for r in rows] == list(itertools.product([1, 2, 3], [4, 5], [6, 7]))
+    assert [(r.c0, r.c1, r.c2) for r in rows] == list(itertools.product([9, 3], [5, 5, 8], [0, 1]))
     assert [r.idx for r in rows] == list(range(12))
 
 
 def test_drop_constant_rows(spark):
-    df = spark.createDataFrame([([2, 2, 3],), ([3, 3, 3],)], "v array<long>")
-    assert [r.v for r in drop_constant_rows(df, "v").collect()] == [[2, 2, 3]]
+    df = spark.createDataFrame([([5, 8],), ([6, 6, 6, 6],), ([0],)], "v array<long>")
+    assert [r.v for r in drop_constant_rows(df, "v").collect()] == [[5, 8]]
 
 
 def test_multiset_difference(spark):
-    a = spark.createDataFrame([(0, 1), (0, 2), (0, 2), (0, 4), (1, None)], "g long, x long")
-    b = spark.createDataFrame([(0, 4), (0, 2), (0, 1), (0, 2), (1, None), (1, None)], "g long, x long")
+    a = spark.createDataFrame([(0, 7), (0, 7), (0, 3), (1, None)], "g long, x long")
+    b = spark.createDataFrame([(0, 7), (0, 3), (0, 7), (1, None), (1, None)], "g long, x long")
     got = {r.g: (r.rows_a, r.rows_b, r.equal) for r in multiset_difference(a, b, ["g"]).collect()}
-    assert got == {0: (4, 4, True), 1: (1, 2, False)}
+    assert got == {0: (3, 3, True), 1: (1, 2, False)}
 
 
 def test_python_and_spark_agree_on_symbol_class_for_common_text(spark):

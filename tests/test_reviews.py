@@ -114,14 +114,14 @@ def test_sequence_operators_against_brute_force(spark, parts):
 
 
 def test_worked_sequence_examples(spark):
-    df = spark.createDataFrame([(0, i, v) for i, v in enumerate([6, 2, 0, 3, 0, 0, 5, 7, 0])],
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate([0, 4, 9, 0, 8, 0])],
                                "g int, pos int, v long")
-    assert sequences.max_after_zero(df, ["g"], ["pos"], "v", 4).collect()[0].max_after_zero == 5
-    df = spark.createDataFrame([(0, i, v) for i, v in enumerate([2, 2, 2, 3, 3, 3, 5])],
+    assert sequences.max_after_zero(df, ["g"], ["pos"], "v", 4).collect()[0].max_after_zero == 8
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate([7, 7, 4, 4, 4, 4, 1])],
                                "g int, pos int, v long")
     runs = sorted(sequences.run_length_encode(df, ["g"], ["pos"], "v", 3).collect(),
                   key=lambda r: r.run)
-    assert [(r.v, r.length) for r in runs] == [(2, 3), (3, 3), (5, 1)]
+    assert [(r.v, r.length) for r in runs] == [(7, 2), (4, 4), (1, 1)]
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate([1, 1, 2, 1])],
                                "g int, pos int, v long")
     runs = sorted(sequences.run_length_encode(df, ["g"], ["pos"], "v", 2).collect(),

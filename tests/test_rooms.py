@@ -1,5 +1,6 @@
 import datetime as dt
 import glob
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -205,3 +206,20 @@ def test_json_array_export_with_null_sort_keys(spark, workdir):
     docs = json.loads(text)
     assert sorted(json.dumps(d, sort_keys=True) for d in docs) == sorted(
         json.dumps(d, sort_keys=True) for d in [{"name": "a"}, {"name": "b"}, {"id": 2}])
+
+
+def test_each_report_exports_its_own_pairs(spark, workdir):
+    # Rooms made up for the test: a shared name, a shared id, a missing name.
+    rooms = spark.createDataFrame([(1, "North"), (2, "North"), (3, "East"), (3, "West"), (4, None)], plan.ROOMS_SCHEMA)
+    born = [(1, "2000-01-01"), (1, "2000-03-01"), (2, "2001-01-01"), (2, "2001-01-02"), (3, "1999-05-05"), (3, "2002-05-05"), (4, "2003-01-01"), (4, "2003-01-03")]
+    students = spark.createDataFrame([(i, "s", room, "FM"[i % 2], dt.datetime.fromisoformat(day)) for i, (room, day) in enumerate(born)], plan.STUDENTS_SCHEMA)
+    ages = {row.room_name or "null": row.avg_age_days for row in plan.youngest_rooms(rooms, students).orderBy("room_id").collect()}
+    day = 86_400
+    expected = {
+        "occupancy": {"North": 2, "East": 2, "West": 2, "null": 2},
+        "youngest_rooms": ages,
+        "widest_age_gap_rooms": {"North": day, "East": 1096 * day, "West": 1096 * day, "null": 2 * day},
+        "mixed_sex_rooms": {"1": "North", "2": "North", "3": "West", "4": None}}
+    for report, pairs in expected.items():
+        got = jobs.export_report(spark, rooms, students, report, "json", f"{workdir}/{report}").collect()
+        assert {row.key: json.loads(row.value) for row in got} == pairs
