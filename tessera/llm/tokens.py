@@ -81,6 +81,21 @@ class Words:
         """Words of each text."""
         return np.diff(self.first)
 
+    def beginnings(self, *lengths: int) -> list[np.ndarray]:
+        """For each length, a key of every word's first so many characters; 0 for words without more."""
+        up, down = powers(len(self.data) + 1)
+        total = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_BYTE_KEYS[self.data] * up[:-1], out=total[1:])
+        opens = np.flatnonzero((self.data & 0xC0) != 0x80)
+        nth = np.searchsorted(opens, self.start)
+        opens = np.append(opens, np.full(max(lengths), len(self.data)))
+        made = []
+        for length in lengths:
+            end = opens[nth + length]
+            keys = mix((total[np.minimum(end, self.end)] - total[self.start]) * down[self.start] + np.uint64(length))
+            made.append(np.where(end < self.end, keys, np.uint64(0)))
+        return made
+
 
 def run_keys(key: np.ndarray, n: int) -> np.ndarray:
     if len(key) < n:

@@ -10,45 +10,63 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.chains import forward_backward, stretches
-from tessera.llm.tokens import NOT_ALNUM, slices, words_of
+from tessera.llm.chains import borders, forward_backward, stretches
+from tessera.llm.tokens import NOT_ALNUM, Words, slices, words_of
 
-#: Labelled rows that words are judged by, those of them that the field's weights are fitted on
-#: (both about, and twice as many at most), and the words it has weights for.
-SAMPLE_ROWS, FIELD_ROWS, MAX_WORDS = 20_000, 1_500, 20_000
-#: A word marks toxic text if it stands in at least this many labelled texts, and in toxic
-#: ones this much more often than chance.
-LEAST_TEXTS, LEAST_SHARE = 3, 0.7
-STRETCH, STEPS, RATE = 256, 30, 0.5
+#: Labelled rows that words are judged by, and those of them that the field's weights are
+#: fitted on (both about, and twice as many at most).
+SAMPLE_ROWS, FIELD_ROWS = 20_000, 1_000
+#: Languages with many endings rarely repeat a word, so words also count by their first characters.
+BEGINNINGS = (3, 4, 5)
+#: A word or beginning marks toxic text if at least this many toxic texts have it, and its
+#: share of a toxic text's words is this many times that in clean ones.
+LEAST_TEXTS, LEAST_RATIO = 8, 8
+STRETCH, STEPS = 128, 12
+
+
+def features(words: Words) -> np.ndarray:
+    """Keys of every word and of its beginnings, one column each; 0 stands for none."""
+    return np.stack([words.key, *words.beginnings(*BEGINNINGS)], axis=1)
 
 
 @dataclass
 class Field:
-    """Weights of the tags (0 clean, 1 toxic): per word, between tags, and from tags to a text's label."""
+    """Weights of the tags (0 clean, 1 toxic): per marking feature, between tags, and from tags to a text's label."""
 
     keys: np.ndarray
-    words: np.ndarray
+    weights: np.ndarray
     other: float
     moves: np.ndarray
     label: tuple[float, float]
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
-        """Each word's row in ``words``, or one past the end."""
+        """Each feature's row in ``weights``, or one past the end."""
         if not len(self.keys):
-            return np.zeros(len(keys), np.int64)
+            return np.zeros(keys.shape, np.int64)
         at = np.searchsorted(self.keys, keys)
         at[at == len(self.keys)] = 0
         return np.where(self.keys[at] == keys, at, len(self.keys))
 
-    def marginals(self, rows: np.ndarray, at: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Chance that each token is toxic, and the expected moves between tags."""
-        weight = np.append(self.words, self.other)[rows[at]]
-        share, moves = forward_backward(np.array([0.5, 0.5]), np.exp(self.moves), np.stack([np.ones_like(weight), np.exp(weight)], axis=2), real)
-        return share[:, :, 1], moves
+    def marginals(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chance that each token of the texts (bounds ``first``) is toxic, and the expected moves between tags."""
+        text, at, real = stretches(first, STRETCH)
+        weight = (np.append(self.weights, 0)[rows].sum(axis=1) + self.other)[at] if len(rows) else np.zeros(at.shape)
+        fit = np.stack([np.ones_like(weight), np.exp(np.clip(weight, -30, 30))], axis=2)
+        move = np.exp(self.moves)
+        before, after = borders(np.array([0.5, 0.5]), move, fit, real, text)
+        share, moves = forward_backward(before, move, fit, real, after)
+        toxic = np.zeros(len(rows))
+        toxic[at[real]] = share[:, :, 1][real]
+        return toxic, moves
+
+    def score(self, toxic: np.ndarray, words: Words) -> np.ndarray:
+        """Each text's chance to be toxic, from the share of its words expected to be."""
+        return 1 / (1 + np.exp(-(self.label[0] + self.label[1] * np.log(_toxic_share(toxic, words) + 1e-3))))
+
 
-    def score(self, toxic_tokens: np.ndarray) -> np.ndarray:
-        """A text's chance to be toxic from its expected number of toxic tokens."""
-        return 1 / (1 + np.exp(-(self.label[0] + self.label[1] * np.log(toxic_tokens + 1e-3))))
+def _toxic_share(toxic: np.ndarray, words: Words) -> np.ndarray:
+    """The share of each text's words that is expected to be toxic."""
+    return np.bincount(words.text, toxic, len(words.first) - 1) / np.maximum(words.counts(), 1)
 
 
 def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -61,67 +79,75 @@ def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
     return texts.where("not held_out and text is not null").join(F.broadcast(chosen), "id").select("text", "toxic", "draw")
 
 
-def _telling_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the words in the most labelled texts, and which of them mark toxic text."""
+def _marks(labelled: DataFrame) -> np.ndarray:
+    """Keys of the words and beginnings that mark toxic text, in order."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = words_of(part.column("text"), NOT_ALNUM)
-                toxic = part.column("toxic").to_numpy()
-                pairs = np.unique(np.stack([words.key.view(np.int64), words.text]), axis=1)
-                keys, at = np.unique(pairs[0], return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(at)), pa.array(np.bincount(at, toxic[pairs[1]]).astype(np.int64))],
-                                                 ["word", "texts", "toxic"])
-    rare = (F.col("toxic") / F.col("texts") >= LEAST_SHARE)
-    words = (labelled.mapInArrow(count, "word bigint, texts bigint, toxic bigint")
-             .groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where(F.col("texts") >= LEAST_TEXTS)
-             .orderBy(F.desc(F.when(rare, F.col("toxic")).otherwise(0)), F.desc("texts"), "word").limit(MAX_WORDS).toPandas())
-    words = words.sort_values("word", key=lambda word: word.to_numpy().view(np.uint64))
-    # Chance alone gives a rare word a toxic majority now and then; a marking word needs more texts than that explains.
-    top = words.toxic.where(words.toxic / words.texts >= LEAST_SHARE, 0).max() if len(words) else 0
-    marks = (words.toxic / words.texts >= LEAST_SHARE) & (words.toxic >= max(LEAST_TEXTS, 0.2 * top))
-    return words.word.to_numpy(np.int64).view(np.uint64), marks.to_numpy(bool)
+                words, toxic = words_of(part.column("text"), NOT_ALNUM), part.column("toxic").to_numpy()
+                keys = features(words)
+                text = np.repeat(words.text, keys.shape[1])[keys.ravel() != 0]
+                share = 1 / words.counts()[text]
+                keys, at = np.unique(keys[keys != 0], return_inverse=True)
+                held = np.unique(np.stack([at, text]), axis=1)
+                held = np.bincount(held[0], toxic[held[1]], len(keys)).astype(np.int64)
+                bad, good = (np.bincount(at, share * (toxic[text] == label), len(keys)) for label in (1, 0))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(held), pa.array(bad), pa.array(good)],
+                                                 ["key", "texts", "toxic", "clean"])
+    sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    # Unseen in clean texts isn't proof: count a fiftieth of a text's words on top.
+    ratio = F.col("toxic") / sizes.get(1, 1) / ((F.col("clean") + 0.02) / sizes.get(0, 1))
+    marks = (labelled.mapInArrow(count, "key bigint, texts bigint, toxic double, clean double").groupBy("key")
+             .agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "clean")])
+             .where((F.col("texts") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)).select("key").toPandas())
+    return np.sort(marks.key.to_numpy(np.int64).view(np.uint64))
+
+
+def _logistic(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
+    """Bias and slope of the logistic curve through the labels, held in by a small penalty."""
+    middle, spread = x.mean(), x.std() + 1e-9
+    x = np.stack([np.ones_like(x), (x - middle) / spread], axis=1)
+    line = np.zeros(2)
+    for _ in range(50):  # Newton's method, in steps of at most 1
+        chance = 1 / (1 + np.exp(-(x @ line)))
+        change = np.linalg.solve((x.T * (chance * (1 - chance))) @ x + 0.1 * np.eye(2), x.T @ (label - chance) - 0.1 * line)
+        line += change / max(1, np.linalg.norm(change))
+    return float(line[0] - line[1] * middle / spread), float(line[1] / spread)
 
 
 def fit(labelled: DataFrame) -> Field:
     """Fit the field on texts with a label (``text``, ``toxic`` 0 or 1, ``draw`` from 0 on).
 
     Labels belong to whole texts. Tokens get theirs from them: a token of a toxic text is
-    toxic if its word stands almost only in such texts.
+    toxic if it has a feature that marks such texts.
     """
-    keys, marks = _telling_words(labelled)
+    keys = _marks(labelled)
     field = Field(keys, np.zeros(len(keys)), -2.0, np.zeros((2, 2)), (-2.0, 0.0))
     sample = labelled.where(F.col("draw") < FIELD_ROWS).select("text", "toxic").limit(2 * FIELD_ROWS).toPandas()
     if not len(sample) or not len(keys):
         return field
     words = words_of(pa.array(sample.text, pa.string()), NOT_ALNUM)
-    rows, (text, at, real) = field.rows(words.key), stretches(words.first, STRETCH)
-    tags = (np.append(marks, False)[rows] & (sample.toxic.to_numpy()[words.text] == 1)).astype(float)
-    own = np.bincount(rows, tags, len(keys) + 1)
-    seen = np.bincount(rows, minlength=len(keys) + 1) + 1.0
+    rows, label = field.rows(features(words)), sample.toxic.to_numpy(float)
+    tags = ((rows < len(keys)).any(axis=1) & (label[words.text] == 1)).astype(float)
+
+    def by_feature(tokens: np.ndarray) -> np.ndarray:
+        return np.bincount(rows.ravel(), np.repeat(tokens, rows.shape[1]), len(keys) + 1)[:-1]
+    own = by_feature(tags)
+    inside = words.text[1:] == words.text[:-1]
     pairs = np.zeros((2, 2))
-    joined = real[:, 1:]
-    left, right = tags[at][:, :-1][joined].astype(int), tags[at][:, 1:][joined].astype(int)
-    np.add.at(pairs, (left, right), 1)
+    np.add.at(pairs, (tags[:-1][inside].astype(int), tags[1:][inside].astype(int)), 1)
+
+    def step(wanted, expected, bend):
+        """Up the likelihood, by its gradient over its curvature; at most 1, for four features overlap."""
+        return np.clip((wanted - expected) / (bend + 1), -1, 1) / 2
     for _ in range(STEPS):
-        toxic, moves = field.marginals(rows, at, real)
-        expected = np.bincount(rows[at[real]], toxic[real], len(keys) + 1)
-        # Each weight's likelihood gradient, by how often its feature occurs, less a small pull to 0.
-        step = 8 * RATE * (own - expected) / seen
-        field.words += step[:-1] - 0.001 * field.words
-        field.other += step[-1]
-        field.moves += RATE * (pairs - moves) / (pairs.sum(axis=1, keepdims=True) + 1)
-    toxic, _ = field.marginals(rows, at, real)
-    total = np.log(np.bincount(text, toxic.sum(axis=1), len(sample)) + 1e-3)
-    bias, slope, label = -1.0, 1.0, sample.toxic.to_numpy(float)
-    for _ in range(50):  # Newton's method for a logistic curve, held in by a small penalty
-        chance = 1 / (1 + np.exp(-(bias + slope * total)))
-        weight = chance * (1 - chance)
-        slopes = np.array([(label - chance).sum() - 0.01 * bias, ((label - chance) * total).sum() - 0.01 * slope])
-        bend = np.array([[weight.sum() + 0.01, (weight * total).sum()], [(weight * total).sum(), (weight * total**2).sum() + 0.01]])
-        change = np.clip(np.linalg.solve(bend, slopes), -1, 1)
-        bias, slope = bias + change[0], slope + change[1]
-    field.label = float(bias), float(slope)
+        toxic, moves = field.marginals(rows, words.first)
+        unsure = toxic * (1 - toxic)
+        field.weights += step(own, by_feature(toxic), 2 * by_feature(unsure)) - 0.001 * field.weights
+        field.other += step(tags.sum(), toxic.sum(), unsure.sum())
+        field.moves += step(pairs, moves * pairs.sum() / max(moves.sum(), 1), moves)
+    toxic, _ = field.marginals(rows, words.first)
+    field.label = _logistic(np.log(_toxic_share(toxic, words) + 1e-3), label)
     return field
 
 
@@ -138,8 +164,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, id
     an id are scored each by themselves. Other columns are not read, whatever their names.
 
     Words are judged by about SAMPLE_ROWS labelled rows, chosen by id, and the field's
-    weights are fitted on FIELD_ROWS of them. Texts are tagged whole, in stretches of
-    STRETCH words.
+    weights are fitted on FIELD_ROWS of them. Every text is tagged whole, as one chain.
     """
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"),
                              F.coalesce(~training, F.lit(False)).alias("held_out"))
@@ -150,12 +175,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, id
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part.column("text"), NOT_ALNUM)
-                text, at, real = stretches(words.first, STRETCH)
-                toxic, _ = field.value.marginals(field.value.rows(words.key), at, real) if len(at) else (np.zeros((0, STRETCH)), None)
-                score = field.value.score(np.bincount(text, toxic.sum(axis=1), part.num_rows))
-                flat = np.zeros(len(words.key))
-                flat[at[real]] = toxic[real]
-                marked = np.flatnonzero(flat >= 0.5)
+                toxic, _ = field.value.marginals(field.value.rows(features(words)), words.first)
+                score = field.value.score(toxic, words)
+                marked = np.flatnonzero(toxic >= 0.5)
                 opens = np.r_[True, (np.diff(marked) > 1) | (np.diff(words.text[marked]) > 0)][: len(marked)]
                 begin = marked[opens]
                 size = np.diff(np.append(np.flatnonzero(opens), len(marked)))
