@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,57 +20,47 @@ from tokenizers import Tokenizer
 from tessera.llm.storage import stored
 from tessera.llm.tokens import slices
 
-#: What the tokenizer takes for white space (Python's own class has four more characters).
-SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Distinct words whose token ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+#: How byte-level tokenizers split a text before they join bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = ("id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, nth bigint")
 
 
-class _Encoder:
-    """Token ids of texts by a byte-level vocabulary file.
+@lru_cache(2)
+def fast_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a tokenizer file, with the tokenizer's own ids but faster.
 
-    Such a tokenizer never joins a character with white space after it, so a text's ids
-    are those of its words, each with the white space before it. Words recur, so their
-    ids are remembered.
+    Such a file writes each byte as a visible character: those that are visible stand for
+    themselves, the others take the characters from 256 on. Its ids grow with the order in
+    which bytes are joined. Special tokens are left out, as texts hold none.
     """
-
-    known: dict[str, bytes] = {}
-    path = None
-    tokenizer = None
-
-    def __init__(self, path: str):
-        if _Encoder.path != path:
-            _Encoder.tokenizer = Tokenizer.from_file(path)
-            _Encoder.tokenizer.encode_special_tokens = True
-            _Encoder.path, _Encoder.known = path, {}
-        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.cut = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit values."""
-        words = [self.cut(text) for text in texts]
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            _Encoder.known = {}
-            new = set().union(*words)
-        # Plain words, with one space, one line feed or nothing before, are encoded many at once: a line feed
-        # before or after such a word is a token by itself.
-        plain = [word for word in new if (bare := word[1:] if word[0] in " \n" else word) and bare[0] != " " and bare.isprintable()]
-        other = set(new).difference(plain)
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(list(other), add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for at in range(0, len(plain), 20_000):
-            some = plain[at: at + 20_000]
-            joined = "\n".join([word.removeprefix("\n") for word in some]) + "\n "
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            data, ends = ids.tobytes(), 4 * np.flatnonzero(ids == self.line_feed)
-            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist())]))
-        line_feed = np.array([self.line_feed], "<u4").tobytes()
-        self.known.update([(word, line_feed + self.known[word]) for word in plain if word[0] == "\n"])
-        known = self.known
-        return [b"".join(map(known.__getitem__, text)) for text in words]
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    splits = found["pre_tokenizer"] or {}
+    if found["model"]["type"] != "BPE" or splits.get("type") != "ByteLevel" or splits.get("add_prefix_space") or found["normalizer"]:
+        raise ValueError(f"{path} is not a plain byte-level tokenizer")
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(code): code for code in visible}
+    byte |= {chr(256 + at): code for at, code in enumerate(sorted(set(range(256)).difference(visible)))}
+    special = {token["content"] for token in found["added_tokens"]}
+    ranks = {bytes(map(byte.__getitem__, token)): number for token, number in found["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+@lru_cache(2)
+def plain_tokenizer(path: str) -> Tokenizer:
+    made = Tokenizer.from_file(path)
+    made.encode_special_tokens = True
+    return made
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The text's ids by the tokenizer file, as little-endian unsigned 32-bit values."""
+    try:
+        ids = fast_encoding(path).encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # it can't split very long runs of white space
+        ids = plain_tokenizer(path).encode(text, add_special_tokens=False).ids
+    return np.asarray(ids, "<u4")
 
 
 def _pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -76,13 +68,13 @@ def _pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counted = _Encoder(tokenizer), np.zeros(capacity + 1, np.int64)
+        counted = np.zeros(capacity + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
             for rows in slices(batch):
                 made = []
-                for id_, ids in zip(rows.column("id").to_pylist(), encoder.ids(rows.column("text").fill_null("").to_pylist())):
-                    ids += end
+                for id_, text in zip(rows.column("id").to_pylist(), rows.column("text").fill_null("").to_pylist()):
+                    ids = token_ids(text, tokenizer).tobytes() + end
                     total = len(ids) // 4
                     at, piece = 0, 0
                     while at < total:

@@ -2,6 +2,8 @@
 
 import os
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tessera.llm.packing import _Encoder, best_fit, default_tokenizer, pack
+from tessera.llm.packing import best_fit, default_tokenizer, pack, token_ids
 
 if "TOKENIZER_DIR" not in os.environ:
     pytest.skip("TOKENIZER_DIR names no tokenizer folder", allow_module_level=True)
@@ -26,10 +28,14 @@ ODD = st.text(alphabet=st.sampled_from(list("ab'sé1 .!<|>\n\t\r\x0b\x1c\x1f\x85
 
 
 @settings(max_examples=400, deadline=None)
-@given(texts=st.lists(ODD | st.text(max_size=30), max_size=5))
-def test_ids_equal_the_tokenizers(plain, texts):
-    found = [np.frombuffer(x, "<u4").tolist() for x in _Encoder(default_tokenizer()).ids(texts)]
-    assert found == [plain.encode(x, add_special_tokens=False).ids for x in texts]
+@given(text=ODD | st.text(max_size=60))
+def test_ids_equal_the_tokenizers(plain, text):
+    assert token_ids(text, default_tokenizer()).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "end", "x" * 300_000, "\n" * 200_000, "é" * 100_000])
+def test_ids_of_very_long_runs(plain, text):
+    assert token_ids(text, default_tokenizer()).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_every_document_is_packed_whole(spark, plain):
@@ -65,3 +71,21 @@ def test_best_fit_keeps_every_limit(counts, documents, cost):
         assert [at for at, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
         assert sum(n for _, n in pieces) <= 20 and len(pieces) <= documents
         assert sum(n * n for _, n in pieces) <= cost or len(pieces) == 1
+
+
+def fewest_sequences(lengths: tuple[int, ...], capacity: int) -> int:
+    """The least number of sequences, by trying all ways to fill the first one."""
+    if not lengths:
+        return 0
+    first, *others = lengths
+    ways = [chosen for size in range(len(others) + 1) for chosen in combinations(range(len(others)), size)
+            if first + sum(others[i] for i in chosen) <= capacity]
+    return 1 + min(fewest_sequences(tuple(x for i, x in enumerate(others) if i not in chosen), capacity) for chosen in ways)
+
+
+@settings(max_examples=100, deadline=None)
+@given(lengths=st.lists(st.integers(1, 10), max_size=7))
+def test_best_fit_is_near_the_fewest_sequences(lengths):
+    plan = best_fit(Counter(lengths), 10, 10, 100)
+    used = {sequence + i for _, _, count, sequence, _ in plan for i in range(count)}
+    assert len(used) <= fewest_sequences(tuple(sorted(lengths, reverse=True)), 10) + 1
