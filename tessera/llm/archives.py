@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 import zlib
 from bisect import bisect_left
@@ -35,12 +36,12 @@ def url_key(url: str | None) -> str:
     return f"{host}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
 
 
-def _record(row: dict, refers_to: int | None) -> bytes:
+def _record(row: dict, refers_to: int | None, date: str) -> bytes:
     """One capture as a gzip member: WARC headers, HTTP headers and, unless it was seen before, the payload."""
     payload = b"" if refers_to is not None else (row["html"] or "").encode()
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['bytes']}\r\n\r\n".encode() + payload
     url = "".join(c if c > " " else f"%{ord(c):02X}" for c in row["url"] or "")
-    headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+    headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {date}",
                f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha256:{row['digest']}", "Content-Type: application/http;msgtype=response",
                f"Content-Length: {len(block)}"]
     if row["page_id"] is not None:
@@ -72,6 +73,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
               .agg(F.min("page_id").alias("owner"), F.count("*").alias("captures")).where("captures > 1").drop("captures"))
     pages = pages.join(stored(shared, "shared-payloads"), "digest", "left")
 
+    date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _opened(folder)
         system.create_dir(root, recursive=True)
@@ -82,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 out = out or system.open_output_stream(f"{root}/{name}", compression=None)
                 owner = row["owner"]
                 # The owner's own row holds the payload; were it there twice, both would.
-                record = _record(row, None if owner is None or owner == row["page_id"] else owner)
+                record = _record(row, None if owner is None or owner == row["page_id"] else owner, date)
                 out.write(record)
                 rows.append((url_key(row["url"]), name, at, len(record)))
                 at += len(record)

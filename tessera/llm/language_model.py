@@ -123,15 +123,17 @@ def log_likelihoods(model: Model, rows: np.ndarray, first: np.ndarray) -> np.nda
     fit = model.emit[rows[at]]
     through = np.broadcast_to(np.eye(STATES), (len(text), STATES, STATES)).copy()
     scale = np.zeros(len(text))
+    nth = np.arange(len(text)) - np.searchsorted(text, text)
     for step in range(at.shape[1]):
         on = real[:, step]
-        moved = (through @ model.move) * fit[:, step, None, :]
+        moved = through @ model.move
+        if step == 0:  # nothing comes before a text's first token
+            moved[nth == 0] = model.start
+        moved *= fit[:, step, None, :]
         total = moved.max(axis=(1, 2))
         through[on] = moved[on] / total[on, None, None]
         scale[on] += np.log10(total[on])
-    nth = np.arange(len(text)) - np.searchsorted(text, text)
-    # The start is the state before the first token: a move from it must give ``start``.
-    now = np.broadcast_to(np.linalg.solve(model.move.T, model.start), (len(first) - 1, STATES)).copy()
+    now = np.full((len(first) - 1, STATES), 1 / STATES)
     result = np.zeros(len(first) - 1)
     order = np.argsort(nth, kind="stable")
     for some in np.split(order, np.flatnonzero(np.diff(nth[order])) + 1) if len(order) else []:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -15,35 +15,56 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: Elements whose text is never part of the article.
 SKIPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "header", "footer", "aside", "form", "button",
            "select", "textarea", "iframe", "svg", "object", "dialog", "menu"}
-#: Words in a class, id or role that mark what stands around an article.
-AROUND = re.compile(
-    r"(?:^|[-_ ])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"
-    r"share|sharing|social|sidebar|side|widget|related|recommend\w*|nav\w*|menu|breadcrumbs?|pagination|pager|header|masthead|"
-    r"footer|foot|comments?|respond|replies|disqus|login|search|toolbar|contentinfo|complementary)(?=$|[-_ \d])", re.I)
+#: Words that name, in a class, id or role, what stands around an article.
+AROUND = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+          "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "login", "masthead", "menu", "modal",
+          "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo", "recommended",
+          "related", "replies", "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
+          "toolbar", "widget", "widgets"}
+#: Words that such names are joined with, as in "site-header" or "related-posts".
+JOINED = {"area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "form", "inner", "items", "left", "links", "list",
+          "main", "page", "posts", "primary", "right", "secondary", "section", "site", "top", "wrapper"}
+#: What a head holds; anything else ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: What an opening tag ends if it is still open (end tags that may be left out).
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
+#: A neighbouring path joins the content if its blocks score at least this share of the content's.
+LEAST_SCORE = 0.5
+#: A path is a list of links if they hold more of its text than this.
+MOST_LINKED = 0.5
 _PUNCTUATION = re.compile(r"[.,;:!?…。、！？]")
 
 
+def stands_around(marks: str) -> bool:
+    """Whether a class, id or role says that an element isn't part of the article.
+
+    Whole names count: "cookie-notice" does, "side-effects" doesn't.
+    """
+    names = [set(re.split("[-_]", name)) for name in marks.lower().split()]
+    return any(name & AROUND and name <= AROUND | JOINED for name in names)
+
+
 class _Blocks(HTMLParser):
-    """A page's text blocks in order, each with its tag path."""
+    """A page's text blocks in order, each with its tag path and how much of it is link text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
         self.pieces: list[str] = []
         self.path: tuple[str, ...] = ()
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((self.path, text))
-        self.pieces = []
+            self.blocks.append((self.path, text, self.linked))
+        self.pieces, self.linked = [], 0
 
     def close_to(self, at: int) -> None:
         if any(tag not in INLINE for tag, _ in self.open[at:]):
@@ -51,6 +72,8 @@ class _Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD and any(name == "head" for name, _ in self.open):
+            self.handle_endtag("head")
         if tag not in INLINE:
             self.end_block()
             # A block tag ends an open paragraph, with the inline tags inside it.
@@ -68,7 +91,7 @@ class _Blocks(HTMLParser):
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" for name, _ in attrs)
         skipped = bool(self.open) and self.open[-1][1] or hidden or tag in SKIPPED
-        skipped = skipped or tag not in ("html", "body", "article", "main") and bool(marks and AROUND.search(marks))
+        skipped = skipped or tag not in ("html", "body", "article", "main") and stands_around(marks)
         self.open.append((tag, skipped))
 
     def handle_startendtag(self, tag, attrs):
@@ -85,32 +108,41 @@ class _Blocks(HTMLParser):
             if not self.pieces:
                 self.path = tuple(tag for tag, _ in self.open if tag not in INLINE)
             self.pieces.append(data)
+            if any(tag == "a" for tag, _ in self.open):
+                self.linked += len("".join(data.split()))
 
 
-def _container(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
-    """The path below which the main text stands.
+def _content(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
+    """The tag paths whose blocks make up the main text.
 
-    Each tag path scores its text length and its punctuation. Scores are smoothed by
-    giving half of them to the path above, where sibling paths fuse; the path with the
-    best smoothed score is the container, moved up while that fuses in more than a
-    threshold of its own score.
+    Every path scores the text outside links and the punctuation of its blocks. Scores are
+    smoothed over a path's blocks and fused with those of paths beside it: starting at the
+    best one, the container grows to the next element above as long as what that adds
+    scores well enough for its number of blocks, or is only headings, or belongs to the
+    same ``article``. Of the paths in it, those whose text is mostly links are left out.
+    Blocks with equal tag paths are judged as one.
     """
-    own: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text in blocks:
-        own[path] += len(text) + 10 * len(_PUNCTUATION.findall(text))
-    below: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, score in own.items():
-        for depth in range(len(path) + 1):
-            below[path[:depth]] += score
-    for mark in ("article", "main"):
-        marked = [path for path in below if path and path[-1] == mark]
-        if marked:
-            return max(marked, key=below.get)
-    best = max(own, key=own.get)
-    for depth in range(len(best) - 1, 0, -1):
-        if below[best[:depth]] > 1.05 * below[best] and best[depth - 1] != "html":
-            best = best[:depth]
-    return best
+    score: dict[tuple[str, ...], float] = defaultdict(float)
+    count, linked, size = Counter(), Counter(), Counter()
+    for path, text, links in blocks:
+        score[path] += max(0, len(text) - links) + 10 * len(_PUNCTUATION.findall(text))
+        count[path] += 1
+        linked[path] += links
+        size[path] += len("".join(text.split()))
+    paths = {path for path in score if linked[path] <= MOST_LINKED * size[path]}
+    if not paths:
+        return set()
+    top = max(sorted(paths), key=score.get)[:-1]
+    inside = {path for path in paths if path[: len(top)] == top}
+    while top:
+        top = top[:-1]
+        wider = {path for path in paths if path[: len(top)] == top}
+        added = [path for path in wider - inside if not HEADINGS.intersection(path)]
+        mean = [sum(score[path] for path in some) / max(1, sum(count[path] for path in some)) for some in (added, inside)]
+        if added and "article" not in top and mean[0] < LEAST_SCORE * mean[1]:
+            break
+        inside = wider
+    return inside
 
 
 def main_text(html: str | None) -> str:
@@ -119,18 +151,16 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    if not parser.blocks:
-        return ""
-    top = _container(parser.blocks)
-    return "\n\n".join(text for path, text in parser.blocks if path[: len(top)] == top)
+    content = _content(parser.blocks)
+    return "\n\n".join(text for path, text, _ in parser.blocks if path in content)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add each page's main text and its length in code points (``text``, ``n_chars``).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments go;
-    of the rest, the blocks below the best tag path stay, short ones too. Null, empty and
-    text-free pages give "". Input columns named text or n_chars are replaced.
+    of the rest, the blocks on the best tag paths stay, short ones too. Null, empty and
+    text-free pages give "". Every row is read by itself, so repeated rows get equal texts. Input columns named text or n_chars are replaced.
     """
     others = [c for c in pages.columns if c not in ("text", "n_chars")]
     page = pages.select(F.struct(*[F.col(f"`{c}`") for c in others if c != html_column]).alias("row"), F.col(html_column).alias("html"))
