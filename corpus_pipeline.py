@@ -28,8 +28,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
-    return _with_ids(docs, similar_groups(docs, size=5, percent=80).where("kept"), "left_semi")
+    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id.
+
+    Rows that repeat it are copies too: one of them stays.
+    """
+    kept = _with_ids(docs, similar_groups(docs, size=5, percent=80).where("kept"), "left_semi")
+    several = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if several.isEmpty():
+        return kept
+    # Only rows that share their id with others need to meet.
+    return _with_ids(kept, several, "left_anti").unionByName(_with_ids(kept, several, "left_semi").dropDuplicates())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
