@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 _OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -19,22 +19,55 @@ def _reject_empty_files(spark: SparkSession, path: str) -> None:
                 raise ValueError(f"{file.getPath()} is not one JSON array: it is empty")
 
 
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The files' texts cut at every "}", each piece with how deep in objects it begins.
+
+    Whether a "}" or "{" counts depends on whether it stands in a string, which the number
+    of quotes before it in the file tells.
+    """
+    order = Window.partitionBy("file").orderBy("block", "at")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = spark.read.option("lineSep", "}").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("size"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("piece"))
+    # Without escaped characters, quotes only open and close strings.
+    bare = F.regexp_replace("piece", r"(?s)\\.", "")
+    pieces = pieces.withColumn("bare", F.when(F.contains("piece", F.lit("\\")), bare).otherwise(F.col("piece")))
+    quotes = F.length("bare") - F.length(F.replace("bare", F.lit('"'), F.lit("")))
+    pieces = (pieces.withColumn("quotes", quotes)
+              .withColumn("in_string", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1))
+    outside = F.regexp_replace(F.when(F.col("in_string"), F.regexp_replace("bare", '^[^"]*"?', "")).otherwise(F.col("bare")), '"[^"]*(?:"|$)', "")
+    opened = F.length(outside) - F.length(F.replace(outside, F.lit("{"), F.lit("")))
+    closed = F.when(F.col("in_string") == (F.col("quotes") % 2 == 1), 1).otherwise(0)
+    return (pieces.withColumn("change", opened - closed)
+            .withColumn("depth", F.coalesce(F.sum("change").over(before), F.lit(0)))
+            .withColumn("element", F.count_if((F.col("depth") <= 0) & ~F.col("in_string")).over(order)))
+
+
 def read_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Objects of a JSON array file as typed rows, fields matched by name.
 
-    Extra keys are ignored, a missing key or JSON null gives null. A file that is
-    not exactly one JSON array fails the job: an empty file, a single object, a
-    second array or any text after the first. One task reads each file whole, so
-    large inputs should come as many files.
+    Extra keys are ignored, a missing key or JSON null gives null. A file that is not
+    exactly one JSON array of objects fails the job: an empty file, a single object, a
+    second array or any text after the first.
+
+    Files of any size are read, in pieces by many tasks. One task puts a file's pieces in
+    order, on disk if need be, and no more than one object is held as a text.
     """
     _reject_empty_files(spark, path)
-    text = F.ltrim(F.col("value"), F.lit("﻿"))
-    # A parser stops at the end of the first value. Inside brackets, whatever follows it
-    # is either a syntax error or a further element; inside an object it needs a name.
-    # No text can continue both, so a file that passes both holds one value.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    is_array = F.json_array_length(text).isNotNull()
-    checked = F.when(alone & is_array, F.concat(F.lit('{"rows":'), text, F.lit("}"))).otherwise(
-        F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(" is not one JSON array"))))
-    rows = F.from_json(checked, StructType().add("rows", ArrayType(schema)), _OPTIONS)["rows"]
-    return spark.read.text(path, wholetext=True).select(F.inline(rows))
+    pieces = F.transform(F.sort_array(F.collect_list(F.struct("block", "at", "piece"))), lambda part: part["piece"])
+    elements = (_pieces(spark, path).groupBy("file", "element").agg(
+        F.array_join(pieces, "}").alias("text"), F.min("depth").alias("depth"), F.first("size").alias("size"),
+        F.sum(F.octet_length("piece") + 1).alias("bytes")))
+    # What stands before an object, and after the last one. A byte order mark may begin the file.
+    space, first = r"[ \t\r\n]*", F.col("element") == 1
+    begins = F.when(first, F.rlike("text", F.lit(rf"^\x{{FEFF}}?{space}\[{space}\{{"))).otherwise(F.rlike("text", F.lit(rf"^{space},{space}\{{")))
+    ends = F.when(first, F.rlike("text", F.lit(rf"^\x{{FEFF}}?{space}\[{space}\]{space}$"))).otherwise(F.rlike("text", F.lit(rf"^{space}\]{space}$")))
+    whole = Window.partitionBy("file")
+    elements = elements.withColumns({"begins": begins, "ends": ends}).withColumns({
+        "all_ends": F.count_if("ends").over(whole), "left": F.col("size") - F.sum("bytes").over(whole)})
+    # Each piece but the last had a "}" after it; readers drop a byte order mark of three bytes.
+    right = (F.col("begins") | F.col("ends")) & (F.col("depth") >= 0) & (F.col("all_ends") == 1) & F.col("left").isin(-1, 2)
+    checked = F.when(right, F.col("begins")).otherwise(F.raise_error(F.concat("file", F.lit(" is not one JSON array"))))
+    text = F.concat(F.regexp_replace("text", r"^[^{]*", ""), F.lit("}"))
+    return elements.where(checked).select(F.from_json(text, schema, _OPTIONS).alias("row")).select("row.*")

@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -74,3 +75,34 @@ def test_json_array_with_byte_order_mark_and_line_breaks(spark, workdir):
     schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
     rows = read_json_array(spark, workdir + "/k", schema).collect()
     assert [tuple(r) for r in rows] == [(1, None), (None, "a")]
+
+
+ODD_OBJECTS = [{"id": 1, "name": 'a "quoted" } brace { and \\'}, {"id": 2}, {"name": "\\\\"}, {"id": 3, "deep": {"x": [{"y": "}{"}, {}]}, "name": "end"},
+               {"id": None, "name": "ключ\n\t "}, {"id": 5, "name": "{" * 50}]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+@pytest.mark.parametrize("block", [None, 64])
+def test_json_arrays_with_braces_in_texts_and_nested_objects(spark, workdir, indent, block):
+    objects = ODD_OBJECTS * 7
+    for name, some in (("a", objects), ("b", objects[:1]), ("c", [])):
+        with open(f"{workdir}/{name}.json", "w", encoding="utf-8-sig" if name == "b" else "utf-8") as file:
+            json.dump(some, file, indent=indent, ensure_ascii=bool(indent))
+    # Small blocks make several tasks read one file.
+    if block:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        rows = read_json_array(spark, workdir, StructType.fromDDL("id bigint, name string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    key = lambda pair: (str(pair[0]), str(pair[1]))
+    assert sorted(map(tuple, rows), key=key) == sorted([(x.get("id"), x.get("name")) for x in objects + objects[:1]], key=key)
+
+
+@pytest.mark.parametrize("text", ['{"id": 1}', '[{"id": 1}] [{"id": 2}]', '[{"id": 1}]}', '[{"id": 1}', '[{"id": 1}, {"id": 2', '[{"id": 1}] x',
+                                  '[{"id": 1} {"id": 2}]', '[{"id": 1},]', '[1, 2]', " ", '[{"id": 1}}]', '"[{}]"', '[{"id": "]}'])
+def test_arrays_cut_short_or_followed_by_more_fail(spark, workdir, text):
+    with open(f"{workdir}/x.json", "w") as file:
+        file.write(text)
+    with pytest.raises(Exception, match="not one JSON array|MALFORMED"):
+        read_json_array(spark, workdir, StructType.fromDDL("id bigint")).collect()
