@@ -95,3 +95,7 @@ def diagonal_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def census_income_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return income_model(_census(spark, tables_dir))
+
+
+def census_population_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.population_estimate(_census(spark, tables_dir))

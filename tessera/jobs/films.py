@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import films as plan
 from tessera.plans import rentals as rentals_plan
-from tessera.plans import suggestions
+from tessera.plans import revenue, suggestions
 from tessera.session import materialize, scratch_dir
 from tessera.sources.tables import read_table
 
@@ -137,3 +137,11 @@ def nearest_films(spark: SparkSession, tables_dir: str) -> DataFrame:
 def actor_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distances from the actor with the largest id."""
     return suggestions.actor_distance(_t(spark, tables_dir, "actor"), _t(spark, tables_dir, "film_actor"), _t(spark, tables_dir, "film"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.customer_retention(_t(spark, tables_dir, "rental"))
+
+
+def store_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.store_revenue_report(*[_t(spark, tables_dir, name) for name in ("rental", "inventory", "film", "category")])

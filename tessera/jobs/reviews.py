@@ -96,3 +96,7 @@ def app_rating_watch_stream(spark: SparkSession, tables_dir: str, store: str | N
     store = store or scratch_dir(spark, "rating-windows")
     watch_ratings(spark, table_path(tables_dir, "app_reviews"), _reviews(spark, tables_dir).schema, store).awaitTermination()
     return current_windows(spark, store)
+
+
+def review_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.complaint_words(_reviews(spark, tables_dir))

@@ -271,3 +271,23 @@ def census_diagonal_product(census: DataFrame, by: str = "race") -> DataFrame:
     """
     order = [F.col(c).asc_nulls_last() for c in INTEGER_COLUMNS]
     return diagonal_product(census.where(F.col(by).isNotNull()), [by], order, INTEGER_COLUMNS)
+
+
+def population_estimate(census: DataFrame) -> DataFrame:
+    """People and high earners in the population, for each sex, race and education and all subtotals.
+
+    A record stands for ``fnlwgt`` people. Subtotals have null in the columns they sum
+    over. Records without a weight or salary are left out.
+    """
+    known = census.where("fnlwgt is not null and salary is not null")
+    people, rich = F.sum("fnlwgt"), F.sum(F.when(_is_high(), F.col("fnlwgt")).otherwise(0))
+    return known.cube("sex", "race", "education").agg(
+        F.count(F.lit(1)).alias("records"), people.alias("people"), rich.alias("high_earners"), F.try_divide(rich, people).alias("share"))
+
+
+POPULATION_ESTIMATE_SQL = """
+select sex, race, education, count(*)::bigint as records, sum(fnlwgt)::bigint as people,
+       coalesce(sum(fnlwgt) filter (where salary = '>50K'), 0)::bigint as high_earners,
+       coalesce(sum(fnlwgt) filter (where salary = '>50K'), 0) / nullif(sum(fnlwgt), 0) as share
+from census where fnlwgt is not null and salary is not null group by cube (sex, race, education)
+"""

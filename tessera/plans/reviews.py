@@ -8,7 +8,7 @@ Per-app sequence work therefore goes through the range-segmented operators in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -264,3 +264,37 @@ select * exclude (rn) from (
 union all
 select * from app_reviews where review_id is null
 """
+
+
+def complaint_words(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """For each app the ``k`` words whose share of its bad reviews (score 1 or 2) most exceeds that of the others.
+
+    Of re-scraped reviews the latest counts. Words are runs of letters, numbers and '_' in
+    the cleaned content, in lower case, and count once per review. Within an app shares
+    compare as whole numbers, so rounding decides no tie; ties go by word.
+    """
+    rated = latest_scrape(reviews).where("app_id is not null and score is not null").select(
+        "app_id", (F.col("score") <= 2).alias("bad"), F.lower(strip_symbols("content")).alias("content"))
+    totals = rated.groupBy("app_id").agg(F.count_if("bad").alias("all_bad"), F.count_if(~F.col("bad")).alias("all_other"))
+    words = rated.select("app_id", "bad", F.explode(F.array_distinct(F.regexp_extract_all("content", F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))).alias("word"))
+    held = words.groupBy("app_id", "word").agg(F.count_if("bad").alias("in_bad"), F.count_if(~F.col("bad")).alias("in_other"))
+    gap = F.col("in_bad").cast("decimal(19,0)") * F.col("all_other") - F.col("in_other").cast("decimal(19,0)") * F.col("all_bad")
+    order = Window.partitionBy("app_id").orderBy(F.desc("gap"), "word")
+    return (held.join(totals, "app_id").withColumn("gap", gap).where("gap > 0")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("app_id", "rank", "word", (F.col("in_bad") / F.col("all_bad")).alias("bad_share"),
+                    (F.col("in_other") / F.col("all_other")).alias("other_share")))
+
+
+COMPLAINT_WORDS_SQL = f"""
+with r as (
+  select row_number() over () as n, app_id, score <= 2 as bad, lower(regexp_replace(content, '[^{_KEPT}]', '', 'g')) as content
+  from ({LATEST_SCRAPE_SQL}) where app_id is not null and score is not null),
+t as (select app_id, count(*) filter (where bad) as all_bad, count(*) filter (where not bad) as all_other from r group by all),
+w as (select distinct n, app_id, bad, unnest(regexp_extract_all(content, '[\\p{{L}}\\p{{N}}_]+')) as word from r),
+h as (select app_id, word, count(*) filter (where bad) as in_bad, count(*) filter (where not bad) as in_other from w group by all),
+g as (select *, in_bad::hugeint * all_other - in_other::hugeint * all_bad as gap from h join t using (app_id))
+select app_id, row_number() over (partition by app_id order by gap desc, word)::int as rank, word,
+       in_bad / all_bad as bad_share, in_other / all_other as other_share
+from g where gap > 0 qualify rank <= 10
+"""
