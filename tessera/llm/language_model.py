@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.chains import forward_backward, stretches
+from tessera.llm.chains import borders, forward_backward, stretches
 from tessera.llm.storage import stored
 from tessera.llm.tokens import Words, slices, words_of
 
@@ -19,7 +19,7 @@ STATES = 4
 OWN_WORDS = 8_192
 #: Words whose counts every task holds (4 MB); the rarer ones are looked up by a join.
 COUNTED_WORDS = 1 << 18
-#: Training chains, and rows of the bounded sample on which states are first told apart.
+#: Tokens worked through side by side, and about how many texts states are first told apart on.
 CHAIN, SAMPLE_ROWS, SAMPLE_PASSES, PASSES = 256, 1_000, 12, 2
 
 _END = np.uint64(0)
@@ -64,13 +64,29 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _least_count(counts: DataFrame) -> int:
+    """The least count that no more than COUNTED_WORDS words reach.
+
+    Words share few different counts, so only those are looked at here.
+    """
+    words, least = 0, 2**62
+    for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        words += row.words
+        if words > COUNTED_WORDS:
+            break
+        least = row.n
+    return least
+
+
 def _expected(model: Model, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected emissions, moves and starts of a set of texts."""
-    _, at, real = stretches(first, CHAIN)
+    """Expected emissions, moves and starts of a set of texts, each one chain however long."""
+    text, at, real = stretches(first, CHAIN)
     symbols = rows[at]
-    share, moves = forward_backward(model.start, model.move, model.emit[symbols], real)
+    fit = model.emit[symbols]
+    before, after = borders(model.start, model.move, fit, real, text)
+    share, moves = forward_backward(before, model.move, fit, real, after)
     emissions = np.stack([np.bincount(symbols[real], share[:, :, k][real], OWN_WORDS + 1) for k in range(STATES)], axis=1)
-    return emissions, moves, share[:, 0].sum(axis=0)
+    return emissions, moves, share[np.append(True, text[1:] != text[:-1])[: len(text)], 0].sum(axis=0)
 
 
 def _model(emissions: np.ndarray, moves: np.ndarray, starts: np.ndarray) -> Model:
@@ -84,7 +100,7 @@ def _model(emissions: np.ndarray, moves: np.ndarray, starts: np.ndarray) -> Mode
 def train(texts: DataFrame, vocabulary) -> Model:
     """Baum-Welch: states are told apart on a bounded sample, then trained on all texts."""
     draw = np.random.default_rng(3)
-    sample = texts.sample(0.2, seed=5).limit(SAMPLE_ROWS).toPandas().text
+    sample = texts.sample(min(1.0, SAMPLE_ROWS / max(1, texts.count())), seed=5).toPandas().text
     parts = []  # The sample is worked through in slices too: the sums of a long text's tokens take much memory.
     for part in slices(pa.RecordBatch.from_arrays([pa.array(sample, pa.string())], ["text"])):
         keys, first = _tokens(words_of(part.column("text"), lower=True))
@@ -167,7 +183,7 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     taught = texts.where("not held_out").select("text")
     counts = stored(_word_counts(taught), "word-counts")
     seen = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COUNTED_WORDS).toPandas()
+    common = counts.where(F.col("n") >= _least_count(counts)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     keys = common.word.to_numpy(np.int64).view(np.uint64)
     number, order = common.n.to_numpy(np.int64), np.argsort(keys)
     # An unused key keeps the tables filled when there is nothing to learn from.

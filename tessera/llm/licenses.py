@@ -19,24 +19,63 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-#: Notices and license texts. ``[...]`` may be missing; ``{n}`` stands for 1 to n words.
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+    "conditions are met [1] redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+    "the following disclaimer in the documentation and or other materials provided with the distribution ")
+_BSD_DISCLAIMER = (
+    "this software is provided by {8} as is and any express or implied warranties including but not limited to the implied warranties "
+    "of merchantability and fitness for a particular purpose are disclaimed in no event shall {8} be liable for any direct indirect "
+    "incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services "
+    "loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict "
+    "liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+    "possibility of such damage")
+_GNU_TERMS = (
+    "[is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability "
+    "or fitness for a particular purpose]")
+
+#: Whole license texts, standard file headers and one-line notices, by label. ``[...]`` may
+#: be missing; ``{n}`` stands for 1 to n words. Texts begin at their first telling word.
 TEMPLATES = {
-    "apache-2": "licensed under the apache license version 2 [0] [the license]",
-    "bsd-2-clause": "redistribution and use in source and binary forms with or without modification are permitted "
-                    "provided that the following conditions are met [1] redistributions of source code must retain the above "
-                    "copyright notice this list of conditions and the following disclaimer [2] redistributions in binary form "
-                    "must reproduce the above copyright notice this list of conditions and the following disclaimer in the "
-                    "documentation and or other materials provided with the distribution this software is provided by",
-    "cc-by": "licensed under [a] [the] creative commons attribution {2} [international] license",
-    "cc-by-nc": "licensed under cc by nc {2}",
-    "gpl": "[this work is] licensed under the gnu general public license [version {1}]",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-           "granted provided that the above copyright notice and this permission notice appear in all copies",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-           "documentation files the software to deal in the software without restriction including without limitation the "
-           "rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "unlicense": "this is free and unencumbered software released into the public domain",
+    "apache-2": [
+        "licensed under the apache license version 2 [0] [the license]",
+        "licensed to {6} under one or more contributor license agreements [see the notice file distributed with this work for "
+        "additional information regarding copyright ownership] {6} licenses this file to you under the apache license version 2 0"],
+    "bsd-2-clause": [_BSD_CONDITIONS + _BSD_DISCLAIMER],
+    "bsd-3-clause": [
+        _BSD_CONDITIONS + "[3] neither the name of {8} nor the names of [its] [other] contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission " + _BSD_DISCLAIMER],
+    "cc-by": ["licensed under [a] [the] creative commons attribution {2} [international] license"],
+    "cc-by-nc": ["licensed under cc by nc {2}"],
+    "gpl": [
+        "licensed under the gnu general public license [version {1}]",
+        "free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
+        "free software foundation either version {1} of the license or at your option any later version [{4}] " + _GNU_TERMS],
+    "isc": [
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted provided "
+        "that the above copyright notice and this permission notice appear in all copies the software is provided as is and {4} "
+        "disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness in no "
+        "event shall {4} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from "
+        "loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in "
+        "connection with the use or performance of this software"],
+    "lgpl": [
+        "free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
+        "published by the free software foundation either version {1} [{1}] of the license or at your option any later version [{4}] "
+        "[is distributed in the hope that it will be useful] [but without any warranty]"],
+    "mit": [
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge "
+        "publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do "
+        "so subject to the following conditions the above copyright notice and this permission notice [including the next paragraph] "
+        "shall be included in all copies or substantial portions of the software the software is provided as is without warranty of any "
+        "kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and "
+        "noninfringement in no event shall the {6} be liable for any claim damages or other liability whether in an action of contract "
+        "tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software"],
+    "mpl-2": [
+        "source code form is subject to the terms of the mozilla public license v 2 0 [if a copy of the mpl was not distributed with "
+        "this file you can obtain one at]"],
+    "unlicense": ["free and unencumbered software released into the public domain"],
 }
 
 
@@ -95,7 +134,7 @@ def _phrase_places(words: Words, phrase: str) -> np.ndarray:
 
 
 def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """Which licenses each text names (``phrases``) or quotes (``templates``).
 
     Words are runs of letters, digits and non-ASCII characters, A-Z as a-z. Returns
@@ -110,13 +149,11 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = {label: Automaton(template) for label, template in templates.items()}
-        openings: dict[int, list[str]] = {}
-        for label, automaton in automata.items():
+        openings: dict[int, list[tuple[str, Automaton]]] = {}
+        for label, automaton in [(label, Automaton(template)) for label, some in templates.items() for template in some]:
             for key in automaton.first:
-                openings.setdefault(key, []).append(label)
+                openings.setdefault(key, []).append((label, automaton))
         opening_keys = np.array(list(openings), np.uint64)
-        longest = {label: len(automaton.steps) for label, automaton in automata.items()}
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part.column("text"), NOT_ALNUM, lower=True)
@@ -130,9 +167,9 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
                         base[text].add(label)
                 for at in np.flatnonzero(np.isin(words.key, opening_keys)):
                     text = words.text[at]
-                    for label in openings[int(words.key[at])]:
-                        end = min(words.first[text + 1], at + longest[label])
-                        if label not in found[text] and automata[label].accepts(words.key[at:end]):
+                    for label, automaton in openings[int(words.key[at])]:
+                        end = min(words.first[text + 1], at + len(automaton.steps))
+                        if label not in found[text] and automaton.accepts(words.key[at:end]):
                             found[text].add(label)
                 at = np.sort(np.concatenate(places))
                 n_base = np.bincount(words.text[at], minlength=count)

@@ -80,10 +80,11 @@ def _seconds(df: DataFrame) -> float:
 def cascade_order(documents: DataFrame, text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules, most rejections per second of work first.
 
-    Both are measured on at most ``sample_rows`` random rows that pass the base rules.
+    Both are measured on about ``sample_rows`` random rows, those that pass the base rules.
     The order changes how long texts take to be judged, never the verdicts.
     """
-    sample = text_statistics(documents.select(text_column).sample(0.1, seed=1).limit(sample_rows), text_column)
+    share = min(1.0, sample_rows / max(1, documents.count()))
+    sample = text_statistics(documents.select(text_column).sample(share, seed=1), text_column)
     sample = stored(sample.where(~base_failed()), "rule-sample")
     idle = _seconds(sample.agg(F.count("*")))
     gain = {}

@@ -11,7 +11,7 @@ import pytest
 from tessera.llm.archives import read_archives, url_key, write_archives
 from tessera.llm.contamination import find_leaks
 from tessera.llm.language_model import score_texts
-from tessera.llm.licenses import Automaton, find_licenses
+from tessera.llm.licenses import TEMPLATES, Automaton, find_licenses
 from tessera.llm.near_duplicates import similar_groups
 from tessera.llm.pages import main_text
 from tessera.llm.passages import remove_repeats
@@ -112,6 +112,25 @@ def test_license_phrases_and_templates(spark):
     assert [got[i].labels for i in range(1, 5)] == ["", "gpl", "", ""] and got[3].first_word is None
 
 
+def filled_in(template: str) -> str:
+    """A text that the template describes, without its optional parts."""
+    while "[" in template:
+        template = re.sub(r"\[[^\[\]]*\]", "", template)
+    return " ".join(re.sub(r"\{\d+\}", "Someone", template).upper().split())
+
+
+def test_whole_license_texts_are_found_and_cut_ones_are_not(spark):
+    whole = [(label, filled_in(template)) for label, some in TEMPLATES.items() for template in some]
+    texts = [f"Copyright 2020. {text}. The end." for _, text in whole] + [text.rsplit(" ", 1)[0] for _, text in whole]
+    got = by_id(find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [label in got[i].labels.split(",") for i, (label, _) in enumerate(whole)] == [True] * len(whole)
+    cut = {label for i, (label, _) in enumerate(whole, len(whole)) if label in got[i].labels.split(",")}
+    assert cut <= {"apache-2", "cc-by-nc"}  # what is left of these still holds a phrase or notice
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+              "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    assert find_licenses(spark.createDataFrame([(1, notice)], "doc_id bigint, text string")).first().labels == "gpl"
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     draw = random.Random(2)
     kinds = [[f"{kind}{i}" for i in range(60)] for kind in "abc"]
