@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from tessera.llm.tokens import Words, slices, words_of
 
 #: Words of the phrases that are counted to find windows worth comparing.
 PHRASE = 12
+#: Text that one automaton is made for; a longer text stands alone.
+SHARD_BYTES = 4 << 20
 
 
 def _best(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
@@ -63,23 +66,78 @@ def _candidates(words: Words, window: int, table: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fits)[in_filter(table, least[fits].view(np.int64))]
 
 
-def _first_places(documents: DataFrame, window: int, table) -> DataFrame:
-    """(id, starts): where each candidate word sequence first stands, ordered by id and start."""
+def _in_shards(texts: DataFrame) -> DataFrame:
+    """Stored ``texts`` with a number per row and the shard it is in, about SHARD_BYTES of text."""
+    numbered = texts.withColumn("place", F.monotonically_increasing_id())
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, limit=SHARD_BYTES):
+                shard = pa.repeat(part.column("place")[0], part.num_rows)
+                yield pa.RecordBatch.from_arrays([*part.columns, shard], [*part.schema.names, "shard"])
+    schema = StructType([*numbered.schema.fields, StructField("shard", LongType())])
+    return stored(numbered.mapInArrow(deal, schema), "texts-in-shards")
+
+
+def _recurring_windows(texts: DataFrame, window: int, table) -> DataFrame:
+    """(shard, place, start, stays): one place per shard for each window that stands twice or more.
+
+    ``stays`` marks the window's first place of all.
+    """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SHARD_BYTES):
                 words = words_of(part.column("text"))
                 at = _candidates(words, window, table.value)
-                keys, start = words.runs(window)[at].view(np.int64), words.place()[at]
-                ids = part.column("id").to_numpy()[words.text[at]]
-                order = np.lexsort((start, ids, keys))
-                order = order[np.r_[True, keys[order][1:] != keys[order][:-1]]] if len(order) else order
+                if not len(at):
+                    continue
+                keys, start, text = words.runs(window)[at].view(np.int64), words.place()[at], words.text[at]
+                ids, place, shard = (part.column(c).to_numpy()[text] for c in ("id", "place", "shard"))
+                order = np.lexsort((start, place, ids, shard, keys))
+                keys, shard = keys[order], shard[order]
+                new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (shard[1:] != shard[:-1])])
+                least = order[new]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[order]), pa.array(ids[order]), pa.array(start[order].astype(np.int32))],
-                    ["sequence", "id", "start"])
-    return (documents.mapInArrow(places, "sequence bigint, id bigint, start int")
-            .groupBy("sequence").agg(F.min("id").alias("id"), F.min_by("start", "id").alias("start"))
-            .groupBy("id").agg(F.collect_list("start").alias("starts")))
+                    [pa.array(keys[new]), pa.array(shard[new]), pa.array(ids[least]), pa.array(place[least]),
+                     pa.array(start[least].astype(np.int32)), pa.array(np.diff(np.append(new, len(keys))))],
+                    ["sequence", "shard", "id", "place", "start", "times"])
+    found = stored(texts.mapInArrow(places, "sequence bigint, shard bigint, id bigint, place bigint, start int, times bigint"), "windows")
+    recurring = (found.groupBy("sequence")
+                 .agg(F.sum("times").alias("times"), F.min_by("place", "id").alias("first"))
+                 .where("times > 1").select("sequence", "first"))
+    return found.join(recurring, "sequence").select("shard", "place", "start", (F.col("place") == F.col("first")).alias("stays"))
+
+
+def _symbols(words: Words) -> str:
+    """Two characters per word, from its key, so that automata stay small."""
+    return (words.key & np.uint64(0xFFFF)).astype("<u2").tobytes().decode("latin-1")
+
+
+def _occurrences(words: Words, window: int, known: np.ndarray) -> np.ndarray:
+    """First words of all windows equal to one of the ``known`` windows, given by first word, ascending.
+
+    Neighbouring windows form passages. The automaton holds a phrase from each passage so
+    often that every window has one whole, and finds them all in one run over the texts;
+    the windows around a phrase are then compared by key.
+    """
+    size = min(PHRASE, window)
+    step = window - size + 1
+    opens = np.r_[True, np.diff(known) != 1]
+    closes = np.r_[opens[1:], True]
+    into = known - np.maximum.accumulate(np.where(opens, known, 0))
+    line = _symbols(words)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for at in known[(into % step == 0) | closes].tolist():
+        automaton.add_word(line[2 * at: 2 * (at + size)])
+    automaton.make_automaton()
+    ends = np.fromiter((end for end, _ in automaton.iter(line)), np.int64) + 1
+    phrases = ends[ends % 2 == 0] // 2 - size
+    keys, fits = words.runs(window), words.fits(window)
+    near = np.zeros(len(keys) + window, bool)
+    for back in range(step):
+        near[phrases[phrases >= back] - back] = True
+    near = np.flatnonzero(near[: len(keys)] & fits)
+    return near[np.isin(keys[near], keys[known])]
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -93,56 +151,53 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     joined by one space), replacing input columns of those names.
 
     Null texts have no words and stay null; texts under ``window`` words stay whole. A
-    null id counts as the smallest. Rows that repeat an id count as one text: of what
-    they share, at least one copy stays.
-
-    Phrases are counted over the whole corpus first; windows without a recurring phrase
-    can't recur and leave their text's task only as part of their text. For the others,
-    one row per distinct sequence tells where it stands first, so a passage in a third
-    of all texts costs no more than a rare one. A window that stands elsewhere goes.
+    null id counts as the smallest. Of what rows with the same id share, one copy stays,
+    in any of them.
+
+    Texts are dealt into shards of bounded size. Phrases are counted over the whole corpus
+    first, as windows without a recurring phrase can't recur. The others are counted in
+    full, once per shard, which confirms the passages that recur and where each stands
+    first. Every shard then compiles an Aho-Corasick automaton of the confirmed passages
+    that it holds and runs its texts through it, so a passage in a third of all texts
+    costs a shard no more than a rare one.
     """
     added = ["n_words", "n_removed", "kept_sha256"]
     names = [c for c in documents.columns if c not in added]
-    texts = documents.select(known_id(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names if c != text_column]).alias("row")
+    texts = _in_shards(documents.select(row, known_id(id_column).alias("id"), F.col(text_column).cast("string").alias("text")))
     context = documents.sparkSession.sparkContext
-    table = context.broadcast(key_filter(_recurring_phrases(texts, window), "phrase"))
-    firsts = _first_places(texts, window, table)
+    table = context.broadcast(key_filter(_recurring_phrases(texts.select("text"), window), "phrase"))
+    windows = _recurring_windows(texts.select("id", "text", "place", "shard"), window, table)
 
-    schema = StructType([StructField("row", documents.select(*[F.col(f"`{c}`") for c in names if c != text_column]).schema, False),
-                         StructField("text", StringType()), StructField("n_words", LongType()),
+    schema = StructType([texts.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_sha256", StringType())])
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                words = words_of(part.column("text"))
-                gone = np.zeros(len(words.key) + 1, np.int64)
-                at = np.zeros(len(words.key), bool)
-                at[_candidates(words, window, table.value)] = True
-                starts = part.column("starts")
-                kept_starts = starts.flatten().to_numpy() if len(starts) else np.zeros(0, np.int64)
-                owner = np.repeat(np.arange(len(starts)), starts.value_lengths().fill_null(0).to_numpy())
-                kept_starts = kept_starts + words.first[owner]
-                at[kept_starts[kept_starts < words.first[owner + 1]]] = False
-                at = np.flatnonzero(at)
-                np.add.at(gone, at, 1)
-                np.subtract.at(gone, at + window, 1)
-                gone = np.cumsum(gone[:-1]) > 0
-                text, digest = [], []
-                for t, given in enumerate(part.column("text")):
-                    own = slice(words.first[t], words.first[t + 1])
-                    kept, digest_of = _cut(words, own, gone[own], words.bounds[t], words.bounds[t + 1])
-                    text.append(kept if given.is_valid else None)
-                    digest.append(digest_of)
-                removed = np.concatenate([[0], np.cumsum(gone)])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(text, pa.string()), pa.array(words.counts()),
-                     pa.array(removed[words.first[1:]] - removed[words.first[:-1]]), pa.array(digest, pa.string())],
-                    schema=None, names=["row", "text", "n_words", "n_removed", "kept_sha256"])
-
-    row = F.struct(*[F.col(f"`{c}`") for c in names if c != text_column]).alias("row")
-    made = (documents.select(row, known_id(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-            .join(firsts, "id", "left").select("row", "text", "starts").mapInArrow(remove, schema))
+    def remove(shard: pa.Table, windows: pa.Table) -> pa.Table:
+        given = pa.concat_arrays(shard.column("text").chunks)
+        words = words_of(given)
+        gone = np.zeros(len(words.key) + 1, np.int64)
+        if windows.num_rows:
+            place = shard.column("place").to_numpy()
+            order = np.argsort(place)
+            text = order[np.searchsorted(place, windows.column("place").to_numpy(), sorter=order)]
+            known = words.first[text] + windows.column("start").to_numpy()
+            at = np.setdiff1d(_occurrences(words, window, np.sort(known)), known[windows.column("stays").to_numpy()])
+            gone[at] += 1
+            gone[at + window] -= 1
+        gone = np.cumsum(gone)[:-1] > 0
+        kept, digest = [], []
+        for t, valid in enumerate(given.is_valid().to_pylist()):
+            own = slice(words.first[t], words.first[t + 1])
+            left, digest_of = _cut(words, own, gone[own], words.bounds[t], words.bounds[t + 1])
+            kept.append(left if valid else None)
+            digest.append(digest_of)
+        removed = np.concatenate([[0], np.cumsum(gone)])
+        return pa.table([shard.column("row"), pa.array(kept, pa.string()), pa.array(words.counts()),
+                         pa.array(removed[words.first[1:]] - removed[words.first[:-1]]), pa.array(digest, pa.string())],
+                        names=["row", "text", "n_words", "n_removed", "kept_sha256"])
+
+    made = (texts.select("shard", "row", "text", "place").groupBy("shard")
+            .cogroup(windows.groupBy("shard")).applyInArrow(remove, schema))
     return made.select(*[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in names], *added)
 
 
