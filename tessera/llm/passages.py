@@ -8,9 +8,10 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tessera.llm.storage import in_filter, key_filter, known_id, stored
 from tessera.llm.tokens import Words, slices, words_of
@@ -67,22 +68,22 @@ def _candidates(words: Words, window: int, table: np.ndarray) -> np.ndarray:
 
 
 def _in_shards(texts: DataFrame) -> DataFrame:
-    """Stored ``texts`` with a number per row and the shard it is in, about SHARD_BYTES of text."""
-    numbered = texts.withColumn("place", F.monotonically_increasing_id())
+    """Stored ``texts``, each with its shard, about SHARD_BYTES of text, and its number there."""
+    numbered = texts.withColumn("shard", F.monotonically_increasing_id())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=SHARD_BYTES):
-                shard = pa.repeat(part.column("place")[0], part.num_rows)
-                yield pa.RecordBatch.from_arrays([*part.columns, shard], [*part.schema.names, "shard"])
-    schema = StructType([*numbered.schema.fields, StructField("shard", LongType())])
-    return stored(numbered.mapInArrow(deal, schema), "texts-in-shards")
+                shard, number = pa.repeat(part.column("shard")[0], part.num_rows), np.arange(part.num_rows, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], shard, pa.array(number)], [*part.schema.names, "number"])
+    schema = StructType([*numbered.schema.fields, StructField("number", IntegerType())])
+    return stored(numbered.mapInArrow(deal, schema), "texts-in-shards", compression="zstd")
 
 
 def _recurring_windows(texts: DataFrame, window: int, table) -> DataFrame:
-    """(shard, place, start, stays): one place per shard for each window that stands twice or more.
+    """A place in each shard of every window that has places to remove there: (shard, number, start).
 
-    ``stays`` marks the window's first place of all.
+    ``stays_number`` and ``stays_start`` are the window's first place of all, if that is in the shard.
     """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,21 +92,25 @@ def _recurring_windows(texts: DataFrame, window: int, table) -> DataFrame:
                 at = _candidates(words, window, table.value)
                 if not len(at):
                     continue
-                keys, start, text = words.runs(window)[at].view(np.int64), words.place()[at], words.text[at]
-                ids, place, shard = (part.column(c).to_numpy()[text] for c in ("id", "place", "shard"))
-                order = np.lexsort((start, place, ids, shard, keys))
-                keys, shard = keys[order], shard[order]
-                new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (shard[1:] != shard[:-1])])
-                least = order[new]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[new]), pa.array(shard[new]), pa.array(ids[least]), pa.array(place[least]),
-                     pa.array(start[least].astype(np.int32)), pa.array(np.diff(np.append(new, len(keys))))],
-                    ["sequence", "shard", "id", "place", "start", "times"])
-    found = stored(texts.mapInArrow(places, "sequence bigint, shard bigint, id bigint, place bigint, start int, times bigint"), "windows")
-    recurring = (found.groupBy("sequence")
-                 .agg(F.sum("times").alias("times"), F.min_by("place", "id").alias("first"))
-                 .where("times > 1").select("sequence", "first"))
-    return found.join(recurring, "sequence").select("shard", "place", "start", (F.col("place") == F.col("first")).alias("stays"))
+                keys, start, text = words.runs(window)[at].view(np.int64), words.place()[at].astype(np.int32), words.text[at]
+                ids, shard, number = (part.column(c).to_numpy()[text] for c in ("id", "shard", "number"))
+                order = np.lexsort((start, number, ids, shard, keys))
+                new = np.r_[True, (np.diff(keys[order]) != 0) | (np.diff(shard[order]) != 0)]
+                again = ~np.r_[new[1:], True]
+                # In the order of the texts, neighbouring rows differ little and pack well.
+                least, again = order[new], again[new]
+                by_place = np.argsort(least)
+                least, again = least[by_place], again[by_place]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[least], ids[least], shard[least], number[least], start[least], again)],
+                                                 ["sequence", "id", "shard", "number", "start", "again"])
+    # A window has a row per shard at most, however many texts hold it.
+    in_order = Window.partitionBy("sequence").orderBy("id", "shard", "number", "start")
+    return (texts.mapInArrow(places, "sequence bigint, id bigint, shard bigint, number int, start int, again boolean")
+            .withColumn("first", F.first(F.struct("shard", "number", "start")).over(in_order))
+            .withColumn("earlier", F.row_number().over(in_order) - 1)
+            .where("again or earlier > 0")
+            .selectExpr("shard", "number", "start", "if(first.shard = shard, first.number, null) as stays_number",
+                        "if(first.shard = shard, first.start, null) as stays_start"))
 
 
 def _symbols(words: Words) -> str:
@@ -167,7 +172,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = _in_shards(documents.select(row, known_id(id_column).alias("id"), F.col(text_column).cast("string").alias("text")))
     context = documents.sparkSession.sparkContext
     table = context.broadcast(key_filter(_recurring_phrases(texts.select("text"), window), "phrase"))
-    windows = _recurring_windows(texts.select("id", "text", "place", "shard"), window, table)
+    windows = _recurring_windows(texts.select("id", "text", "shard", "number"), window, table)
 
     schema = StructType([texts.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_sha256", StringType())])
@@ -177,11 +182,12 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         words = words_of(given)
         gone = np.zeros(len(words.key) + 1, np.int64)
         if windows.num_rows:
-            place = shard.column("place").to_numpy()
-            order = np.argsort(place)
-            text = order[np.searchsorted(place, windows.column("place").to_numpy(), sorter=order)]
-            known = words.first[text] + windows.column("start").to_numpy()
-            at = np.setdiff1d(_occurrences(words, window, np.sort(known)), known[windows.column("stays").to_numpy()])
+            first = np.zeros(len(given), np.int64)
+            first[shard.column("number").to_numpy()] = words.first[:-1]
+            stays = windows.filter(pc.is_valid(windows.column("stays_number")))
+            known = first[windows.column("number").to_numpy()] + windows.column("start").to_numpy()
+            kept_at = first[stays.column("stays_number").to_numpy()] + stays.column("stays_start").to_numpy()
+            at = np.setdiff1d(_occurrences(words, window, np.unique(known)), kept_at)
             gone[at] += 1
             gone[at + window] -= 1
         gone = np.cumsum(gone)[:-1] > 0
@@ -196,7 +202,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
                          pa.array(removed[words.first[1:]] - removed[words.first[:-1]]), pa.array(digest, pa.string())],
                         names=["row", "text", "n_words", "n_removed", "kept_sha256"])
 
-    made = (texts.select("shard", "row", "text", "place").groupBy("shard")
+    made = (texts.select("shard", "row", "text", "number").groupBy("shard")
             .cogroup(windows.groupBy("shard")).applyInArrow(remove, schema))
     return made.select(*[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in names], *added)
 

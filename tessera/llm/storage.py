@@ -12,13 +12,13 @@ from tessera.session import scratch_dir
 FILTER_BITS = 1 << 27
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
 
     Later jobs, and tasks redone after an executor is lost, then read the same rows.
     """
     path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
