@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tessera.llm.chains import borders, forward_backward, stretches
 from tessera.llm.tokens import words_of
@@ -30,6 +31,16 @@ def test_inflected_insults_are_learned_by_their_beginning(spark):
     assert score_toxicity(docs.limit(0), labels, docs.doc_id % 5 != 0).count() == 0
 
 
+def test_texts_without_words_may_stand_before_a_long_one(spark):
+    worded = spark.createDataFrame([(i, "zork " * (i % 2) + "a plain text") for i in range(40)], "doc_id bigint, text string")
+    blank = spark.createDataFrame([(40, " "), (41, "..."), (42, ""), (43, "plain words " * 100_000)],
+                                  "doc_id bigint, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(44)], "doc_id bigint, toxic int")
+    got = score_toxicity(worded.unionByName(blank), labels, F.lit(True)).collect()
+    assert sorted(row.doc_id for row in got) == list(range(44))
+    assert {row.predicted for row in got if 40 <= row.doc_id < 43} == {0}
+
+
 def test_stretches_give_the_sums_of_whole_chains():
     draw = np.random.default_rng(3)
     first = np.array([0, 5, 5, 45, 46, 80])
