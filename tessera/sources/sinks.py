@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,15 +75,35 @@ def read_xml(spark, path: str, row: str, schema) -> DataFrame:
             .option("ignoreSurroundingSpaces", False).schema(schema).load(path))
 
 
-def export_json_array(df: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
+def _one_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's objects as the lines of one JSON array."""
+    lead = "["
+    for batch in batches:
+        if batch.num_rows:
+            marks = pa.array([lead] + [","] * (batch.num_rows - 1))
+            yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(marks, batch.column(0).cast(pa.string()), "")], ["value"])
+            lead = ","
+    yield pa.RecordBatch.from_arrays([pa.array(["]" if lead == "," else "[]"])], ["value"])
+
+
+def export_json_array(df: DataFrame, path: str, order: Sequence[str] | None = None,
+                      rows_per_file: int | None = None) -> None:
     """Write ``df`` as one file holding one JSON array of objects (nulls left out).
 
     ``order`` fixes the element order (default: the columns); elements equal in
     ``order`` may come in any order among themselves.
+
+    One file has one writer. With ``rows_per_file``, a frame of more rows becomes several
+    files, written side by side: each one array of about so many objects, in order.
     """
     order = list(order or df.columns)
     doc = F.to_json(F.struct(*df.columns),
                     {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
                      "ignoreNullFields": "true"})
     rows = df.select(*order, doc.alias("_m"))
-    _write_enclosed(rows, F.struct(*[F.col(c) for c in order]), "[", "]", path)
+    files = -(-df.count() // rows_per_file) if rows_per_file else 1
+    if files > 1:
+        (rows.repartitionByRange(files, *order).sortWithinPartitions(*order).select("_m")
+         .mapInArrow(_one_array, "value string").write.mode("overwrite").text(path))
+    else:
+        _write_enclosed(rows, F.struct(*[F.col(c) for c in order]), "[", "]", path)

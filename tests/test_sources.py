@@ -1,3 +1,4 @@
+import glob
 import json
 import os
 
@@ -6,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.sources.delimited import read_csv_typed, read_number_line
 from tessera.sources.json_arrays import read_json_array
+from tessera.sources.sinks import export_json_array
 
 
 def _write(path, text):
@@ -106,3 +108,22 @@ def test_arrays_cut_short_or_followed_by_more_fail(spark, workdir, text):
         file.write(text)
     with pytest.raises(Exception, match="not one JSON array|MALFORMED"):
         read_json_array(spark, workdir, StructType.fromDDL("id bigint")).collect()
+
+
+def test_an_object_may_reach_over_several_chunks_of_a_file(spark, workdir, monkeypatch):
+    monkeypatch.setattr("tessera.sources.json_arrays.CHUNK_BITS", 1)
+    objects = ODD_OBJECTS * 3 + [{"id": 9, "deep": [{"x": i, "y": "}\"{"} for i in range(20)], "name": "long"}] * 2
+    with open(f"{workdir}/a.json", "w") as file:
+        json.dump(objects, file)
+    rows = read_json_array(spark, workdir, StructType.fromDDL("id bigint, name string")).collect()
+    key = lambda pair: (str(pair[0]), str(pair[1]))
+    assert sorted(map(tuple, rows), key=key) == sorted([(x.get("id"), x.get("name")) for x in objects], key=key)
+
+
+def test_a_large_frame_becomes_several_json_arrays_in_order(spark, workdir):
+    rows = spark.range(1000).selectExpr("999 - id as id", "if(id % 7 = 0, null, concat('a \"name\" ', id)) as name")
+    export_json_array(rows, workdir + "/n", order=["id"], rows_per_file=300)
+    files = [json.load(open(name)) for name in sorted(glob.glob(workdir + "/n/part-*"))]
+    assert len(files) == 4 and max(map(len, files)) < 600
+    assert [row["id"] for file in files for row in file] == list(range(1000))
+    assert read_json_array(spark, workdir + "/n", rows.schema).exceptAll(rows).isEmpty()
