@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,25 +12,36 @@ from tessera.session import materialize
 
 #: Films of one customer that one task pairs with all the customer's films.
 PAIRED_FILMS = 1024
+#: Pairs of films, in either order, that a task should count.
+TASK_PAIRS = 1 << 20
 
 
-def film_pairs(rental: DataFrame, inventory: DataFrame, paired_films: int = PAIRED_FILMS) -> DataFrame:
+def film_pairs(rental: DataFrame, inventory: DataFrame, paired_films: int = PAIRED_FILMS, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """(film_id, other_film_id, customers) for films that share a customer, the smaller id first.
 
     A customer of n films has n * n / 2 pairs. They are made in blocks of films, so a
     customer who rented everything is spread over many tasks, and are counted within each
-    task before any shuffle.
+    task before they meet. Few rentals make many pairs, so the number of tasks follows the
+    pairs (``task_pairs`` each), not the size of the tables.
     """
     rented = materialize(rental.select("customer_id", "inventory_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
                          .select("customer_id", "film_id").distinct())
-    blocks = rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")).where("films > 1").select(
-        "customer_id", F.ceil(F.col("films") / paired_films).cast("int").alias("blocks"))
+    films = rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")).where("films > 1")
+    tasks = ceil((films.agg(F.sum(F.col("films").cast("double") ** 2)).first()[0] or 1) / task_pairs)
+    blocks = films.select("customer_id", F.ceil(F.col("films") / paired_films).cast("int").alias("blocks"))
     several = rented.join(blocks, "customer_id")
-    left = several.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    left = several.select("customer_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "film_id")
     right = several.select("customer_id", F.pmod(F.xxhash64("film_id"), F.col("blocks")).cast("int").alias("block"),
                            F.col("film_id").alias("other_film_id"))
-    return (left.join(right, ["customer_id", "block"]).where(F.col("film_id") < F.col("other_film_id"))
-            .groupBy("film_id", "other_film_id").agg(F.count(F.lit(1)).alias("customers")))
+    task = F.pmod(F.xxhash64("customer_id", "block"), F.lit(tasks)).cast("int")
+    together = (left.unionByName(right, allowMissingColumns=True).withColumn("task", task).repartitionById(tasks, "task")
+                .groupBy("task", "customer_id", "block")
+                .agg(F.collect_list("film_id").alias("films"), F.collect_list("other_film_id").alias("others")))
+    counted = (together.select("task", "others", F.explode("films").alias("film_id"))
+               .select("task", "film_id", F.explode("others").alias("other_film_id")).where("film_id < other_film_id")
+               .groupBy("task", "film_id", "other_film_id").agg(F.count(F.lit(1)).alias("customers")))
+    return (counted.repartition(tasks, "film_id", "other_film_id")
+            .groupBy("film_id", "other_film_id").agg(F.sum("customers").alias("customers")))
 
 
 def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 5, paired_films: int = PAIRED_FILMS) -> DataFrame:

@@ -37,6 +37,15 @@ def test_films_of_a_customer_who_rented_everything(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_tasks_follow_the_pairs_of_films(spark):
+    """A few rentals that make many pairs are counted by many tasks."""
+    rental = spark.createDataFrame([(c, film) for c in range(20) for film in range(c % 2, 40, 2)], "customer_id bigint, inventory_id bigint")
+    inventory = spark.createDataFrame([(film, film) for film in range(40)], "inventory_id bigint, film_id bigint")
+    pairs = suggestions.film_pairs(rental, inventory, task_pairs=1000)
+    assert pairs.rdd.getNumPartitions() == 8  # 20 customers of 20 films
+    assert sorted(map(tuple, pairs.collect())) == [(a, b, 10) for a in range(40) for b in range(a + 2, 40, 2)]
+
+
 @pytest.mark.parametrize("cell_points", [4, 64])
 def test_nearest_rows_equal_all_pairs(spark, monkeypatch, cell_points):
     monkeypatch.setattr(nearest_points, "__defaults__", (cell_points,))
