@@ -8,18 +8,19 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tessera.llm.storage import in_filter, key_filter, known_id, stored
-from tessera.llm.tokens import Words, slices, words_of
+from tessera.llm.tokens import Words, slices, text_bytes, words_of
 
 #: Words of the phrases that are counted to find windows worth comparing.
 PHRASE = 12
 #: Text that one automaton is made for; a longer text stands alone.
 SHARD_BYTES = 4 << 20
+#: The part of a phrase key that is shuffled. Phrases that share it let more windows through, never fewer.
+PHRASE_BITS = np.uint64((1 << 40) - 1)
 
 
 def _best(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
@@ -55,7 +56,7 @@ def _recurring_phrases(documents: DataFrame, window: int) -> DataFrame:
                 rim = np.zeros(len(phrases) - len(least), np.uint64)
                 around = np.concatenate([rim, np.where(fits, least, np.uint64(0)), rim])
                 chosen = phrases[_best(np.maximum, around, len(rim) + 1) == phrases]
-                keys, places = np.unique(chosen, return_counts=True)
+                keys, places = np.unique(chosen & PHRASE_BITS, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(places)], ["phrase", "places"])
     return (documents.mapInArrow(count, "phrase bigint, places bigint")
             .groupBy("phrase").agg(F.sum("places").alias("places")).where("places > 1").select("phrase"))
@@ -68,22 +69,27 @@ def _candidates(words: Words, window: int, table: np.ndarray) -> np.ndarray:
 
 
 def _in_shards(texts: DataFrame) -> DataFrame:
-    """Stored ``texts``, each with its shard, about SHARD_BYTES of text, and its number there."""
+    """Stored ``texts``, each with its shard, about SHARD_BYTES of text, and the bytes before it there."""
     numbered = texts.withColumn("shard", F.monotonically_increasing_id())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=SHARD_BYTES):
-                shard, number = pa.repeat(part.column("shard")[0], part.num_rows), np.arange(part.num_rows, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], shard, pa.array(number)], [*part.schema.names, "number"])
-    schema = StructType([*numbered.schema.fields, StructField("number", IntegerType())])
+                shard, offset = pa.repeat(part.column("shard")[0], part.num_rows), text_bytes(part.column("text"))[1][:part.num_rows]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], shard, pa.array(offset.astype(np.int32))], [*part.schema.names, "offset"])
+    schema = StructType([*numbered.schema.fields, StructField("offset", IntegerType())])
     return stored(numbered.mapInArrow(deal, schema), "texts-in-shards", compression="zstd")
 
 
+def _places(words: Words, offset: np.ndarray) -> np.ndarray:
+    """A number for each word that is its own in the shard: its text's offset and its position there."""
+    return offset.astype(np.int64)[words.text] + words.place()
+
+
 def _recurring_windows(texts: DataFrame, window: int, table) -> DataFrame:
-    """A place in each shard of every window that has places to remove there: (shard, number, start).
+    """A place in each shard of every window that has places to remove there: (shard, place).
 
-    ``stays_number`` and ``stays_start`` are the window's first place of all, if that is in the shard.
+    ``stays`` is the window's first place of all, if that is in the shard.
     """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,25 +98,24 @@ def _recurring_windows(texts: DataFrame, window: int, table) -> DataFrame:
                 at = _candidates(words, window, table.value)
                 if not len(at):
                     continue
-                keys, start, text = words.runs(window)[at].view(np.int64), words.place()[at].astype(np.int32), words.text[at]
-                ids, shard, number = (part.column(c).to_numpy()[text] for c in ("id", "shard", "number"))
-                order = np.lexsort((start, number, ids, shard, keys))
+                keys, place, text = words.runs(window)[at].view(np.int64), _places(words, part.column("offset").to_numpy())[at], words.text[at]
+                ids, shard = (part.column(c).to_numpy()[text] for c in ("id", "shard"))
+                order = np.lexsort((place, ids, shard, keys))
                 new = np.r_[True, (np.diff(keys[order]) != 0) | (np.diff(shard[order]) != 0)]
                 again = ~np.r_[new[1:], True]
                 # In the order of the texts, neighbouring rows differ little and pack well.
                 least, again = order[new], again[new]
                 by_place = np.argsort(least)
                 least, again = least[by_place], again[by_place]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[least], ids[least], shard[least], number[least], start[least], again)],
-                                                 ["sequence", "id", "shard", "number", "start", "again"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[least], place[least].astype(np.int32), ids[least], shard[least], again)],
+                                                 ["sequence", "place", "id", "shard", "again"])
     # A window has a row per shard at most, however many texts hold it.
-    in_order = Window.partitionBy("sequence").orderBy("id", "shard", "number", "start")
-    return (texts.mapInArrow(places, "sequence bigint, id bigint, shard bigint, number int, start int, again boolean")
-            .withColumn("first", F.first(F.struct("shard", "number", "start")).over(in_order))
+    in_order = Window.partitionBy("sequence").orderBy("id", "shard", "place")
+    return (texts.mapInArrow(places, "sequence bigint, place int, id bigint, shard bigint, again boolean")
+            .withColumn("first", F.first(F.struct("shard", "place")).over(in_order))
             .withColumn("earlier", F.row_number().over(in_order) - 1)
             .where("again or earlier > 0")
-            .selectExpr("shard", "number", "start", "if(first.shard = shard, first.number, null) as stays_number",
-                        "if(first.shard = shard, first.start, null) as stays_start"))
+            .selectExpr("shard", "place", "if(first.shard = shard, first.place, null) as stays"))
 
 
 def _symbols(words: Words) -> str:
@@ -172,7 +177,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = _in_shards(documents.select(row, known_id(id_column).alias("id"), F.col(text_column).cast("string").alias("text")))
     context = documents.sparkSession.sparkContext
     table = context.broadcast(key_filter(_recurring_phrases(texts.select("text"), window), "phrase"))
-    windows = _recurring_windows(texts.select("id", "text", "shard", "number"), window, table)
+    windows = _recurring_windows(texts.select("id", "text", "shard", "offset"), window, table)
 
     schema = StructType([texts.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_sha256", StringType())])
@@ -182,11 +187,10 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         words = words_of(given)
         gone = np.zeros(len(words.key) + 1, np.int64)
         if windows.num_rows:
-            first = np.zeros(len(given), np.int64)
-            first[shard.column("number").to_numpy()] = words.first[:-1]
-            stays = windows.filter(pc.is_valid(windows.column("stays_number")))
-            known = first[windows.column("number").to_numpy()] + windows.column("start").to_numpy()
-            kept_at = first[stays.column("stays_number").to_numpy()] + stays.column("stays_start").to_numpy()
+            places = _places(words, shard.column("offset").to_numpy())
+            by_place = np.argsort(places, kind="stable")
+            known, kept_at = (by_place[np.searchsorted(places, column.drop_null().to_numpy(), sorter=by_place)]
+                              for column in (windows.column("place"), windows.column("stays")))
             at = np.setdiff1d(_occurrences(words, window, np.unique(known)), kept_at)
             gone[at] += 1
             gone[at + window] -= 1
@@ -202,7 +206,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
                          pa.array(removed[words.first[1:]] - removed[words.first[:-1]]), pa.array(digest, pa.string())],
                         names=["row", "text", "n_words", "n_removed", "kept_sha256"])
 
-    made = (texts.select("shard", "row", "text", "number").groupBy("shard")
+    made = (texts.select("shard", "row", "text", "offset").groupBy("shard")
             .cogroup(windows.groupBy("shard")).applyInArrow(remove, schema))
     return made.select(*[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in names], *added)
 

@@ -63,3 +63,9 @@ def test_occurrences_are_those_of_the_given_windows():
     known = np.arange(1, 29)
     # The third text lacks the passage's last word, so its last window is another.
     assert passages._occurrences(words, 20, known).tolist() == [*known, *range(48, 76), *range(96, 123)]
+
+
+def test_shuffled_rows_stay_narrow(spark):
+    texts = spark.createDataFrame([(" ".join(f"w{k}" for k in range(40)),)] * 2, "text string")
+    phrases = [row.phrase for row in passages._recurring_phrases(texts, 20).collect()]
+    assert phrases and all(0 <= phrase < 2**40 for phrase in phrases)
