@@ -1,8 +1,7 @@
 """Delimited text readers: CSV with missing-value tokens, and lines of numbers.
 
 CSV files with quoted line breaks must be read with ``multiLine``, which makes
-each file one split; parallelism then comes from the number of files, so large
-inputs should arrive as many files rather than one.
+each file one split. Files too large for one task are cut into records first.
 """
 
 from __future__ import annotations
@@ -14,27 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.operators.cleaning import nullify_tokens
+from tessera.sources.csv_records import csv_records
 
 # Missing-value tokens: a field holding exactly one of these texts reads as null.
 NA_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A"]
 
 
+#: CSV files of more bytes are read by many tasks each. Spark's readers give a task as much by default.
+LARGE_FILE_BYTES = 128 * 1024 ** 2
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every column read as text, exactly as written.
 
     Quoted fields may hold the delimiter, doubled quotes and line breaks; white
-    space is kept. Unquoted empty fields read as null.
+    space is kept. Unquoted empty fields read as null. Rows of a file of more than
+    ``LARGE_FILE_BYTES`` come in any order, and its lines must end in a line feed.
     """
-    return (spark.read
-            .option("header", True)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
-            .csv(path))
+    whole = (spark.read.options(**_CSV_OPTIONS).option("header", True).option("multiLine", True)
+             .option("inferSchema", False).csv(path))
+    size = F.col("_metadata.file_size")
+    if spark.read.format("binaryFile").load(path).where(size > LARGE_FILE_BYTES).select("path").isEmpty():
+        return whole
+    fields = ", ".join(f"_{i} string" for i in range(len(whole.columns)))
+    rows = csv_records(spark, path, LARGE_FILE_BYTES).select(F.from_csv("record", fields, _CSV_OPTIONS).alias("row"))
+    return whole.where(size <= LARGE_FILE_BYTES).union(rows.select("row.*"))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,

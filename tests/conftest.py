@@ -33,3 +33,19 @@ def odd():
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="tessera-test-")
+
+
+@pytest.fixture()
+def cut_files(spark, monkeypatch):
+    """CSV files of a few kB count as large, and a task reads no more than that."""
+    from tessera.sources import csv_records, delimited
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 2000)
+    monkeypatch.setattr(csv_records, "CHUNK_BITS", 3)
+    settings = {"spark.sql.files.maxPartitionBytes": "4000b", "spark.sql.files.openCostInBytes": "1b",
+                "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -109,6 +109,14 @@ def _csv(df, path):
     return path
 
 
+def test_tiered_ingest_of_one_large_file(spark, sf001, workdir, cut_files):
+    listings = read_table(spark, sf001, "app_listings")
+    path = _csv(listings.coalesce(1), workdir + "/large")
+    assert plan.read_listing_csv(spark, path).select(F.spark_partition_id()).distinct().count() > 2
+    master, want = plan.tiered_ingest(spark, path, workdir + "/tiers"), plan.typed_listings(listings)
+    assert master.exceptAll(want).isEmpty() and want.exceptAll(master).isEmpty()
+
+
 def test_tiered_ingest_resumes_after_a_stop(spark, sf001, workdir):
     from tessera.streaming.incremental import bulk_append
     listings = read_table(spark, sf001, "app_listings")

@@ -3,9 +3,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.sources.delimited import read_csv_typed, read_number_line
+from tessera.sources.delimited import read_csv_text, read_csv_typed, read_number_line
 from tessera.sources.json_arrays import read_json_array
 from tessera.sources.sinks import export_json_array
 
@@ -53,6 +54,20 @@ def test_csv_tokens_become_null_before_typing(spark, workdir):
         (None, None, 'say "hi"')], key=repr)
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_many_tasks_read_a_large_csv_file(spark, workdir, cut_files, end):
+    # made-up rows for the test: quoted line breaks and commas, doubled and stray quotes, an empty line
+    texts = ['"a, b"', f'"one{end}{end}two, ""x"""', '5" pipe', "", '""', f'"{end}"', " padded ", f'",{end}1,"']
+    want = ["a, b", 'one\n\ntwo, "x"', '5" pipe', None, None, "\n", " padded ", ",\n1,"]
+    lines = [f"{i},{texts[i % 8]},é" for i in range(2000)]
+    _write(workdir + "/large/a.csv", end.join(['id,"te\nxt",last' if end == "\n" else "id,text,last", *lines[:900], "", *lines[900:]]))
+    _write(workdir + "/large/small.csv", end.join(["id,text,last", "2000,b,c"]))
+    rows = read_csv_text(spark, workdir + "/large")
+    assert rows.where("id < 2000").select(F.spark_partition_id()).distinct().count() > 1
+    got = sorted((int(r[0]), r[1], r[2]) for r in rows.collect())
+    assert got == [(i, want[i % 8], "é") for i in range(2000)] + [(2000, "b", "c")]
+
+
 def test_only_the_missing_value_tokens_become_null(spark, workdir):
     # made-up values for the test: near-misses of the tokens stay text
     _write(workdir + "/t/a.csv", "x\n-nan\nNa\n NA\n?\n#NA\nNone\n")
