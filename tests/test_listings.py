@@ -117,6 +117,17 @@ def test_tiered_ingest_of_one_large_file(spark, sf001, workdir, cut_files):
     assert master.exceptAll(want).isEmpty() and want.exceptAll(master).isEmpty()
 
 
+def test_large_files_arrive_one_after_another(spark, sf001, workdir, cut_files):
+    listings = read_table(spark, sf001, "app_listings")
+    odd, root = F.col("ios_app_id") % 2 == 1, workdir + "/tiers"
+    for name, rows in (("a", listings.where(odd)), ("b", listings.where(~odd))):
+        path = _csv(rows.coalesce(1), f"{workdir}/{name}")
+        assert plan.read_listing_csv(spark, path).select(F.spark_partition_id()).distinct().count() > 2
+        master = plan.tiered_ingest(spark, path, root, reset=False)
+    want = plan.typed_listings(listings.where(odd | ~odd))
+    assert master.exceptAll(want).isEmpty() and want.exceptAll(master).isEmpty()
+
+
 def test_tiered_ingest_resumes_after_a_stop(spark, sf001, workdir):
     from tessera.streaming.incremental import bulk_append
     listings = read_table(spark, sf001, "app_listings")
