@@ -179,6 +179,16 @@ def test_review_load_appends_each_run(spark, sf001, workdir):
     assert coll.count() == 2 * cleaned.count()
 
 
+def test_review_load_of_one_large_file(spark, sf001, workdir, cut_files):
+    from tessera.sources.tables import read_table
+    reviews = read_table(spark, sf001, "app_reviews").limit(1000).coalesce(1).cache()
+    (reviews.write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(workdir + "/csv"))
+    assert jobs.read_reviews_csv(spark, workdir + "/csv").select(F.spark_partition_id()).distinct().count() > 1
+    loaded, want = jobs.load_reviews(spark, workdir + "/csv", workdir + "/coll"), plan.clean_reviews(reviews, ordered=False)
+    assert loaded.exceptAll(want).isEmpty() and want.exceptAll(loaded).isEmpty()
+
+
 def test_runs_are_consistent_without_exchange_reuse(spark):
     rng = random.Random(11)
     seqs = {g: [rng.choice([0, 1, 1, 2]) for _ in range(150)] for g in ("a", "b")}
